@@ -38,6 +38,10 @@ CARD_LABELS = {
 
 FALLBACK_MESSAGE = "No notable patterns found"
 
+# Insight rows before numbering: (_sec, _a, _b) orders them.
+ORDERED_INSIGHT_SCHEMA = ("_sec int, _a int, _b int, kind string, column_1 string, column_2 string, "
+                          "value string, direction string, score double, message string")
+
 
 def strength(r: Column, strong=STRONG, moderate=MODERATE, weak=WEAK) -> Column:
     a = F.abs(r)
