@@ -162,7 +162,7 @@ def txn_clean_export(spark, tables_dir, out_dir: str | None = None):
     cleaned = cleaning.clean(_t(spark, tables_dir, TXN), dedupe=True, fill="Median")
     out_dir = out_dir or run_folder(spark, "txn-clean-export")
     write_csv(cleaned, out_dir)
-    written = read_csv(spark, out_dir, types=_csv_types(cleaned))
+    written = read_csv(spark, out_dir, types=_csv_types(cleaned), missing_tokens=False)
     return profile.quality_summary(written)
 
 
@@ -185,7 +185,7 @@ def txn_write_cleaned_csv(spark, tables_dir, out_dir: str | None = None):
     cleaned = cleaning.drop_duplicates(_t(spark, tables_dir, TXN))
     out_dir = out_dir or run_folder(spark, "txn-cleaned-csv")
     write_csv(cleaned, out_dir)
-    return read_csv(spark, out_dir, types={n: "string" for n in cleaned.columns})
+    return read_csv(spark, out_dir, types={n: "string" for n in cleaned.columns}, missing_tokens=False)
 
 
 def staff_csv_round_trip(spark, tables_dir, out_dir: str | None = None):

@@ -112,19 +112,27 @@ def infer_types(text_df: DataFrame) -> dict[str, str]:
     return out
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dict | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dict | None = None,
+             missing_tokens: bool = True) -> DataFrame:
     """Read CSV files with a header into a typed DataFrame.
 
     Commas, double quotes doubled inside quoted fields, quoted line breaks,
     blank lines skipped.  ``multi_line=True`` keeps quoted line breaks
     correct at the price of reading each file in one task; turn it off for
-    large files known to have none.  ``types`` skips inference.
+    large files known to have none.  ``types`` skips inference.  With
+    ``missing_tokens=False`` only empty unquoted cells are missing and a
+    quoted empty cell stays an empty string, which reads a file written by
+    ``write_csv`` back exactly.
     """
+    # Spark nulls any cell equal to nullValue, quoted or not; a marker that cannot occur keeps
+    # a quoted empty cell as an empty string while an unquoted empty cell is still null.
+    null_marker = "" if missing_tokens else "\u0000"
     text = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=False,
                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                              emptyValue="", mode="PERMISSIVE").csv(path)
+                              nullValue=null_marker, emptyValue="", mode="PERMISSIVE").csv(path)
     chosen = types if types is not None else infer_types(text)
-    return text.select(*[typed_cell(null_tokens(col(n)), chosen[n]).alias(n) for n in text.columns])
+    cell = null_tokens if missing_tokens else (lambda c: c)
+    return text.select(*[typed_cell(cell(col(n)), chosen[n]).alias(n) for n in text.columns])
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
