@@ -6,9 +6,12 @@ Spark's co-moment aggregates ``regr_sxx``, ``regr_syy`` and ``regr_sxy``
 ``sxy / sqrt(sxx * syy)`` through ``try_divide``: null, not an error, when
 fewer than two rows remain or either side is constant.
 
-Up to ``WIDE_PAIRS`` pairs are one wide aggregate; wider tables switch to a
-long plan that explodes each row into its present pairs and groups by pair,
-which keeps the plan small for hundreds of columns.
+Each row is exploded into its column pairs with both values present and the
+co-moments are grouped by pair: a few small aggregation buffers that stay
+inside generated code (one wide aggregate with hundreds of buffers would
+fall back to interpreted evaluation).  Up to ``WIDE_PAIRS`` pairs are listed
+in the plan; wider tables build the pairs with array functions so the plan
+stays small.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import present
 from sparkeda.functions.roles import numeric_columns
 
-WIDE_PAIRS = 300
+WIDE_PAIRS = 1000
 
 PAIR_SCHEMA = "i int, j int, correlation double"
 
@@ -37,29 +40,23 @@ def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
     vals = [present(df, n).cast("double") for n in names]
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
     if len(pairs) <= WIDE_PAIRS:
-        aggs = []
-        for i, j in pairs:
-            y, x = vals[j], vals[i]
-            aggs += [F.regr_sxy(y, x).alias(f"xy{i}_{j}"), F.regr_sxx(y, x).alias(f"xx{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"yy{i}_{j}")]
-        wide = df.agg(*aggs)
-        return wide.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                     _r(F.col(f"xy{i}_{j}"), F.col(f"xx{i}_{j}"), F.col(f"yy{i}_{j}")).alias("correlation"))
-            for i, j in pairs])))
-    row = df.select(F.array(*vals).alias("_v"))
-    idx = F.sequence(F.lit(0), F.lit(k - 1))
-    pair_cells = F.flatten(F.transform(idx, lambda a: F.transform(
-        F.filter(idx, lambda b: b > a),
-        lambda b: F.struct(a.alias("i"), b.alias("j"),
-                           F.element_at("_v", a + 1).alias("x"), F.element_at("_v", b + 1).alias("y")))))
-    exploded = row.select(F.inline(F.filter(pair_cells,
-                                            lambda s: s["x"].isNotNull() & s["y"].isNotNull())))
-    grouped = exploded.groupBy("i", "j").agg(
+        cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("x"),
+                                   vals[j].alias("y")) for i, j in pairs])
+        exploded = df.select(F.inline(cells))
+    else:
+        row = df.select(F.array(*vals).alias("_v"))
+        idx = F.sequence(F.lit(0), F.lit(k - 1))
+        pair_cells = F.flatten(F.transform(idx, lambda a: F.transform(
+            F.filter(idx, lambda b: b > a),
+            lambda b: F.struct(a.alias("i"), b.alias("j"),
+                               F.element_at("_v", a + 1).alias("x"), F.element_at("_v", b + 1).alias("y")))))
+        exploded = row.select(F.inline(pair_cells))
+    both = exploded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    grouped = both.groupBy("i", "j").agg(
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     found = grouped.select("i", "j", _r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
     every = spark.createDataFrame(pairs, "i int, j int")
-    return every.join(found, ["i", "j"], "left")
+    return every.join(F.broadcast(found), ["i", "j"], "left")
 
 
 def _variances(df: DataFrame, names: list[str]) -> DataFrame:

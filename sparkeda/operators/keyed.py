@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.operators.categories import ranked, top_values
-from sparkeda.operators.quantiles import exact_quantiles, modes, pivot_quantiles
+from sparkeda.operators.quantiles import (exact_quantiles, modes_from_weights, pivot_quantiles,
+                                          quantiles_from_weights, value_weights)
 
 KEYS = ["upload_id", "position"]
 NUMERIC_TYPES = ("long", "double")
@@ -51,22 +52,26 @@ def clean_rows(rows: DataFrame, options: DataFrame) -> DataFrame:
     Dropping wins over a fill.  Fill values (mean, median with the middle two
     averaged, or most frequent with ties to the smallest) come from the
     present values after deduplication; a column with none stays missing.
+    One ``dropDuplicates`` serves every upload: rows of uploads that keep
+    repeats carry their record number in the key, so none of them collapse.
     """
     r = rows.join(options, "upload_id")
-    deduped = r.where(F.col("remove_duplicates")).dropDuplicates(["upload_id", "vals"]) \
-        .unionByName(r.where(~F.col("remove_duplicates")))
+    rec_key = F.when(F.col("remove_duplicates"), F.lit(-1)).otherwise(F.col("rec_no"))
+    deduped = r.withColumn("_rk", rec_key).dropDuplicates(["upload_id", "vals", "_rk"]).drop("_rk")
     kept = deduped.where(~F.col("drop_missing") | ~has_gap(F.col("vals")))
     method = F.when(~F.col("drop_missing"), F.col("fill_method"))
     kept = kept.withColumn("_method", method)
-    cells = numeric_cells(kept.where(F.col("_method").isin("Mean", "Median", "Mode"))) \
-        .join(kept.select("upload_id", "_method").distinct(), "upload_id")
-    mean = cells.where(F.col("_method") == "Mean").groupBy(*KEYS).agg(F.avg("value").alias("fill"))
-    med = exact_quantiles(cells.where(F.col("_method") == "Median").select(*KEYS, "value"), KEYS, [0.5]) \
-        .select(*KEYS, F.col("quantile").alias("fill"))
-    mod = modes(cells.where(F.col("_method") == "Mode").select(*KEYS, "value"), KEYS) \
-        .select(*KEYS, F.col("mode").alias("fill"))
-    fills = mean.unionByName(med).unionByName(mod).groupBy("upload_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", F.col("fill").cast("string")))).alias("_fills"))
+    to_fill = kept.where(F.col("_method").isin("Mean", "Median", "Mode"))
+    dv = value_weights(numeric_cells(to_fill), KEYS)
+    mean = dv.groupBy(*KEYS).agg((F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("mean"))
+    med = quantiles_from_weights(dv, KEYS, [0.5]).select(*KEYS, F.col("quantile").alias("median"))
+    mod = modes_from_weights(dv, KEYS).select(*KEYS, F.col("mode"))
+    methods = options.select("upload_id", "fill_method")
+    fill = F.when(F.col("fill_method") == "Mean", F.col("mean")) \
+        .when(F.col("fill_method") == "Median", F.col("median")).otherwise(F.col("mode"))
+    fills = mean.join(med, KEYS, "full").join(mod, KEYS, "full").join(methods, "upload_id") \
+        .groupBy("upload_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("position", fill.cast("string")))).alias("_fills"))
     filled = kept.join(fills, "upload_id", "left").withColumn(
         "vals", F.transform("vals", lambda v, i: F.coalesce(v, F.try_element_at(F.col("_fills"), i + 1))))
     return filled.select("upload_id", "rec_no", "vals", "types")

@@ -48,9 +48,13 @@ def ranked_values(long_df: DataFrame, keys, num_slices=None) -> DataFrame:
     a value with weight ``w`` occupies ``[start, start + w)``.  ``n`` is the
     key's number of values.
     """
+    return ranked_weights(value_weights(long_df, list(keys)), keys, num_slices)
+
+
+def ranked_weights(dv: DataFrame, keys, num_slices=None) -> DataFrame:
+    """``ranked_values`` from precomputed ``(keys..., value, w)`` weights."""
     keys = list(keys)
-    spark = long_df.sparkSession
-    dv = value_weights(long_df, keys)
+    spark = dv.sparkSession
     sliced = dv.repartitionByRange(_n_slices(spark, num_slices), *keys, VALUE) \
         .withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", *keys).orderBy(VALUE) \
@@ -72,8 +76,13 @@ def ranked_values(long_df: DataFrame, keys, num_slices=None) -> DataFrame:
 
 def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     """``(keys..., p, quantile, n)`` for every key with at least one value."""
+    return quantiles_from_weights(value_weights(long_df, list(keys)), keys, probs, num_slices)
+
+
+def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
+    """``exact_quantiles`` from precomputed ``(keys..., value, w)`` weights."""
     keys = list(keys)
-    ranked = ranked_values(long_df, keys, num_slices)
+    ranked = ranked_weights(dv, keys, num_slices)
     n1 = F.col("n") - F.lit(1)
     targets = F.array(*[
         F.struct(F.lit(float(p)).alias("p"),
@@ -120,8 +129,12 @@ def pivot_quantiles(q_long: DataFrame, keys, probs, names) -> DataFrame:
 
 def modes(long_df: DataFrame, keys) -> DataFrame:
     """``(keys..., mode, mode_count)``: most frequent value, ties by smallest."""
+    return modes_from_weights(value_weights(long_df, list(keys)), keys)
+
+
+def modes_from_weights(dv: DataFrame, keys) -> DataFrame:
+    """``modes`` from precomputed ``(keys..., value, w)`` weights."""
     keys = list(keys)
-    dv = value_weights(long_df, keys)
     best = F.min(F.struct((-F.col("w")).alias("neg_w"), F.col(VALUE).alias("v")))
     return dv.groupBy(*keys).agg(best.alias("_b")).select(
         *keys, F.col("_b.v").alias("mode"), (-F.col("_b.neg_w")).alias("mode_count"))

@@ -25,27 +25,36 @@ UPLOADS = "csv_uploads"
 
 
 class UploadBatch:
-    """Parsed, typed and cleaned uploads, built lazily from one materialized parse."""
+    """Parsed, typed and cleaned uploads.
+
+    With ``materialize`` (the default) the parsed records, the column types,
+    the typed rows and the cleaned rows are each written once to the
+    checkpoint folder: later sections read them instead of re-running the
+    parse and the typing plan, and the lineage stays short.
+    """
 
     def __init__(self, uploads: DataFrame, materialize: bool = True):
         self.spark = uploads.sparkSession
         self.uploads = uploads
-        records = up.parse_records(uploads)
+
+        def keep(df: DataFrame) -> DataFrame:
+            return df.checkpoint(eager=True) if materialize else df
+
         if materialize:
             checkpoint_root(self.spark)
-            records = records.checkpoint(eager=True)
+        records = keep(up.parse_records(uploads))
         self.records = records
-        self.status = up.upload_status(uploads, records)
+        self.status = keep(up.upload_status(uploads, records))
         self.readable = self.status.where("readable").select("upload_id")
         self.columns = up.header_columns(records, self.readable)
         raw = up.raw_rows(records, self.status)
-        self.types = up.column_types(raw, self.columns, self.status)
-        self.rows = up.canonical_rows(raw, self.types)
-        self.options = uploads.select("upload_id", F.coalesce("remove_duplicates", F.lit(False)).alias("remove_duplicates"),
-                                      F.coalesce("drop_missing", F.lit(False)).alias("drop_missing"),
-                                      F.coalesce("fill_method", F.lit("None")).alias("fill_method"))
-        cleaned = keyed.clean_rows(self.rows, self.options)
-        self.cleaned = cleaned.checkpoint(eager=True) if materialize else cleaned
+        self.types = keep(up.column_types(raw, self.columns, self.status))
+        self.rows = keep(up.canonical_rows(raw, self.types))
+        self.options = uploads.select(
+            "upload_id", F.coalesce("remove_duplicates", F.lit(False)).alias("remove_duplicates"),
+            F.coalesce("drop_missing", F.lit(False)).alias("drop_missing"),
+            F.coalesce("fill_method", F.lit("None")).alias("fill_method"))
+        self.cleaned = keep(keyed.clean_rows(self.rows, self.options))
 
     @property
     def numeric_columns(self) -> DataFrame:
