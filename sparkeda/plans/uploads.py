@@ -149,10 +149,12 @@ def _csv_field(v, t):
 
 
 def write_cleaned(batch: UploadBatch, out_dir: str) -> str:
-    """Write each cleaned upload as its own CSV file (``upload_id=<id>/part-*.txt``).
+    """Write each cleaned upload as CSV under ``upload_id=<id>/``.
 
-    Header first, no index, missing cells empty.  Each file is written by
-    one task, as it was read.
+    Header first, no index, missing cells empty.  Lines are range-partitioned
+    by ``(upload_id, rec_no)``, so a very large upload is written by several
+    tasks as consecutive part files; concatenating an upload's parts in name
+    order gives its file, header first.
     """
     header = batch.columns.groupBy("upload_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_h")) \
@@ -163,7 +165,7 @@ def write_cleaned(batch: UploadBatch, out_dir: str) -> str:
         F.sequence(F.lit(1), F.size("vals")),
         lambda p: _csv_field(F.element_at("vals", p), F.element_at("types", p)))).alias("value"))
     lines = header.unionByName(body)
-    lines.repartition("upload_id").sortWithinPartitions("upload_id", "rec_no") \
+    lines.repartitionByRange("upload_id", "rec_no").sortWithinPartitions("upload_id", "rec_no") \
         .select("upload_id", "value").write.mode("errorifexists").partitionBy("upload_id").text(out_dir)
     return out_dir
 
@@ -338,3 +340,15 @@ def upload_report(spark, tables_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def upload_histogram(spark, tables_dir):
+    """Equal-width bin counts of every numeric column of every readable upload after cleaning."""
+    b = load(spark, tables_dir)
+    return histogram_long(b.numeric_cells(), KEYS, _integral(b))
+
+
+def upload_box_stats(spark, tables_dir):
+    """Box-plot statistics of every numeric column of every readable upload after cleaning."""
+    b = load(spark, tables_dir)
+    return keyed.box_stats(b.numeric_cells())
