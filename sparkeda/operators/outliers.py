@@ -18,12 +18,17 @@ from sparkeda.operators.quantiles import approx_quantiles, exact_quantiles, pivo
 _F = "__sparkeda_fences"
 
 
+# Quartiles asked of the quantile kernel everywhere, so that describe, box and outlier
+# sections of one plan share the same sub-plan (and Spark reuses its shuffles).
+QUARTILES = [0.25, 0.5, 0.75]
+
+
 def fence_table(df: DataFrame, names: list[str], k: float = 1.5, approx: bool = False,
-                accuracy: int = 10000, extra_probs=()) -> DataFrame:
-    """``(col_idx, q1, q3, iqr, lower, upper[, q50])`` for columns with values."""
+                accuracy: int = 10000) -> DataFrame:
+    """``(col_idx, q1, q50, q3, iqr, lower, upper)`` for columns with values."""
     long, _ = numeric_long(df, names)
-    probs = [0.25, 0.75, *extra_probs]
-    qnames = ["q1", "q3", *[f"q{int(p * 100)}" for p in extra_probs]]
+    probs = QUARTILES
+    qnames = ["q1", "q50", "q3"]
     q = approx_quantiles(long, [COL_IDX], probs, accuracy) if approx \
         else exact_quantiles(long, [COL_IDX], probs)
     wide = pivot_quantiles(q, [COL_IDX], probs, qnames)
@@ -113,7 +118,7 @@ def box_stats(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     """
     names = numeric_columns(df, cols)
     spark = df.sparkSession
-    fences = fence_table(df, names, k, extra_probs=(0.5,))
+    fences = fence_table(df, names, k)
     s = _fence_struct(fences, names)
     withf = df.select(*[present(df, n).cast("double").alias(f"v{i}") for i, n in enumerate(names)],
                       s.alias(_F))

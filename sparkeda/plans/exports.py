@@ -28,6 +28,18 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _materialized(df: DataFrame, cols=None) -> DataFrame:
+    """Write ``df`` (or only ``cols``) once to the checkpoint folder and read it from there.
+
+    Used where a cleaned table feeds three or more passes: the deduplication
+    shuffle and fill statistics then run once, and the lineage is cut.
+    """
+    from sparkeda.sources.workdir import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    part = df if cols is None else df.select(*[F.col(f"`{c}`") for c in cols])
+    return part.checkpoint(eager=True)
+
+
 # --- profile and quality -------------------------------------------------------------
 
 def staff_overview(spark, tables_dir):
@@ -153,8 +165,9 @@ def ads_fill_median_approx(spark, tables_dir, out_dir: str | None = None):
 
 def txn_cleaned_outliers(spark, tables_dir):
     """Dedupe, median fill, then IQR outlier counts per numeric column."""
+    from sparkeda.functions.roles import numeric_columns
     cleaned = cleaning.clean(_t(spark, tables_dir, TXN), dedupe=True, fill="Median")
-    return outliers.outlier_summary(cleaned)
+    return outliers.outlier_summary(_materialized(cleaned, numeric_columns(cleaned)))
 
 
 def txn_clean_export(spark, tables_dir, out_dir: str | None = None):
@@ -319,7 +332,7 @@ def survey_insights(spark, tables_dir):
 def campaign_insights(spark, tables_dir):
     """Insights of the advertising export after dedupe and a mean fill."""
     df = cleaning.clean(_t(spark, tables_dir, ADS), dedupe=True, fill="Mean")
-    return insights.insights(df).drop("message")
+    return insights.insights(_materialized(df)).drop("message")
 
 
 # --- composite -----------------------------------------------------------------------
