@@ -30,10 +30,19 @@ from pyspark.sql import functions as F
 VALUE = "value"
 
 
-def _n_slices(spark, num_slices) -> int:
+def _n_slices(spark, num_slices, source: DataFrame | None = None) -> int:
+    """How many ordered slices to cut the distinct values into.
+
+    One slice per input split (so the per-slice window holds about what one
+    scan task read, whatever the table size), and never fewer than the
+    session's shuffle partitions.
+    """
     if num_slices:
         return int(num_slices)
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if source is not None:
+        base = max(base, source.rdd.getNumPartitions())
+    return base
 
 
 def value_weights(long_df: DataFrame, keys) -> DataFrame:
@@ -48,7 +57,8 @@ def ranked_values(long_df: DataFrame, keys, num_slices=None) -> DataFrame:
     a value with weight ``w`` occupies ``[start, start + w)``.  ``n`` is the
     key's number of values.
     """
-    return ranked_weights(value_weights(long_df, list(keys)), keys, num_slices)
+    slices = _n_slices(long_df.sparkSession, num_slices, long_df)
+    return ranked_weights(value_weights(long_df, list(keys)), keys, slices)
 
 
 def ranked_weights(dv: DataFrame, keys, num_slices=None) -> DataFrame:
@@ -76,7 +86,8 @@ def ranked_weights(dv: DataFrame, keys, num_slices=None) -> DataFrame:
 
 def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     """``(keys..., p, quantile, n)`` for every key with at least one value."""
-    return quantiles_from_weights(value_weights(long_df, list(keys)), keys, probs, num_slices)
+    slices = _n_slices(long_df.sparkSession, num_slices, long_df)
+    return quantiles_from_weights(value_weights(long_df, list(keys)), keys, probs, slices)
 
 
 def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
