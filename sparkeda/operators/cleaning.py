@@ -57,6 +57,10 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def drop_missing(df: DataFrame) -> DataFrame:
     """Rows with no null in any column and no NaN in a floating column."""
+    return _complete_rows(df)
+
+
+def _complete_rows(df: DataFrame) -> DataFrame:
     if not df.columns:
         return df
     complete = None
@@ -100,34 +104,26 @@ def mode_values(df: DataFrame, names: list[str]) -> DataFrame:
     """One row, one struct ``fill`` with the most frequent value of each column.
 
     Ties go to the smallest value.  Integer columns are ranked as integers and
-    floating ones as doubles, so each field keeps its column's type.
+    the others as doubles, so each field keeps its column's type.
     """
-    fields = []
-    groups = [("long", [n for n in names if is_integral_type(df.schema[n].dataType)]),
-              ("double", [n for n in names if not is_integral_type(df.schema[n].dataType)])]
-    parts = {}
-    for dtype, group in groups:
+    def kind(n):
+        return "long" if is_integral_type(df.schema[n].dataType) else "double"
+
+    frames = []
+    for dtype, other in (("long", "double"), ("double", "long")):
+        group = [(i, n) for i, n in enumerate(names) if kind(n) == dtype]
         if not group:
             continue
-        cells = F.array(*[F.struct(F.lit(names.index(n)).alias(COL_IDX),
-                                   present(df, n).cast(dtype).alias(VALUE)) for n in group])
+        cells = F.array(*[F.struct(F.lit(i).alias(COL_IDX), present(df, n).cast(dtype).alias(VALUE))
+                          for i, n in group])
         long = df.select(F.inline(cells)).where(F.col(VALUE).isNotNull())
-        parts[dtype] = modes(long, [COL_IDX])
-    for i, n in enumerate(names):
-        dtype = "long" if is_integral_type(df.schema[n].dataType) else "double"
-        fields.append((i, n, dtype))
-    aggs = []
-    for i, n, dtype in fields:
-        aggs.append(F.max(F.when(F.col(COL_IDX) == i, F.col(f"mode_{dtype}"))).alias(f"f{i}"))
-    frames = []
-    for dtype, m in parts.items():
-        other = "double" if dtype == "long" else "long"
-        frames.append(m.select(COL_IDX, F.col("mode").alias(f"mode_{dtype}"),
-                               F.lit(None).cast(other).alias(f"mode_{other}")))
+        frames.append(modes(long, [COL_IDX]).select(
+            COL_IDX, F.col("mode").alias(f"mode_{dtype}"), F.lit(None).cast(other).alias(f"mode_{other}")))
     both = frames[0]
     for f in frames[1:]:
         both = both.unionByName(f)
-    return both.agg(F.struct(*aggs).alias("fill"))
+    return both.agg(F.struct(*[F.max(F.when(F.col(COL_IDX) == i, F.col(f"mode_{kind(n)}"))).alias(f"f{i}")
+                               for i, n in enumerate(names)]).alias("fill"))
 
 
 def fill_mean(df: DataFrame, cols=None) -> DataFrame:
@@ -167,22 +163,23 @@ def fill_mode(df: DataFrame, cols=None) -> DataFrame:
 FILLERS = {"mean": fill_mean, "median": fill_median, "mode": fill_mode}
 
 
-def clean(df: DataFrame, dedupe: bool = False, drop_missing_rows: bool = False,
+def clean(df: DataFrame, dedupe: bool = False, drop_missing: bool = False,
           fill: str | None = None) -> DataFrame:
     """The cleaning step: dedupe first, then drop incomplete rows or fill gaps.
 
-    Dropping wins when both a drop and a fill are requested; a warning says
-    so.  Fill statistics come from the deduplicated rows.
+    ``fill`` is ``Mean``, ``Median``, ``Mode`` or ``None``.  Dropping wins when
+    both a drop and a fill are requested; a warning says so.  Fill statistics
+    come from the deduplicated rows.
     """
     method = None if fill is None or str(fill).lower() == "none" else str(fill).lower()
     if method is not None and method not in FILLERS:
         raise ValueError(f"unknown fill method {fill!r}; use Mean, Median, Mode or None")
     out = drop_duplicates(df) if dedupe else df
-    if drop_missing_rows:
+    if drop_missing:
         if method is not None:
             warnings.warn("drop_missing and a fill are both set: rows with gaps are dropped "
                           "and the fill has nothing left to do", UserWarning, stacklevel=2)
-        return drop_missing(out)
+        return _complete_rows(out)
     if method is not None:
         return FILLERS[method](out)
     return out

@@ -134,7 +134,7 @@ def survey_fill_mode(spark, tables_dir):
 
 def txn_clean_all_options(spark, tables_dir):
     """Dedupe, drop missing and a mean fill together: dropping wins, with a warning."""
-    return cleaning.clean(_t(spark, tables_dir, TXN), dedupe=True, drop_missing_rows=True, fill="Mean")
+    return cleaning.clean(_t(spark, tables_dir, TXN), dedupe=True, drop_missing=True, fill="Mean")
 
 
 def ads_fill_median_approx(spark, tables_dir, out_dir: str | None = None):

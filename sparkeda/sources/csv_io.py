@@ -113,13 +113,14 @@ def infer_types(text_df: DataFrame) -> dict[str, str]:
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dict | None = None,
-             missing_tokens: bool = True) -> DataFrame:
+             missing_tokens: bool = True, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header into a typed DataFrame.
 
     Commas, double quotes doubled inside quoted fields, quoted line breaks,
     blank lines skipped.  ``multi_line=True`` keeps quoted line breaks
     correct at the price of reading each file in one task; turn it off for
-    large files known to have none.  ``types`` skips inference.  With
+    large files known to have none.  ``types`` (column to ``long``,
+    ``double``, ``boolean`` or ``string``) or ``schema`` skip inference.  With
     ``missing_tokens=False`` only empty unquoted cells are missing and a
     quoted empty cell stays an empty string, which reads a file written by
     ``write_csv`` back exactly.
@@ -130,6 +131,9 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dic
     text = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=False,
                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                               nullValue=null_marker, emptyValue="", mode="PERMISSIVE").csv(path)
+    if schema is not None:
+        cell = null_tokens if missing_tokens else (lambda c: c)
+        return text.select(*[cell(col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
     chosen = types if types is not None else infer_types(text)
     cell = null_tokens if missing_tokens else (lambda c: c)
     return text.select(*[typed_cell(cell(col(n)), chosen[n]).alias(n) for n in text.columns])

@@ -144,7 +144,7 @@ def test_drop_wins_with_warning(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
-        out = cleaning.clean(df, drop_missing_rows=True, fill="Mean")
+        out = cleaning.clean(df, drop_missing=True, fill="Mean")
     assert out.count() == 1 and any("drop" in str(w.message) for w in caught)
 
 
