@@ -32,11 +32,6 @@ def _check_groupable(df: DataFrame) -> None:
             raise TypeError(f"column {f.name!r} is a map; whole-row comparison is not defined for maps")
 
 
-def row_key_columns(df: DataFrame) -> list[Column]:
-    """Columns that compare rows with missing equal to missing (NaN equals null)."""
-    return [present(df, n) for n in df.columns]
-
-
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Keep one copy of each whole row; missing equals missing, strings compare exactly.
 

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expressions import (ascii_only, direction, fixed_decimals, fmt,
-                                            round_half_even, split_heading, split_text)
+from sparkeda.functions.expressions import (ascii_only, direction, fixed_decimals, fmt, has_kind,
+                                            magnitude, split_heading, split_text)
 from sparkeda.operators.categories import top_values, value_count_long
 from sparkeda.operators.correlation import defined_pairs
 
@@ -44,7 +44,8 @@ ORDERED_INSIGHT_SCHEMA = ("_sec int, _a int, _b int, kind string, column_1 strin
 
 
 def strength(r: Column, strong=STRONG, moderate=MODERATE, weak=WEAK) -> Column:
-    a = F.abs(r)
+    """Kind of a correlation by strict tests on the unrounded magnitude; null below ``weak``."""
+    a = magnitude(r)
     return F.when(a > strong, "Strong").when(a > moderate, "Moderate").when(a > weak, "Weak")
 
 
@@ -159,7 +160,7 @@ def insight_counts(ins: DataFrame) -> DataFrame:
 
 def filter_insights(ins: DataFrame, kind: str = "All") -> DataFrame:
     """Keep one kind (``All`` keeps everything); ``seq`` keeps the full list's numbering."""
-    return ins if kind == "All" else ins.where(F.col("kind") == kind)
+    return ins if kind == "All" else ins.where(has_kind(F.col("kind"), kind))
 
 
 def insight_cards(ins: DataFrame) -> DataFrame:
@@ -183,7 +184,3 @@ def report_findings(ins: DataFrame) -> DataFrame:
     kept = ins.select("seq", clean.alias("_m")).where(F.length("_m") > 0)
     return kept.select("seq", split_heading(F.col("_m")).alias("heading"),
                        split_text(F.col("_m")).alias("text"))
-
-
-def rounded_score(ins: DataFrame, places: int = 2) -> DataFrame:
-    return ins.withColumn("score", round_half_even(F.col("score"), places))

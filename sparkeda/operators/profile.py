@@ -123,7 +123,3 @@ def describe_approx(df: DataFrame, cols=None, accuracy: int = 10000) -> DataFram
     q = pivot_quantiles(approx_quantiles(long, [COL_IDX], probs, accuracy), [COL_IDX], probs, qnames)
     return names_frame(spark, names).join(moments(df, names), COL_IDX).join(q, COL_IDX, "left") \
         .select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
-
-
-def is_missing_count(df: DataFrame, name: str):
-    return F.count_if(is_missing(df, name))

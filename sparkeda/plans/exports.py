@@ -143,7 +143,7 @@ def ads_fill_median_approx(spark, tables_dir, out_dir: str | None = None):
     Returns ``(column, fill_value, filled_cells)``.  The filled table (numeric
     columns as double) is written as Parquet to ``out_dir``.
     """
-    from sparkeda.functions.expressions import is_missing, present
+    from sparkeda.functions.expressions import is_missing
     from sparkeda.functions.roles import numeric_columns
     from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
     from sparkeda.operators.quantiles import approx_quantiles
