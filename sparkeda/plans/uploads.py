@@ -171,17 +171,26 @@ def write_cleaned(batch: UploadBatch, out_dir: str) -> str:
 
 
 def upload_clean_summary(spark, tables_dir, out_dir: str | None = None):
-    """Clean every readable upload with its own options, write it, and count the result."""
+    """Clean every readable upload with its own options, write it, and count the result.
+
+    Uploads that ask for both a drop and a fill get one warning row each in
+    ``<out_dir>/_warnings`` (written by the executors) and the driver warns
+    once with their number; dropping wins for them.
+    """
     b = load(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "uploads-cleaned")
     conflicts = b.options.where(F.col("drop_missing") & (F.col("fill_method") != "None")) \
-        .join(b.readable, "upload_id", "left_semi")
-    n_conflicts = conflicts.count()
+        .join(b.readable, "upload_id", "left_semi").join(b.uploads.select("upload_id", "file_name"), "upload_id")
+    conflicts.select("upload_id", "file_name", F.concat(
+        F.lit("drop_missing and the "), F.col("fill_method"),
+        F.lit(" fill are both set; rows with gaps were dropped and the fill did nothing")).alias("message")) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/_warnings")
+    n_conflicts = spark.read.parquet(f"{out_dir}/_warnings").count()
     if n_conflicts:
         warnings.warn(f"{n_conflicts} upload(s) set both drop_missing and a fill; rows with gaps "
-                      "were dropped and the fill did nothing (see the conflict column)",
+                      f"were dropped and the fill did nothing (listed in {out_dir}/_warnings)",
                       UserWarning, stacklevel=2)
-    out_dir = out_dir or run_folder(spark, "uploads-cleaned")
-    write_cleaned(b, out_dir)
+    write_cleaned(b, f"{out_dir}/files")
     stats = b.cleaned.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.sum(F.size(F.filter("vals", lambda x: x.isNull()))).alias("missing_out"))
