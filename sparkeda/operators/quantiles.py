@@ -13,11 +13,14 @@ in one task.  ``exact_quantiles`` instead ranks values with a distributed sort:
    row;
 2. range-partition the distinct values; each slice holds a bounded share of
    them, and slices are ordered;
-3. cumulative weights inside each slice (a window per slice) plus the
-   weights of earlier slices (a window over the small slice-total table) give
-   every distinct value its rank interval ``[start, end)``;
-4. the values whose interval covers the wanted ranks are kept and
-   interpolated.
+3. total the weights per slice (a small table) and locate the slice that
+   holds each wanted rank;
+4. sort only those slices: cumulative weights inside a slice plus the
+   weights of earlier slices give each value its rank interval, and the
+   values covering the wanted ranks are interpolated.
+
+Both uses of the sliced values read one range exchange (Spark reuses it),
+so slice numbers agree between the totals and the sorted slices.
 
 Every step is a DataFrame operation; nothing is collected.
 """
@@ -91,24 +94,43 @@ def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFra
 
 
 def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
-    """``exact_quantiles`` from precomputed ``(keys..., value, w)`` weights."""
+    """``exact_quantiles`` from precomputed ``(keys..., value, w)`` weights.
+
+    Two-pass selection: slice totals locate the slice holding each wanted
+    rank, and only those slices are sorted; the rest of the distinct values
+    are counted but never ordered.
+    """
     keys = list(keys)
-    ranked = ranked_weights(dv, keys, num_slices)
+    spark = dv.sparkSession
+    sliced = dv.repartitionByRange(_n_slices(spark, num_slices), *keys, VALUE) \
+        .withColumn("_slice", F.spark_partition_id())
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("w").alias("_tot"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = totals.select(*keys, "_slice", "_tot",
+                           F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_tot").over(Window.partitionBy(*keys)).alias("n"))
     n1 = F.col("n") - F.lit(1)
-    targets = F.array(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 F.floor(F.lit(float(p)) * n1).cast("long").alias("lo"))
-        for p in probs
+    wanted = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.lit(side).alias("side"),
+                 F.least(F.floor(F.lit(float(p)) * n1).cast("long") + F.lit(side), n1).alias("rank"))
+        for p in probs for side in (0, 1)
     ])
-    exploded = ranked.select(*keys, VALUE, "start", "end", "n", F.inline(targets))
-    hi = F.least(F.col("lo") + F.lit(1), n1)
-    covers_lo = (F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("end"))
-    covers_hi = (F.col("start") <= hi) & (hi < F.col("end"))
-    picked = exploded.where(covers_lo | covers_hi).groupBy(*keys, "p").agg(
-        F.max(F.when(covers_lo, F.col(VALUE))).alias("v_lo"),
-        F.max(F.when(covers_hi, F.col(VALUE))).alias("v_hi"),
-        F.max("n").alias("n"),
-    )
+    targets = slices.select(*keys, "_slice", "_tot", "_off", "n", F.inline(wanted)) \
+        .where((F.col("_off") <= F.col("rank")) & (F.col("rank") < F.col("_off") + F.col("_tot"))) \
+        .select(*keys, "_slice", "_off", "n", "p", "side", "rank")
+    hot = targets.select(*keys, "_slice").distinct()
+    hot = F.broadcast(hot) if keys == ["col_idx"] else hot
+    candidates = sliced.join(hot, [*keys, "_slice"], "left_semi")
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(VALUE) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = candidates.withColumn("_cum", F.sum("w").over(in_slice))
+    hit = cum.join(targets, [*keys, "_slice"]).where(
+        (F.col("_off") + F.col("_cum") - F.col("w") <= F.col("rank"))
+        & (F.col("rank") < F.col("_off") + F.col("_cum")))
+    picked = hit.groupBy(*keys, "p").agg(
+        F.max(F.when(F.col("side") == 0, F.col(VALUE))).alias("v_lo"),
+        F.max(F.when(F.col("side") == 1, F.col(VALUE))).alias("v_hi"),
+        F.max("n").alias("n"))
     pos = F.col("p") * (F.col("n") - F.lit(1))
     frac = pos - F.floor(pos)
     q = F.when(frac == 0, F.col("v_lo")) \
