@@ -53,40 +53,6 @@ def value_weights(long_df: DataFrame, keys) -> DataFrame:
     return long_df.groupBy(*keys, VALUE).agg(F.count(F.lit(1)).alias("w"))
 
 
-def ranked_values(long_df: DataFrame, keys, num_slices=None) -> DataFrame:
-    """``(keys..., value, w, start, end, n)``: rank interval of each distinct value.
-
-    Ranks are 0-based positions in the sorted multiset of a key's values;
-    a value with weight ``w`` occupies ``[start, start + w)``.  ``n`` is the
-    key's number of values.
-    """
-    slices = _n_slices(long_df.sparkSession, num_slices, long_df)
-    return ranked_weights(value_weights(long_df, list(keys)), keys, slices)
-
-
-def ranked_weights(dv: DataFrame, keys, num_slices=None) -> DataFrame:
-    """``ranked_values`` from precomputed ``(keys..., value, w)`` weights."""
-    keys = list(keys)
-    spark = dv.sparkSession
-    sliced = dv.repartitionByRange(_n_slices(spark, num_slices), *keys, VALUE) \
-        .withColumn("_slice", F.spark_partition_id())
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(VALUE) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = sliced.withColumn("_cum", F.sum("w").over(in_slice))
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("w").alias("_tot"))
-    before = Window.partitionBy(*keys).orderBy("_slice") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_slice",
-        F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"),
-        F.sum("_tot").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    joined = cum.join(offsets, on=[*keys, "_slice"], how="inner")
-    start = F.col("_off") + F.col("_cum") - F.col("w")
-    return joined.select(*keys, VALUE, "w", start.alias("start"),
-                         (F.col("_off") + F.col("_cum")).alias("end"), "n")
-
-
 def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     """``(keys..., p, quantile, n)`` for every key with at least one value."""
     slices = _n_slices(long_df.sparkSession, num_slices, long_df)
