@@ -84,9 +84,9 @@ def clean(df, types, dedupe, drop, fill):
     return df
 
 
-@pytest.fixture(scope="module")
-def brute(data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def brute(data_root, request):
+    folder = os.path.join(data_root, request.param)
     src = pd.read_parquet(os.path.join(folder, "csv_uploads.parquet"))
     out = {}
     for r in src.itertuples():
