@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from sparkeda.functions.expressions import col, is_missing, present
 from sparkeda.functions.roles import is_floating_type, is_integral_type, numeric_columns
 from sparkeda.operators.long_form import COL_IDX, VALUE
-from sparkeda.operators.quantiles import exact_quantiles, modes
+from sparkeda.operators.quantiles import exact_quantiles_wide, modes
 
 _FILL = "__sparkeda_fill"
 
@@ -90,8 +90,8 @@ def median_values(df: DataFrame, names: list[str]) -> DataFrame:
     """One row, one struct ``fill`` with the exact median of each named column."""
     from sparkeda.operators.long_form import numeric_long
     long, _ = numeric_long(df, names)
-    q = exact_quantiles(long, [COL_IDX], [0.5])
-    return q.agg(F.struct(*[F.max(F.when(F.col(COL_IDX) == i, F.col("quantile"))).alias(f"f{i}")
+    q = exact_quantiles_wide(long, [COL_IDX], [0.5], ["median"])
+    return q.agg(F.struct(*[F.max(F.when(F.col(COL_IDX) == i, F.col("median"))).alias(f"f{i}")
                             for i in range(len(names))]).alias("fill"))
 
 
@@ -191,7 +191,7 @@ def fill_value_table(df: DataFrame, cols=None) -> DataFrame:
         F.struct(F.lit(i).alias(COL_IDX), F.col(f"m{i}").alias("missing_count"),
                  F.col(f"a{i}").alias("mean_fill")) for i in range(len(names))])))
     long, _ = numeric_long(df, names)
-    med = exact_quantiles(long, [COL_IDX], [0.5]).select(COL_IDX, F.col("quantile").alias("median_fill"))
+    med = exact_quantiles_wide(long, [COL_IDX], [0.5], ["median_fill"])
     mod = modes(long, [COL_IDX]).select(COL_IDX, F.col("mode").alias("mode_fill"))
     return names_frame(spark, names).join(wide, COL_IDX).join(med, COL_IDX, "left") \
         .join(mod, COL_IDX, "left") \

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.operators.categories import ranked, top_values
-from sparkeda.operators.quantiles import (exact_quantiles, modes_from_weights, pivot_quantiles,
+from sparkeda.operators.quantiles import (exact_quantiles_wide, modes_from_weights,
                                           quantiles_from_weights, value_weights)
 
 KEYS = ["upload_id", "position"]
@@ -91,8 +91,7 @@ def describe(cells: DataFrame, num_cols: DataFrame) -> DataFrame:
     m = cells.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
                                  F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
                                  F.max("value").alias("max"))
-    q = pivot_quantiles(exact_quantiles(cells, KEYS, [0.25, 0.5, 0.75]), KEYS, [0.25, 0.5, 0.75],
-                        ["q25", "q50", "q75"])
+    q = exact_quantiles_wide(cells, KEYS, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
     out = num_cols.join(m, KEYS, "left").join(q, KEYS, "left")
     r = [round_half_even(F.col(c), 2).alias(c) for c in ["mean", "std", "min", "q25", "q50", "q75", "max"]]
     return out.select(*KEYS, F.coalesce("count", F.lit(0)).cast("long").alias("count"), *r) \
@@ -100,8 +99,7 @@ def describe(cells: DataFrame, num_cols: DataFrame) -> DataFrame:
 
 
 def fences(cells: DataFrame, k: float = 1.5) -> DataFrame:
-    q = pivot_quantiles(exact_quantiles(cells, KEYS, [0.25, 0.5, 0.75]), KEYS, [0.25, 0.5, 0.75],
-                        ["q1", "median", "q3"])
+    q = exact_quantiles_wide(cells, KEYS, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     return q.select(*KEYS, "q1", "median", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower"),
                     (F.col("q3") + F.lit(k) * iqr).alias("upper"))

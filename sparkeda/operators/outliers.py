@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import col, pct, present, round_half_even
 from sparkeda.functions.roles import numeric_columns
 from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
-from sparkeda.operators.quantiles import approx_quantiles, exact_quantiles, pivot_quantiles
+from sparkeda.operators.quantiles import approx_quantiles, exact_quantiles_wide, pivot_quantiles
 
 _F = "__sparkeda_fences"
 
@@ -29,9 +29,8 @@ def fence_table(df: DataFrame, names: list[str], k: float = 1.5, approx: bool =
     long, _ = numeric_long(df, names)
     probs = QUARTILES
     qnames = ["q1", "q50", "q3"]
-    q = approx_quantiles(long, [COL_IDX], probs, accuracy) if approx \
-        else exact_quantiles(long, [COL_IDX], probs)
-    wide = pivot_quantiles(q, [COL_IDX], probs, qnames)
+    wide = pivot_quantiles(approx_quantiles(long, [COL_IDX], probs, accuracy), [COL_IDX], probs, qnames) \
+        if approx else exact_quantiles_wide(long, [COL_IDX], probs, qnames)
     iqr = F.col("q3") - F.col("q1")
     return wide.select(COL_IDX, *qnames, iqr.alias("iqr"),
                        (F.col("q1") - F.lit(k) * iqr).alias("lower"),

@@ -14,7 +14,7 @@ from sparkeda.functions.expressions import is_missing, pct, present, round_half_
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators.cleaning import _check_groupable, _positional
 from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
-from sparkeda.operators.quantiles import exact_quantiles, pivot_quantiles
+from sparkeda.operators.quantiles import exact_quantiles_wide, pivot_quantiles
 
 
 def overview(df: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def describe(df: DataFrame, cols=None, places: int | None = 2) -> DataFrame:
                                          "min double, q25 double, q50 double, q75 double, max double")
     long, _ = numeric_long(df, names)
     probs, qnames = [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
-    q = pivot_quantiles(exact_quantiles(long, [COL_IDX], probs), [COL_IDX], probs, qnames)
+    q = exact_quantiles_wide(long, [COL_IDX], probs, qnames)
     out = names_frame(spark, names).join(moments(df, names), COL_IDX).join(q, COL_IDX, "left")
 
     def r(c):

@@ -59,8 +59,8 @@ def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFra
     return quantiles_from_weights(value_weights(long_df, list(keys)), keys, probs, slices)
 
 
-def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
-    """``exact_quantiles`` from precomputed ``(keys..., value, w)`` weights.
+def _rank_hits(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
+    """``(keys..., p, side, value, n)``: the values at ranks ``floor(p*(n-1))`` (side 0) and the next.
 
     Two-pass selection: slice totals locate the slice holding each wanted
     rank, and only those slices are sorted; the rest of the distinct values
@@ -84,16 +84,27 @@ def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataF
     targets = slices.select(*keys, "_slice", "_tot", "_off", "n", F.inline(wanted)) \
         .where((F.col("_off") <= F.col("rank")) & (F.col("rank") < F.col("_off") + F.col("_tot"))) \
         .select(*keys, "_slice", "_off", "n", "p", "side", "rank")
-    hot = targets.select(*keys, "_slice").distinct()
+    hot = targets.select(*keys, "_slice")
     hot = F.broadcast(hot) if keys == ["col_idx"] else hot
     candidates = sliced.join(hot, [*keys, "_slice"], "left_semi")
     in_slice = Window.partitionBy("_slice", *keys).orderBy(VALUE) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = candidates.withColumn("_cum", F.sum("w").over(in_slice))
-    hit = cum.join(targets, [*keys, "_slice"]).where(
+    return cum.join(targets, [*keys, "_slice"]).where(
         (F.col("_off") + F.col("_cum") - F.col("w") <= F.col("rank"))
-        & (F.col("rank") < F.col("_off") + F.col("_cum")))
-    picked = hit.groupBy(*keys, "p").agg(
+        & (F.col("rank") < F.col("_off") + F.col("_cum"))).select(*keys, "p", "side", VALUE, "n")
+
+
+def _interpolate(p: float, v_lo, v_hi, n):
+    pos = F.lit(float(p)) * (n - F.lit(1))
+    frac = pos - F.floor(pos)
+    return F.when(frac == 0, v_lo).otherwise(v_lo + (v_hi - v_lo) * frac)
+
+
+def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
+    """``exact_quantiles`` from precomputed ``(keys..., value, w)`` weights."""
+    keys = list(keys)
+    picked = _rank_hits(dv, keys, probs, num_slices).groupBy(*keys, "p").agg(
         F.max(F.when(F.col("side") == 0, F.col(VALUE))).alias("v_lo"),
         F.max(F.when(F.col("side") == 1, F.col(VALUE))).alias("v_hi"),
         F.max("n").alias("n"))
@@ -104,6 +115,22 @@ def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataF
     return picked.select(*keys, "p", q.alias("quantile"), "n")
 
 
+def exact_quantiles_wide(long_df: DataFrame, keys, probs, names, num_slices=None) -> DataFrame:
+    """``(keys..., <name per p>)``: exact quantiles as columns, one row per key with values."""
+    keys = list(keys)
+    slices = _n_slices(long_df.sparkSession, num_slices, long_df)
+    hits = _rank_hits(value_weights(long_df, keys), keys, probs, slices)
+    aggs = [F.max("n").alias("_n")]
+    for i, p in enumerate(probs):
+        for side in (0, 1):
+            hit = (F.col("p") == F.lit(float(p))) & (F.col("side") == side)
+            aggs.append(F.max(F.when(hit, F.col(VALUE))).alias(f"_v{i}_{side}"))
+    wide = hits.groupBy(*keys).agg(*aggs)
+    return wide.select(*keys, *[
+        _interpolate(p, F.col(f"_v{i}_0"), F.col(f"_v{i}_1"), F.col("_n")).alias(name)
+        for i, (p, name) in enumerate(zip(probs, names))])
+
+
 def approx_quantiles(long_df: DataFrame, keys, probs, accuracy: int = 10000) -> DataFrame:
     """``(keys..., p, quantile)`` from Spark's bounded-memory quantile sketch.
 
