@@ -361,3 +361,17 @@ def upload_box_stats(spark, tables_dir):
     """Box-plot statistics of every numeric column of every readable upload after cleaning."""
     b = load(spark, tables_dir)
     return keyed.box_stats(b.numeric_cells())
+
+
+def upload_density_overlay(spark, tables_dir):
+    """Density curves of every numeric column of every readable upload, scaled onto its histogram.
+
+    ``(upload_id, position, point, x, density, scaled)`` with
+    ``scaled = density * n * bin width`` from the automatic bin rule.
+    """
+    from sparkeda.operators.distributions import histogram_spec
+    b = load(spark, tables_dir)
+    cells = b.numeric_cells()
+    spec = histogram_spec(cells, KEYS, _integral(b)).select(*KEYS, "bin_width")
+    return kde_long(cells, KEYS).join(spec, KEYS).select(
+        *KEYS, "point", "x", "density", (F.col("density") * F.col("n") * F.col("bin_width")).alias("scaled"))

@@ -187,3 +187,65 @@ def test_correlation_pairs(spark, brute):
                 r = float(np.corrcoef(both[a], both[c2])[0, 1])
                 want.append((uid, cols.index(a) + 1, cols.index(c2) + 1, r, abs(r)))
     assert_same_rows(uploads.upload_correlation_pairs(spark, folder).collect(), want, rel=1e-6)
+
+
+def _numeric_series(u):
+    cols = list(u["cleaned"].columns)
+    for pos, c in enumerate(cols, start=1):
+        if u["types"][c] in ("long", "double"):
+            yield pos, c, u["cleaned"][c].dropna().astype(float).to_numpy()
+
+
+def test_box_stats(spark, brute):
+    folder, b = brute
+    want = []
+    for uid, u in b.items():
+        if u is None:
+            continue
+        for pos, c, v in _numeric_series(u):
+            if len(v) == 0:
+                continue
+            q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            want.append((uid, pos, float(v[v >= lo].min()), q1, med, q3, float(v[v <= hi].max()),
+                         int(((v < lo) | (v > hi)).sum())))
+    assert_same_rows(uploads.upload_box_stats(spark, folder).collect(), want)
+
+
+def _bins(v, integral):
+    n, mn, mx = len(v), v.min(), v.max()
+    r = mx - mn
+    if r == 0:
+        return 1, mn, mx
+    q1, q3 = np.quantile(v, [0.25, 0.75])
+    w = min(max(2 * (q3 - q1) * n ** (-1 / 3), r / (2 * math.sqrt(n))), r / (math.log2(n) + 1))
+    if integral and w < 1:
+        w = 1.0
+    return int(math.ceil(r / w)), mn, mx
+
+
+def test_histogram_and_density_overlay(spark, brute):
+    folder, b = brute
+    hist, dens = [], []
+    for uid, u in b.items():
+        if u is None:
+            continue
+        for pos, c, v in _numeric_series(u):
+            if len(v) == 0:
+                continue
+            bins, mn, mx = _bins(v, u["types"][c] == "long")
+            r = mx - mn
+            idx = np.zeros(len(v), dtype=int) if r == 0 else np.minimum(np.floor((v - mn) / r * bins), bins - 1).astype(int)
+            for k in range(bins):
+                hist.append((uid, pos, k, mn + k * (r / bins), mn + (k + 1) * (r / bins), int((idx == k).sum())))
+            if len(v) < 2:
+                continue
+            h = v.std(ddof=1) * len(v) ** -0.2
+            if not h > 0:
+                continue
+            for k in range(200):
+                x = mn + k * (r / 199)
+                d = float(np.exp(-0.5 * ((x - v) / h) ** 2).sum() / (len(v) * h * math.sqrt(2 * math.pi)))
+                dens.append((uid, pos, k, x, d, d * len(v) * (r / bins)))
+    assert_same_rows(uploads.upload_histogram(spark, folder).collect(), hist)
+    assert_same_rows(uploads.upload_density_overlay(spark, folder).collect(), dens, rel=1e-7, abs_tol=1e-12)
