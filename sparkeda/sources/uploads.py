@@ -31,8 +31,15 @@ KEYS = ["upload_id", "position"]
 NUMERIC_TYPES = ("long", "double")
 
 
+CHUNK_RECORDS = 50_000
+
+
 def split_records(batches):
-    """``mapInPandas`` body: one output row per CSV record of each upload body."""
+    """``mapInPandas`` body: one output row per CSV record of each upload body.
+
+    Records are yielded body by body, and in chunks of ``CHUNK_RECORDS``
+    within a large body, so memory holds one chunk, not a whole batch of files.
+    """
     import csv
     import io
     import sys
@@ -40,12 +47,17 @@ def split_records(batches):
     import pandas as pd
 
     csv.field_size_limit(sys.maxsize)
+
+    def frame(ids, nos, fields):
+        return pd.DataFrame({"upload_id": pd.Series(ids, dtype="int64"),
+                             "rec_no": pd.Series(nos, dtype="int32"), "fields": fields})
+
     for pdf in batches:
-        ids, nos, fields = [], [], []
         for uid, body in zip(pdf["upload_id"], pdf["body"]):
             text = body or ""
             if text.startswith("\ufeff"):
                 text = text[1:]
+            ids, nos, fields = [], [], []
             n = 0
             for rec in csv.reader(io.StringIO(text, newline="")):
                 if not rec:
@@ -54,8 +66,11 @@ def split_records(batches):
                 nos.append(n)
                 fields.append(rec)
                 n += 1
-        yield pd.DataFrame({"upload_id": pd.Series(ids, dtype="int64"),
-                            "rec_no": pd.Series(nos, dtype="int32"), "fields": fields})
+                if len(ids) >= CHUNK_RECORDS:
+                    yield frame(ids, nos, fields)
+                    ids, nos, fields = [], [], []
+            if ids:
+                yield frame(ids, nos, fields)
 
 
 def parse_records(uploads: DataFrame) -> DataFrame:
