@@ -42,10 +42,10 @@ def _n_slices(spark, num_slices, source: DataFrame | None = None) -> int:
     """
     if num_slices:
         return int(num_slices)
+    from sparkeda.sources.tables import input_splits
     base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if source is not None:
-        base = max(base, source.rdd.getNumPartitions())
-    return base
+    splits = input_splits(source) if source is not None else None
+    return max(base, splits) if splits else base
 
 
 def value_weights(long_df: DataFrame, keys) -> DataFrame:

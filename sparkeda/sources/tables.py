@@ -18,10 +18,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     every operator fused into that scan stage would run single-threaded.  On
     large inputs the scan already has many splits and this is a no-op.
     """
+    splits = input_splits(df)
+    if splits is None:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return df.repartition(want) if splits < want else df
+
+
+def input_splits(df: DataFrame) -> int | None:
+    """Number of partitions Spark plans for ``df``; None where RDDs are not exposed (Spark Connect)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
