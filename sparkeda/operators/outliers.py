@@ -133,3 +133,32 @@ def box_stats(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     return names_frame(spark, names).join(wide, COL_IDX).join(fences, COL_IDX, "left").select(
         "column", "whisker_low", "q1", F.col("q50").alias("median"), "q3", "whisker_high",
         "n_outliers")
+
+
+def numeric_summary(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
+    """Everything the summary, box and outlier sections need, from one quantile run and one pass.
+
+    ``(column, col_idx, n_rows, count, mean, std, min, max, q1, q50, q3, lower, upper,
+    whisker_low, whisker_high, outlier_count)``, unrounded, one row per numeric column.
+    """
+    names = numeric_columns(df, cols)
+    fences = fence_table(df, names, k)
+    s = _fence_struct(fences, names)
+    withf = df.select(*[present(df, n).cast("double").alias(f"v{i}") for i, n in enumerate(names)],
+                      s.alias(_F))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i in range(len(names)):
+        v, lo, hi = F.col(f"v{i}"), F.col(f"{_F}.lower{i}"), F.col(f"{_F}.upper{i}")
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
+                 F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"),
+                 F.min(F.when(v >= lo, v)).alias(f"wl{i}"), F.max(F.when(v <= hi, v)).alias(f"wh{i}"),
+                 F.count_if(F.coalesce((v < lo) | (v > hi), F.lit(False))).alias(f"o{i}")]
+    wide = withf.agg(*aggs).select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias(COL_IDX), F.col(f"n{i}").alias("count"), F.col(f"a{i}").alias("mean"),
+                 F.col(f"s{i}").alias("std"), F.col(f"mn{i}").alias("min"), F.col(f"mx{i}").alias("max"),
+                 F.col(f"wl{i}").alias("whisker_low"), F.col(f"wh{i}").alias("whisker_high"),
+                 F.col(f"o{i}").alias("outlier_count"))
+        for i in range(len(names))])))
+    return names_frame(df.sparkSession, names).join(wide, COL_IDX).join(fences, COL_IDX, "left").select(
+        "column", COL_IDX, F.col("_rows").alias("n_rows"), "count", "mean", "std", "min", "max",
+        "q1", "q50", "q3", "lower", "upper", "whisker_low", "whisker_high", "outlier_count")

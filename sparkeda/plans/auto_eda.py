@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators import categories, correlation, distributions, outliers, profile
 from sparkeda.sources.workdir import checkpoint_root
@@ -35,10 +36,20 @@ def auto_eda(df: DataFrame, materialize_input: bool = True) -> dict[str, DataFra
         "missing": profile.missing_summary(df),
     }
     if nums:
-        out["summary"] = profile.describe(df)
+        # Summary, box and outlier sections share one quantile run and one pass over the rows.
+        stats = outliers.numeric_summary(df)
+        r2 = [round_half_even(F.col(c), 2).alias(c) for c in ("mean", "std", "min")]
+        out["summary"] = stats.select(
+            "column", "count", *r2, round_half_even(F.col("q1"), 2).alias("q25"),
+            round_half_even(F.col("q50"), 2).alias("q50"), round_half_even(F.col("q3"), 2).alias("q75"),
+            round_half_even(F.col("max"), 2).alias("max"))
         out["histogram"] = distributions.histogram(df)
-        out["box"] = outliers.box_stats(df)
-        out["outliers"] = outliers.outlier_summary(df)
+        out["box"] = stats.select("column", "whisker_low", "q1", F.col("q50").alias("median"), "q3",
+                                  "whisker_high", F.col("outlier_count").alias("n_outliers"))
+        out["outliers"] = stats.select(
+            "column", "outlier_count",
+            round_half_even(pct(F.col("outlier_count"), F.col("n_rows")), 2).alias("outlier_pct"),
+            "lower", "upper")
     if cats:
         out["categories"] = categories.category_summary(df)
         out["top_categories"] = categories.top_categories(df, k=20)
