@@ -98,10 +98,12 @@ def txn_fill_value_table(spark, tables_dir):
 # --- projections ---------------------------------------------------------------------
 
 def txn_select_numeric(spark, tables_dir):
+    """The numeric transaction columns, every row, values unchanged."""
     return select_numeric(_t(spark, tables_dir, TXN))
 
 
 def survey_select_categorical(spark, tables_dir):
+    """The text survey columns, every row, values unchanged."""
     return select_categorical(_t(spark, tables_dir, SURVEY))
 
 
@@ -113,22 +115,27 @@ def txn_scatter_points(spark, tables_dir):
 # --- cleaning ------------------------------------------------------------------------
 
 def survey_drop_duplicates(spark, tables_dir):
+    """Survey submissions with repeated whole rows removed."""
     return cleaning.drop_duplicates(_t(spark, tables_dir, SURVEY))
 
 
 def ads_drop_missing(spark, tables_dir):
+    """Only the complete rows of the advertising export."""
     return cleaning.drop_missing(_t(spark, tables_dir, ADS))
 
 
 def staff_fill_mean(spark, tables_dir):
+    """HR numeric gaps filled with each column's mean."""
     return cleaning.fill_mean(_t(spark, tables_dir, STAFF))
 
 
 def ads_fill_median(spark, tables_dir):
+    """Advertising numeric gaps filled with each column's exact median."""
     return cleaning.fill_median(_t(spark, tables_dir, ADS))
 
 
 def survey_fill_mode(spark, tables_dir):
+    """Survey numeric gaps filled with each column's most frequent value."""
     return cleaning.fill_mode(_t(spark, tables_dir, SURVEY))
 
 
@@ -212,109 +219,134 @@ def staff_csv_round_trip(spark, tables_dir, out_dir: str | None = None):
 # --- outliers and distributions -----------------------------------------------------
 
 def survey_iqr_bounds(spark, tables_dir):
+    """IQR and 1.5-IQR fences of every numeric survey column."""
     return outliers.iqr_bounds(_t(spark, tables_dir, SURVEY))
 
 
 def ads_outlier_summary(spark, tables_dir):
+    """IQR outlier counts and shares of every numeric advertising column."""
     return outliers.outlier_summary(_t(spark, tables_dir, ADS))
 
 
 def txn_outlier_summary_approx(spark, tables_dir):
+    """IQR outlier counts of transaction columns from sketch quartiles."""
     return outliers.outlier_summary_approx(_t(spark, tables_dir, TXN))
 
 
 def txn_revenue_outlier_rows(spark, tables_dir):
+    """Transactions whose revenue lies strictly outside the 1.5-IQR fences."""
     return outliers.outlier_rows(_t(spark, tables_dir, TXN), "revenue")
 
 
 def txn_box_stats(spark, tables_dir):
+    """Box-plot statistics of every numeric transaction column."""
     return outliers.box_stats(_t(spark, tables_dir, TXN))
 
 
 def survey_histogram(spark, tables_dir):
+    """Equal-width bin counts of every numeric survey column."""
     return distributions.histogram(_t(spark, tables_dir, SURVEY))
 
 
 def txn_histogram(spark, tables_dir):
+    """Equal-width bin counts of every numeric transaction column."""
     return distributions.histogram(_t(spark, tables_dir, TXN))
 
 
 def staff_kde(spark, tables_dir):
+    """Gaussian density curve of every numeric HR column."""
     return distributions.kde(_t(spark, tables_dir, STAFF))
 
 
 def survey_kde_approx(spark, tables_dir):
+    """Density curves of numeric survey columns from pre-binned values."""
     return distributions.kde_approx(_t(spark, tables_dir, SURVEY))
 
 
 def txn_density_overlay(spark, tables_dir):
+    """Density curves of transaction columns scaled onto their histograms."""
     return distributions.density_overlay(_t(spark, tables_dir, TXN))
 
 
 # --- categories ----------------------------------------------------------------------
 
 def txn_value_counts(spark, tables_dir):
+    """Frequency of every present value of every transaction text column."""
     return categories.value_counts(_t(spark, tables_dir, TXN))
 
 
 def txn_category_summary(spark, tables_dir):
+    """Distinct count and most common value of each transaction text column."""
     return categories.category_summary(_t(spark, tables_dir, TXN))
 
 
 def txn_top_categories(spark, tables_dir):
+    """The twenty most frequent values of every transaction text column."""
     return categories.top_categories(_t(spark, tables_dir, TXN), k=20)
 
 
 def txn_category_share(spark, tables_dir):
+    """The ten most frequent product categories and their share of those ten."""
     return categories.category_share(_t(spark, tables_dir, TXN), "category", k=10)
 
 
 def txn_category_cardinality_approx(spark, tables_dir):
+    """Approximate distinct counts of the transaction text columns."""
     return categories.category_cardinality_approx(_t(spark, tables_dir, TXN))
 
 
 # --- correlation ---------------------------------------------------------------------
 
 def staff_correlation_matrix(spark, tables_dir):
+    """Pearson correlation of every ordered pair of numeric HR columns."""
     return correlation.correlation_matrix(_t(spark, tables_dir, STAFF))
 
 
 def txn_correlation_pairs(spark, tables_dir):
+    """Each pair of numeric transaction columns once, with r and |r|."""
     return correlation.correlation_pairs(_t(spark, tables_dir, TXN))
 
 
 def survey_top_correlations(spark, tables_dir):
+    """The ten most strongly correlated pairs of numeric survey columns."""
     return correlation.top_correlations(_t(spark, tables_dir, SURVEY), k=10)
 
 
 # --- insights ------------------------------------------------------------------------
 
 def staff_correlation_insights(spark, tables_dir):
+    """Strong, moderate and weak trends among numeric HR column pairs."""
     return insights.correlation_insights(_t(spark, tables_dir, STAFF))
 
 
 def staff_dominant_categories(spark, tables_dir):
+    """HR text columns whose top value covers more than 40% of rows."""
     return insights.dominant_categories(_t(spark, tables_dir, STAFF))
 
 
 def staff_insights(spark, tables_dir):
+    """The full insight list of the HR export, with sentences."""
     return insights.insights(_t(spark, tables_dir, STAFF))
 
 
 def survey_insight_counts(spark, tables_dir):
+    """Insight counts per kind for the survey export."""
     return insights.insight_counts(insights.insights(_t(spark, tables_dir, SURVEY)))
 
 
 def survey_strong_insights(spark, tables_dir):
+    """Only the strong-trend insights of the survey export."""
     return insights.filter_insights(insights.insights(_t(spark, tables_dir, SURVEY)), "Strong") \
         .drop("message")
 
 
 def survey_insight_cards(spark, tables_dir):
+    """Display cards for the survey insights."""
     return insights.insight_cards(insights.insights(_t(spark, tables_dir, SURVEY)))
 
 
 def staff_report_findings(spark, tables_dir):
+    """Report findings of the HR export: heading and text per insight."""
     return insights.report_findings(insights.insights(_t(spark, tables_dir, STAFF)))
 
 
