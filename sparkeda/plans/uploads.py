@@ -72,6 +72,7 @@ class UploadBatch:
 
 
 def load(spark: SparkSession, tables_dir: str, materialize: bool = True) -> UploadBatch:
+    """Parse, type and clean the uploads table of ``tables_dir``."""
     return UploadBatch(read_table(spark, tables_dir, UPLOADS), materialize)
 
 
@@ -209,32 +210,38 @@ def upload_clean_summary(spark, tables_dir, out_dir: str | None = None):
 # --- statistics ---------------------------------------------------------------------
 
 def upload_describe(spark, tables_dir):
+    """Statistical summary of every numeric column of every readable upload."""
     b = load(spark, tables_dir)
     return keyed.describe(b.numeric_cells(), b.numeric_columns)
 
 
 def upload_outlier_summary(spark, tables_dir):
+    """IQR outlier counts of every numeric column of every readable upload."""
     b = load(spark, tables_dir)
     return keyed.outlier_summary(b.numeric_cells(), b.numeric_columns, b.cleaned)
 
 
 def upload_category_summary(spark, tables_dir):
+    """Distinct count and top value of every text column of every upload."""
     b = load(spark, tables_dir)
     return keyed.category_summary(b.string_cells(), b.string_columns)
 
 
 def upload_top_categories(spark, tables_dir):
+    """The twenty most frequent values of every text column of every upload."""
     b = load(spark, tables_dir)
     return keyed.top_categories(b.string_cells(), k=20)
 
 
 def upload_correlation_pairs(spark, tables_dir):
+    """Pairwise correlations of the numeric columns of every upload, each pair once."""
     b = load(spark, tables_dir)
     return keyed.pair_correlations(b.cleaned).where(F.col("correlation").isNotNull()) \
         .withColumn("abs_correlation", F.abs("correlation"))
 
 
 def upload_insights(spark, tables_dir):
+    """Insight rows for every readable upload after its own cleaning."""
     b = load(spark, tables_dir)
     return keyed.insights(b.cleaned, b.types, b.readable).drop("message")
 

@@ -100,6 +100,7 @@ def quality_counts(stream: DataFrame, out_dir: str, available_now: bool = True)
 
 
 def txn_stream_quality_summary(spark, tables_dir, out_dir: str | None = None):
+    """Running headline quality counts of the streamed transactions."""
     stream = table_stream(spark, tables_dir, "shop_txn.parquet")
     return quality_counts(stream, out_dir or run_folder(spark, "stream-quality"))
 
@@ -119,6 +120,7 @@ def value_count_stream(stream: DataFrame, out_dir: str, available_now: bool = Tr
 
 
 def txn_stream_value_counts(spark, tables_dir, out_dir: str | None = None):
+    """Running frequencies of every text value in the streamed transactions."""
     stream = table_stream(spark, tables_dir, "shop_txn.parquet")
     return value_count_stream(stream, out_dir or run_folder(spark, "stream-value-counts"))
 
@@ -142,6 +144,7 @@ def dedupe_to_folder(stream: DataFrame, sink_dir: str, checkpoint: str, availabl
 
 
 def txn_stream_dedupe_sink(spark, tables_dir, out_dir: str | None = None):
+    """Transactions streamed into a folder with exact repeats removed."""
     stream = table_stream(spark, tables_dir, "shop_txn.parquet")
     out_dir = out_dir or run_folder(spark, "stream-dedupe")
     dedupe_to_folder(stream, f"{out_dir}/sink", f"{out_dir}/_checkpoint")
@@ -170,6 +173,7 @@ def missing_summary_stream(stream: DataFrame, out_dir: str, available_now: bool
 
 
 def ads_stream_missing_summary(spark, tables_dir, out_dir: str | None = None):
+    """Running missing-value summary of the advertising export streamed as loads."""
     stream = table_stream(spark, tables_dir, "ad_campaign_days.parquet")
     return missing_summary_stream(stream, out_dir or run_folder(spark, "stream-missing"))
 
@@ -268,6 +272,7 @@ def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True)
 
 
 def survey_stream_insights(spark, tables_dir, out_dir: str | None = None):
+    """Insight list of the survey kept current while submissions stream in."""
     stream = table_stream(spark, tables_dir, "survey_responses.parquet")
     return insight_stream(stream, out_dir or run_folder(spark, "stream-insights"))
 
@@ -296,5 +301,6 @@ def upload_profile_stream(stream: DataFrame, out_dir: str, available_now: bool =
 
 
 def upload_stream_profile(spark, tables_dir, out_dir: str | None = None):
+    """Column types and missing counts of each upload as it arrives."""
     stream = table_stream(spark, tables_dir, "csv_uploads.parquet")
     return upload_profile_stream(stream, out_dir or run_folder(spark, "stream-uploads"))
