@@ -88,13 +88,24 @@ def typed_cell(cell: Column, type_name: str) -> Column:
     return cell
 
 
+SPARE = "__sparkeda_extra_field"
+
+
 def infer_types(text_df: DataFrame) -> dict[str, str]:
-    """Type name per column of an all-text frame, from one aggregate job."""
-    evidence = text_df.agg(*[
-        F.struct(*type_evidence(null_tokens(col(n)))).alias(f"e{i}") for i, n in enumerate(text_df.columns)
-    ]).first()
+    """Type name per column of an all-text frame, from one aggregate job.
+
+    A column named ``SPARE`` catches the first field beyond the header; if
+    any record fills it, the file is not readable and ``ValueError`` says so.
+    """
+    names = [n for n in text_df.columns if n != SPARE]
+    aggs = [F.struct(*type_evidence(null_tokens(col(n)))).alias(f"e{i}") for i, n in enumerate(names)]
+    if SPARE in text_df.columns:
+        aggs.append(F.count(F.col(SPARE)).alias("_extra"))
+    evidence = text_df.agg(*aggs).first()
+    if SPARE in text_df.columns and evidence["_extra"]:
+        raise ValueError(f"{evidence['_extra']} record(s) have more fields than the header")
     out = {}
-    for i, n in enumerate(text_df.columns):
+    for i, n in enumerate(names):
         e = evidence[f"e{i}"]
         if e["_rows"] == 0:
             t = "string"
@@ -123,20 +134,26 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dic
     ``double``, ``boolean`` or ``string``) or ``schema`` skip inference.  With
     ``missing_tokens=False`` only empty unquoted cells are missing and a
     quoted empty cell stays an empty string, which reads a file written by
-    ``write_csv`` back exactly.
+    ``write_csv`` back exactly.  When types are inferred, a record with more
+    fields than the header raises ``ValueError`` (Spark would silently cut it).
     """
     # Spark nulls any cell equal to nullValue, quoted or not; a marker that cannot occur keeps
     # a quoted empty cell as an empty string while an unquoted empty cell is still null.
     null_marker = "" if missing_tokens else "\u0000"
-    text = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=False,
-                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                              nullValue=null_marker, emptyValue="", mode="PERMISSIVE").csv(path)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=False,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                nullValue=null_marker, emptyValue="", mode="PERMISSIVE")
+    text = reader.csv(path)
+    names = text.columns
+    if schema is None and types is None:
+        spare = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                             + [T.StructField(SPARE, T.StringType())])
+        text = reader.schema(spare).option("enforceSchema", True).csv(path)
+    cell = null_tokens if missing_tokens else (lambda c: c)
     if schema is not None:
-        cell = null_tokens if missing_tokens else (lambda c: c)
         return text.select(*[cell(col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
     chosen = types if types is not None else infer_types(text)
-    cell = null_tokens if missing_tokens else (lambda c: c)
-    return text.select(*[typed_cell(cell(col(n)), chosen[n]).alias(n) for n in text.columns])
+    return text.select(*[typed_cell(cell(col(n)), chosen[n]).alias(n) for n in names])
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
