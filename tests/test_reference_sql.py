@@ -1,4 +1,6 @@
 """Every table job with a reference SQL file returns what DuckDB returns over the same tables."""
+import os
+
 import duckdb
 import pytest
 
@@ -30,10 +32,7 @@ def _duck(folder):
 @pytest.mark.parametrize("name", reference_sql_names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, folder):
-    import os
-    path = os.path.join(data_root, folder) if folder != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if folder == "odd" and not os.path.isdir(path):
-        path = os.path.join(data_root, "odd")
+    path = os.path.join(data_root, folder)
     got = _job(name)(spark, path).collect()
     want = _duck(path).execute(reference_sql(name)).fetchall()
     assert_same_rows(got, want)
