@@ -9,7 +9,7 @@ same few shuffles as one table, and no file's data meets another's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import pct, round_half_even
@@ -41,7 +41,8 @@ def string_cells(rows: DataFrame) -> DataFrame:
         .select(*KEYS, F.col("v").alias("value"))
 
 
-def has_gap(vals) -> "F.Column":
+def has_gap(vals: Column) -> Column:
+    """True when any cell of the row array is missing."""
     return F.exists(vals, lambda x: x.isNull())
 
 

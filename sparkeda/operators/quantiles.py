@@ -20,7 +20,8 @@ in one task.  ``exact_quantiles`` instead ranks values with a distributed sort:
    values covering the wanted ranks are interpolated.
 
 Both uses of the sliced values read one range exchange (Spark reuses it),
-so slice numbers agree between the totals and the sorted slices.
+so slice numbers agree between the totals and the sorted slices; a session
+that turns exchange reuse off gets the sliced values written once instead.
 
 Every step is a DataFrame operation; nothing is collected.
 """
@@ -70,6 +71,11 @@ def _rank_hits(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     spark = dv.sparkSession
     sliced = dv.repartitionByRange(_n_slices(spark, num_slices), *keys, VALUE) \
         .withColumn("_slice", F.spark_partition_id())
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Both branches below must see one slicing; without exchange reuse, write it once.
+        from sparkeda.sources.workdir import checkpoint_root
+        checkpoint_root(spark)
+        sliced = sliced.checkpoint(eager=True)
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum("w").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = totals.select(*keys, "_slice", "_tot",
