@@ -112,8 +112,8 @@ def top_correlations(df: DataFrame, cols=None, k: int = 10, places: int = 3) ->
     """
     from sparkeda.functions.expressions import round_half_even
     pairs, names = defined_pairs(df, cols)
-    order = Window.orderBy(F.col("abs_correlation").desc(), F.col("i"), F.col("j"))
-    top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    keys = [F.col("abs_correlation").desc(), F.col("i"), F.col("j")]
+    top = pairs.orderBy(*keys).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*keys)))
     a, b = _names(df, names, "feature_1", "feature_2")
     return top.join(F.broadcast(a), "i").join(F.broadcast(b), "j").select(
         F.col("rank").cast("int").alias("rank"), "feature_1", "feature_2",
