@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import col, pct, present, round_half_even
 from sparkeda.functions.roles import numeric_columns
-from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
+from sparkeda.operators.long_form import COL_IDX, VALUE, names_frame, numeric_long
 from sparkeda.operators.quantiles import approx_quantiles, exact_quantiles_wide, pivot_quantiles
 
 _F = "__sparkeda_fences"
@@ -162,3 +162,56 @@ def numeric_summary(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     return names_frame(df.sparkSession, names).join(wide, COL_IDX).join(fences, COL_IDX, "left").select(
         "column", COL_IDX, F.col("_rows").alias("n_rows"), "count", "mean", "std", "min", "max",
         "q1", "q50", "q3", "lower", "upper", "whisker_low", "whisker_high", "outlier_count")
+
+
+def cleaned_outlier_summary(df: DataFrame, dedupe: bool = True, fill: str | None = "Median",
+                            cols=None, k: float = 1.5, places: int = 2) -> DataFrame:
+    """``outlier_summary`` of ``clean(df, dedupe, fill=fill)`` without writing the cleaned table.
+
+    A filled column holds its present values plus one copy of the fill value
+    per gap, so its quartiles, fences and outlier count all follow from the
+    distinct-value weights of the (deduplicated) present values with the fill
+    value's weight raised by the number of gaps.  One deduplication, one
+    weight table, two quantile runs; the rows are never filled.
+    """
+    from sparkeda.operators.cleaning import drop_duplicates
+    from sparkeda.operators.quantiles import (modes_from_weights, quantiles_from_weights,
+                                              quantiles_wide_from_weights, value_weights)
+    base = drop_duplicates(df) if dedupe else df
+    names = numeric_columns(base, cols)
+    spark = df.sparkSession
+    long, _ = numeric_long(base, names)
+    dv = value_weights(long, [COL_IDX])
+    counts = base.agg(F.count(F.lit(1)).alias("_rows"),
+                      *[F.count(present(base, n)).alias(f"p{i}") for i, n in enumerate(names)])
+    gaps = counts.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias(COL_IDX), (F.col("_rows") - F.col(f"p{i}")).alias("gaps"))
+        for i in range(len(names))])))
+    method = None if fill is None or str(fill).lower() == "none" else str(fill).lower()
+    if method == "median":
+        fills = quantiles_from_weights(dv, [COL_IDX], [0.5]).select(COL_IDX, F.col("quantile").alias("fill"))
+    elif method == "mean":
+        fills = dv.groupBy(COL_IDX).agg((F.sum(F.col(VALUE) * F.col("w")) / F.sum("w")).alias("fill"))
+    elif method == "mode":
+        fills = modes_from_weights(dv, [COL_IDX]).select(COL_IDX, F.col("mode").alias("fill"))
+    elif method is None:
+        fills = None
+    else:
+        raise ValueError(f"unknown fill method {fill!r}; use Mean, Median, Mode or None")
+    filled = dv
+    if fills is not None:
+        extra = fills.join(gaps, COL_IDX).where((F.col("gaps") > 0) & F.col("fill").isNotNull()) \
+            .select(COL_IDX, F.col("fill").alias(VALUE), F.col("gaps").alias("w"))
+        filled = dv.unionByName(extra)
+    q = quantiles_wide_from_weights(filled, [COL_IDX], [0.25, 0.75], ["q1", "q3"])
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(COL_IDX, (F.col("q1") - F.lit(k) * iqr).alias("lower"),
+                      (F.col("q3") + F.lit(k) * iqr).alias("upper"))
+    outside = filled.join(F.broadcast(fences), COL_IDX).groupBy(COL_IDX).agg(F.sum(F.when(
+        (F.col(VALUE) < F.col("lower")) | (F.col(VALUE) > F.col("upper")), F.col("w")).otherwise(0))
+        .alias("_o"))
+    n = F.coalesce(F.col("_o"), F.lit(0)).cast("long")
+    return names_frame(spark, names).join(gaps, COL_IDX).join(fences, COL_IDX, "left") \
+        .join(outside, COL_IDX, "left").select(
+            "column", n.alias("outlier_count"),
+            round_half_even(pct(n, F.col("_rows")), places).alias("outlier_pct"), "lower", "upper")

@@ -123,9 +123,14 @@ def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataF
 
 def exact_quantiles_wide(long_df: DataFrame, keys, probs, names, num_slices=None) -> DataFrame:
     """``(keys..., <name per p>)``: exact quantiles as columns, one row per key with values."""
-    keys = list(keys)
     slices = _n_slices(long_df.sparkSession, num_slices, long_df)
-    hits = _rank_hits(value_weights(long_df, keys), keys, probs, slices)
+    return quantiles_wide_from_weights(value_weights(long_df, list(keys)), keys, probs, names, slices)
+
+
+def quantiles_wide_from_weights(dv: DataFrame, keys, probs, names, num_slices=None) -> DataFrame:
+    """``exact_quantiles_wide`` from ``(keys..., value, w)`` weights (a value may repeat)."""
+    keys = list(keys)
+    hits = _rank_hits(dv, keys, probs, num_slices)
     aggs = [F.max("n").alias("_n")]
     for i, p in enumerate(probs):
         for side in (0, 1):

@@ -172,9 +172,7 @@ def ads_fill_median_approx(spark, tables_dir, out_dir: str | None = None):
 
 def txn_cleaned_outliers(spark, tables_dir):
     """Dedupe, median fill, then IQR outlier counts per numeric column."""
-    from sparkeda.functions.roles import numeric_columns
-    cleaned = cleaning.clean(_t(spark, tables_dir, TXN), dedupe=True, fill="Median")
-    return outliers.outlier_summary(_materialized(cleaned, numeric_columns(cleaned)))
+    return outliers.cleaned_outlier_summary(_t(spark, tables_dir, TXN), dedupe=True, fill="Median")
 
 
 def txn_clean_export(spark, tables_dir, out_dir: str | None = None):

@@ -49,3 +49,13 @@ def test_results_do_not_depend_on_partitioning(spark, data, parts):
     again = df.repartition(parts)
     for op in (profile.describe, profile.quality_summary, distributions.histogram):
         assert_same_rows(op(again).collect(), op(df).collect(), rel=1e-9)
+
+
+@SETTINGS
+@given(data=rows, method=st.sampled_from(["Mean", "Median", "Mode", "None"]), dedupe=st.booleans())
+def test_cleaned_outliers_without_filling_rows(spark, data, method, dedupe):
+    from sparkeda.operators import outliers
+    df = spark.createDataFrame(data, SCHEMA)
+    want = outliers.outlier_summary(cleaning.clean(df, dedupe=dedupe, fill=method)).collect()
+    got = outliers.cleaned_outlier_summary(df, dedupe=dedupe, fill=method).collect()
+    assert_same_rows(got, want, rel=1e-9)
