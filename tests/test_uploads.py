@@ -249,3 +249,66 @@ def test_histogram_and_density_overlay(spark, brute):
                 dens.append((uid, pos, k, x, d, d * len(v) * (r / bins)))
     assert_same_rows(uploads.upload_histogram(spark, folder).collect(), hist)
     assert_same_rows(uploads.upload_density_overlay(spark, folder).collect(), dens, rel=1e-7, abs_tol=1e-12)
+
+
+def test_outlier_summary(spark, brute):
+    folder, b = brute
+    want = []
+    for uid, u in b.items():
+        if u is None:
+            continue
+        n_rows = len(u["cleaned"])
+        for pos, c, v in _numeric_series(u):
+            if len(v) == 0:
+                want.append((uid, pos, 0, 0.0 if n_rows else None, None, None))
+                continue
+            q1, q3 = np.quantile(v, [0.25, 0.75])
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            n = int(((v < lo) | (v > hi)).sum())
+            want.append((uid, pos, n, _r2(n / n_rows * 100) if n_rows else None, lo, hi))
+    assert_same_rows(uploads.upload_outlier_summary(spark, folder).collect(), want)
+
+
+def test_top_categories(spark, brute):
+    folder, b = brute
+    want = []
+    for uid, u in b.items():
+        if u is None:
+            continue
+        for pos, c in enumerate(u["cleaned"].columns, start=1):
+            if u["types"][c] != "string":
+                continue
+            vc = sorted(u["cleaned"][c].dropna().value_counts().items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+            for rank, (v, n) in enumerate(vc[:20], start=1):
+                want.append((uid, pos, rank, v, int(n)))
+    assert_same_rows(uploads.upload_top_categories(spark, folder).collect(), want)
+
+
+def test_insights(spark, brute):
+    folder, b = brute
+    want = []
+    for uid, u in b.items():
+        if u is None:
+            continue
+        df, cols = u["cleaned"], list(u["cleaned"].columns)
+        rows = []
+        nums = [c for c in cols if u["types"][c] in ("long", "double")]
+        for i, a in enumerate(nums):
+            for c2 in nums[i + 1:]:
+                both = df[[a, c2]].dropna().astype(float)
+                if len(both) < 2 or both[a].std() == 0 or both[c2].std() == 0:
+                    continue
+                r = float(np.corrcoef(both[a], both[c2])[0, 1])
+                kind = "Strong" if abs(r) > 0.7 else "Moderate" if abs(r) > 0.4 else "Weak" if abs(r) > 0.1 else None
+                if kind:
+                    rows.append((kind, a, c2, None, "Positive" if r > 0 else "Negative", r))
+        for c in cols:
+            if u["types"][c] != "string":
+                continue
+            vc = sorted(df[c].dropna().value_counts().items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+            if vc and len(df) and vc[0][1] / len(df) * 100 > 40:
+                rows.append(("Category", c, None, vc[0][0], None, vc[0][1] / len(df) * 100))
+        if not rows:
+            rows.append(("None", None, None, None, None, None))
+        want += [(uid, seq, *r) for seq, r in enumerate(rows, start=1)]
+    assert_same_rows(uploads.upload_insights(spark, folder).collect(), want, rel=1e-6)
