@@ -196,3 +196,21 @@ def test_kde_matches_brute_force(spark):
     exact = {r.point: r.density for r in distributions.kde(df).collect()}
     top = max(exact.values())
     assert all(abs(approx[k] - exact[k]) <= 0.01 * top for k in exact)
+
+
+def test_cards_and_findings_follow_the_insight_list(spark, sf001):
+    from sparkeda.plans import exports
+    labels = {"Strong": "Strong Correlation", "Moderate": "Moderate Correlation", "Weak": "Weak Correlation",
+              "Category": "Dominant Category", "None": "All Clear"}
+    ins = {r.seq: r for r in exports.survey_insights(spark, sf001).collect()}
+    cards = {r.seq: r for r in exports.survey_insight_cards(spark, sf001).collect()}
+    assert cards.keys() == ins.keys()
+    for seq, r in ins.items():
+        assert cards[seq].label == labels[r.kind]
+        want = None if r.kind in ("Category", "None") else f"{round(r.score * 100) / 100:.2f}"
+        assert cards[seq].score_text == want
+    staff = {r.seq: r for r in exports.staff_insights(spark, sf001).collect()}
+    for f in exports.staff_report_findings(spark, sf001).collect():
+        kind = staff[f.seq].kind
+        assert f.heading == (kind if kind != "None" else "Observation")
+        assert f.text and all(ord(ch) < 128 for ch in f.text)
