@@ -35,3 +35,19 @@ def test_top_categories_limits_before_shuffle(txn):
 def test_fences_reach_rows_without_a_join(txn):
     text = plan(outliers.outlier_rows(txn, "revenue"))
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_exact_quantiles_use_no_single_buffer_percentile(txn):
+    from sparkeda.operators.long_form import numeric_long
+    from sparkeda.operators.quantiles import exact_quantiles_wide
+    long, _ = numeric_long(txn)
+    text = plan(exact_quantiles_wide(long, ["col_idx"], [0.25, 0.5, 0.75], ["a", "b", "c"]))
+    assert "percentile" not in text.lower() and "ObjectHashAggregate" not in text
+    assert "rangepartitioning" in text
+
+
+def test_spread_only_splits_single_split_scans(spark, txn):
+    from sparkeda.sources.tables import spread
+    many = txn.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many
+    assert spread(txn.coalesce(1)).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
