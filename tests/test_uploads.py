@@ -312,3 +312,17 @@ def test_insights(spark, brute):
             rows.append(("None", None, None, None, None, None))
         want += [(uid, seq, *r) for seq, r in enumerate(rows, start=1)]
     assert_same_rows(uploads.upload_insights(spark, folder).collect(), want, rel=1e-6)
+
+
+def test_read_one_upload_as_typed_table(spark, brute):
+    folder, b = brute
+    batch = uploads.load(spark, folder, materialize=False)
+    spark_types = {"long": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
+    for uid, u in b.items():
+        if u is None:
+            continue
+        df = uploads.read_upload(batch, uid)
+        assert df.columns == list(u["raw"].columns)
+        assert [t for _, t in df.dtypes] == [spark_types[u["types"][c]] for c in u["raw"].columns]
+        assert df.count() == len(u["raw"])
+        break
