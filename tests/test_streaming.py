@@ -90,3 +90,13 @@ def test_upload_profiles_in_batches(spark, sf001):
                                      tempfile.mkdtemp(prefix="out-")).collect()
     want = uploads.upload_schema_inference(spark, sf001).collect()
     assert_same_rows(got, want)
+
+
+def test_upload_stream_quarantines_unreadable_files(spark, sf001):
+    from sparkeda.plans import uploads
+    folder = split_table(f"{sf001}/csv_uploads.parquet", "uploads", 2)
+    out = tempfile.mkdtemp(prefix="out-")
+    jobs.upload_profile_stream(jobs.table_stream(spark, folder, "uploads-*.parquet", 1), out)
+    quarantined = {r.upload_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    rejected = {r.upload_id for r in uploads.upload_parse_rejects(spark, sf001).collect()}
+    assert quarantined == rejected and rejected
