@@ -190,9 +190,11 @@ def fill_value_table(df: DataFrame, cols=None) -> DataFrame:
     wide = missing.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias(COL_IDX), F.col(f"m{i}").alias("missing_count"),
                  F.col(f"a{i}").alias("mean_fill")) for i in range(len(names))])))
+    from sparkeda.operators.quantiles import modes_from_weights, quantiles_wide_from_weights, value_weights
     long, _ = numeric_long(df, names)
-    med = exact_quantiles_wide(long, [COL_IDX], [0.5], ["median_fill"])
-    mod = modes(long, [COL_IDX]).select(COL_IDX, F.col("mode").alias("mode_fill"))
+    dv = value_weights(long, [COL_IDX])
+    med = quantiles_wide_from_weights(dv, [COL_IDX], [0.5], ["median_fill"])
+    mod = modes_from_weights(dv, [COL_IDX]).select(COL_IDX, F.col("mode").alias("mode_fill"))
     return names_frame(spark, names).join(wide, COL_IDX).join(med, COL_IDX, "left") \
         .join(mod, COL_IDX, "left") \
         .select("column", "missing_count", "mean_fill", "median_fill", "mode_fill")
