@@ -87,10 +87,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
             own = own.withColumn("posterior", F.lit(((good or 0) + 1) / ((n or 0) + 2)))
         else:
             own = own.join(above, key)
-        shrunk = shrunk(own, "posterior")
-        above = shrunk.select(level, "posterior")
+        found = shrunk(own, "posterior")
+        above = found.select(level, "posterior")
     spread = F.sqrt(F.col("posterior") * (1 - F.col("posterior")) / (F.col("weight") + 1))
-    return shrunk.select("host", "domain", "n", "good", "posterior",
+    return found.select("host", "domain", "n", "good", "posterior",
                          F.least(F.lit(1.0), F.col("posterior") + DEVIATIONS * spread).alias("upper"))
 
 

@@ -23,6 +23,8 @@ from sparkeda.llm.ranks import with_rank
 from sparkeda.llm.storage import stored
 
 FAN_IN = 20_000
+#: One in so many items skips each level.
+HELD_BACK = 20
 ROW_BYTES = 8
 
 
@@ -58,28 +60,34 @@ def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return final, nodes[-1]
 
 
-def _settle(items: DataFrame, n_items: int, parts: int, fan_in: int) -> DataFrame:
+def _settle(items: DataFrame, parts: int, fan_in: int, level: int = 1) -> DataFrame:
     """(item, sums array) to (item, final part of each of its sums)."""
-    blocks = max(1, math.ceil(n_items / fan_in))
+    blocks = max(1, math.ceil(items.count() / fan_in))
 
     def reduce(block: pd.DataFrame) -> pd.DataFrame:
-        width = len(block["sums"].iloc[0])
         sums = np.zeros((len(block), parts), np.int64)
-        sums[:, :width] = np.stack(block["sums"])
-        final, total = difference(sums)
-        out = pd.DataFrame({"item": block["item"], "block": block["block"], "part": list(final[:, :width])})
-        out["total"] = [total] + [None] * (len(block) - 1)
-        return out
-
-    done = (items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-            .groupBy("block").applyInPandas(reduce, "item long, block long, part array<int>, total array<long>"))
+        for row, own in zip(sums, block["sums"]):
+            row[: len(own)] = own
+        # what is too large for this block waits for the next level, with some small items to even it out there
+        large = np.ptp(sums, axis=1) > sums.sum() / parts / 4
+        wait = (large | (np.arange(len(sums)) % HELD_BACK == 0)) & (blocks > 1)
+        out = pd.DataFrame({"item": block["item"], "above": None, "part": None, "sums": block["sums"]})[wait]
+        if wait.all():
+            return out
+        final, total = difference(sums[~wait])
+        key = -(level << 40) - int(block["block"].iloc[0])
+        done = pd.DataFrame({"item": block["item"][~wait], "above": key, "part": list(final), "sums": None})
+        return pd.concat([out, done, pd.DataFrame({"item": [key], "above": None, "part": None, "sums": [total]})])
+
+    rows = (items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+            .groupBy("block").applyInPandas(reduce, "item long, above long, part array<int>, sums array<long>"))
     if blocks == 1:
-        return done.select("item", "part")
-    done = stored(done, "partitions")
-    above = _settle(done.where("total is not null").select(F.col("block").alias("item"), F.col("total").alias("sums")),
-                    blocks, parts, fan_in)
-    above = above.select(F.col("item").alias("block"), F.col("part").alias("_above"))
-    return done.join(above, "block").select("item", F.transform("part", lambda p: F.col("_above")[p]).alias("part"))
+        return rows.where("part is not null").select("item", "part")
+    rows = stored(rows, "partitions")
+    above = _settle(rows.where("sums is not null").select("item", "sums"), parts, fan_in, level + 1)
+    higher = above.select(F.col("item").alias("above"), F.col("part").alias("_higher"))
+    return (rows.where("part is not null").join(higher, "above")
+            .select("item", F.transform("part", lambda p: F.col("_higher")[p]).alias("part")).union(above))
 
 
 def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text",
@@ -96,5 +104,5 @@ def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text:
     rows = stored(docs.select(F.col(doc_id), (F.octet_length(body) + ROW_BYTES).cast("long").alias("size"),
                               F.crc32(body).alias("text_crc32"), F.xxhash64(body).alias("item")), "sizes")
     groups = stored(rows.groupBy("item").agg(F.array(F.sum("size")).alias("sums")), "groups")
-    settled = _settle(groups, groups.count(), shards, fan_in).select("item", F.col("part")[0].alias("shard"))
+    settled = _settle(groups, shards, fan_in).select("item", F.col("part")[0].alias("shard"))
     return with_rank(rows.join(settled, "item").drop("item"), ["shard"], [doc_id], "slot")
