@@ -23,7 +23,7 @@ from sparkeda.llm.ranks import with_rank
 from sparkeda.llm.storage import stored
 
 FAN_IN = 20_000
-#: One in so many items skips each level.
+#: At least one in so many items skips each level.
 HELD_BACK = 20
 ROW_BYTES = 8
 
@@ -62,15 +62,17 @@ def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _settle(items: DataFrame, parts: int, fan_in: int, level: int = 1) -> DataFrame:
     """(item, sums array) to (item, final part of each of its sums)."""
-    blocks = max(1, math.ceil(items.count() / fan_in))
+    n = items.count()
+    blocks = max(1, math.ceil(n / fan_in))
+    held_back = max(2, min(HELD_BACK, n // fan_in))
 
     def reduce(block: pd.DataFrame) -> pd.DataFrame:
         sums = np.zeros((len(block), parts), np.int64)
         for row, own in zip(sums, block["sums"]):
             row[: len(own)] = own
         # what is too large for this block waits for the next level, with some small items to even it out there
-        large = np.ptp(sums, axis=1) > sums.sum() / parts / 4
-        wait = (large | (np.arange(len(sums)) % HELD_BACK == 0)) & (blocks > 1)
+        large = np.ptp(sums, axis=1) > sums.sum() / parts
+        wait = (large | (np.arange(len(sums)) % held_back == 0)) & (blocks > 1)
         out = pd.DataFrame({"item": block["item"], "above": None, "part": None, "sums": block["sums"]})[wait]
         if wait.all():
             return out
