@@ -28,6 +28,8 @@ from sparkeda.llm.text_arrays import chunks
 
 MIN_SIMILARITY = 0.8
 SMALL = 24
+#: Bits of the map that finds candidates' texts (4 MB).
+MARKS = 1 << 25
 
 
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -76,6 +78,21 @@ def _sized(members: DataFrame, bucket: str) -> DataFrame:
     return members.drop("size").join(sizes, bucket)
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be among the wanted ones, found without a shuffle of ``rows``.
+
+    The wanted keys set bits in a map of ``MARKS`` bits, which is all that is
+    broadcast; with very many keys it lets more rows through, never fewer.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    bit = F.bitmap_bit_position(place)
+    marks = (wanted.groupBy(F.bitmap_bucket_number(place).alias("_part"))
+             .agg(F.bitmap_construct_agg(bit).alias("_marks")))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_part")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     least: float = MIN_SIMILARITY) -> DataFrame:
     """(id, class_id, class_size) of every document; the class id is the smallest id in the class.
@@ -95,7 +112,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = stored(buckets.join(sizes, "bucket"), "buckets")
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     shared = stored(shared.join(weights, "node"), "members")
-    texts = stored(source.withColumnRenamed("id", "node").join(weights.select("node"), "node", "left_semi"), "bodies")
+    texts = stored(_likely(source.withColumnRenamed("id", "node"), weights, "node")
+                   .join(weights.select("node"), "node", "left_semi"), "bodies")
 
     stars = stored(_starred(shared, "bucket").distinct(), "pairs")
     links = _verified(stars, texts, least)
