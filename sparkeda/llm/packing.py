@@ -26,7 +26,7 @@ from sparkeda.llm.ranks import with_rank
 from sparkeda.llm.storage import stored
 
 CAPACITY = 4096
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 _OUT_BYTES = 8_000_000
 
 

@@ -30,7 +30,7 @@ BITS = 20
 FAMILIES = (Family(0, "word"), Family(4, "inside"), Family(6, "inside"))
 INPUTS = 5
 #: Most labelled documents that the model is fitted on.
-SAMPLE = 8000
+SAMPLE = 6000
 STEPS, BATCH, RATE, WINDOWS_PER_TEXT = 500, 256, 0.01, 12
 
 
