@@ -184,6 +184,8 @@ def fill_value_table(df: DataFrame, cols=None) -> DataFrame:
     """Per numeric column: missing cells and the mean, median and mode a fill would write."""
     from sparkeda.operators.long_form import numeric_long, names_frame
     names = numeric_columns(df, cols)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column string, missing_count long, mean_fill double, median_fill double, mode_fill double")
     spark = df.sparkSession
     missing = df.agg(*[F.count_if(is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(names)],
                      *[F.avg(present(df, n)).alias(f"a{i}") for i, n in enumerate(names)])

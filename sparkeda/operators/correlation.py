@@ -9,9 +9,8 @@ fewer than two rows remain or either side is constant.
 Each row is exploded into its column pairs with both values present and the
 co-moments are grouped by pair: a few small aggregation buffers that stay
 inside generated code (one wide aggregate with hundreds of buffers would
-fall back to interpreted evaluation).  Up to ``WIDE_PAIRS`` pairs are listed
-in the plan; wider tables build the pairs with array functions so the plan
-stays small.
+fall back to interpreted evaluation).  The pairs come from array functions, so
+the plan stays small for wide tables.
 """
 
 from __future__ import annotations
@@ -22,13 +21,13 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import present
 from sparkeda.functions.roles import numeric_columns
 
-WIDE_PAIRS = 1000
-
 PAIR_SCHEMA = "i int, j int, correlation double"
 
 
-def _r(sxy, sxx, syy):
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+def coefficient(sxy, sxx, syy):
+    """Pearson's r; null, never NaN, where it is undefined or a value is infinite."""
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when(~F.isnan(r), r)
 
 
 def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
@@ -39,22 +38,17 @@ def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
         return spark.createDataFrame([], PAIR_SCHEMA)
     vals = [present(df, n).cast("double") for n in names]
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    if len(pairs) <= WIDE_PAIRS:
-        cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("x"),
-                                   vals[j].alias("y")) for i, j in pairs])
-        exploded = df.select(F.inline(cells))
-    else:
-        row = df.select(F.array(*vals).alias("_v"))
-        idx = F.sequence(F.lit(0), F.lit(k - 1))
-        pair_cells = F.flatten(F.transform(idx, lambda a: F.transform(
-            F.filter(idx, lambda b: b > a),
-            lambda b: F.struct(a.alias("i"), b.alias("j"),
-                               F.element_at("_v", a + 1).alias("x"), F.element_at("_v", b + 1).alias("y")))))
-        exploded = row.select(F.inline(pair_cells))
+    row = df.select(F.array(*vals).alias("_v"))
+    idx = F.sequence(F.lit(0), F.lit(k - 1))
+    pair_cells = F.flatten(F.transform(idx, lambda a: F.transform(
+        F.filter(idx, lambda b: b > a),
+        lambda b: F.struct(a.alias("i"), b.alias("j"),
+                           F.element_at("_v", a + 1).alias("x"), F.element_at("_v", b + 1).alias("y")))))
+    exploded = row.select(F.inline(pair_cells))
     both = exploded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     grouped = both.groupBy("i", "j").agg(
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    found = grouped.select("i", "j", _r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
+    found = grouped.select("i", "j", coefficient(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
     every = spark.createDataFrame(pairs, "i int, j int")
     return every.join(F.broadcast(found), ["i", "j"], "left")
 

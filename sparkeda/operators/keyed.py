@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.operators.categories import ranked, top_values
+from sparkeda.operators.correlation import coefficient
 from sparkeda.operators.quantiles import (exact_quantiles_wide, modes_from_weights,
                                           quantiles_from_weights, value_weights)
 
@@ -46,6 +47,12 @@ def has_gap(vals: Column) -> Column:
     return F.exists(vals, lambda x: x.isNull())
 
 
+def _number_text(value: Column, kind: Column) -> Column:
+    """Text of a fill value; whole numbers in integer columns have no fraction."""
+    whole = (kind == "long") & (value == F.floor(value)) & (F.abs(value) < F.lit(2.0 ** 63))
+    return F.when(whole, value.try_cast("bigint").cast("string")).otherwise(value.cast("string"))
+
+
 def clean_rows(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Apply each upload's own options: dedupe, then drop rows with gaps or fill them.
 
@@ -72,9 +79,10 @@ def clean_rows(rows: DataFrame, options: DataFrame) -> DataFrame:
         .when(F.col("fill_method") == "Median", F.col("median")).otherwise(F.col("mode"))
     fills = mean.join(med, KEYS, "full").join(mod, KEYS, "full").join(methods, "upload_id") \
         .groupBy("upload_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("position", fill.cast("string")))).alias("_fills"))
+            F.map_from_entries(F.collect_list(F.struct("position", fill))).alias("_fills"))
     filled = kept.join(fills, "upload_id", "left").withColumn(
-        "vals", F.transform("vals", lambda v, i: F.coalesce(v, F.try_element_at(F.col("_fills"), i + 1))))
+        "vals", F.transform("vals", lambda v, i: F.coalesce(v, _number_text(
+            F.try_element_at(F.col("_fills"), i + 1), F.element_at("types", i + 1)))))
     return filled.select("upload_id", "rec_no", "vals", "types")
 
 
@@ -117,14 +125,16 @@ def outlier_summary(cells: DataFrame, num_cols: DataFrame, rows: DataFrame, k: f
                       round_half_even(pct(n, F.col("n_rows")), 2).alias("outlier_pct"), "lower", "upper")
 
 
-def box_stats(cells: DataFrame, k: float = 1.5) -> DataFrame:
-    """``(upload_id, position, whisker_low, q1, median, q3, whisker_high, n_outliers)``."""
+def box_stats(cells: DataFrame, num_cols: DataFrame, k: float = 1.5) -> DataFrame:
+    """``(upload_id, position, whisker_low, q1, median, q3, whisker_high, n_outliers)``, all null without values."""
     f = fences(cells, k)
     w = cells.join(f, KEYS).groupBy(*KEYS).agg(
         F.min(F.when(F.col("value") >= F.col("lower"), F.col("value"))).alias("whisker_low"),
         F.max(F.when(F.col("value") <= F.col("upper"), F.col("value"))).alias("whisker_high"),
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outliers"))
-    return f.join(w, KEYS).select(*KEYS, "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers")
+    return num_cols.join(f, KEYS, "left").join(w, KEYS, "left").select(
+        *KEYS, "whisker_low", "q1", "median", "q3", "whisker_high",
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"))
 
 
 def value_counts(cells: DataFrame) -> DataFrame:
@@ -170,7 +180,7 @@ def pair_correlations(rows: DataFrame) -> DataFrame:
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     return g.select("upload_id", F.col("position_1").cast("int").alias("position_1"),
                     F.col("position_2").cast("int").alias("position_2"),
-                    F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))).alias("correlation"))
+                    coefficient(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
 
 
 def insights(rows: DataFrame, types: DataFrame, readable: DataFrame) -> DataFrame:

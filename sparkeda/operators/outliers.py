@@ -77,6 +77,8 @@ def outlier_summary(df: DataFrame, cols=None, k: float = 1.5, places: int = 2) -
     all rows.  Fences are unrounded.
     """
     names = numeric_columns(df, cols)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column string, outlier_count long, outlier_pct double, lower double, upper double")
     fences = fence_table(df, names, k)
     counts = _outside_counts(df, names, fences)
     return names_frame(df.sparkSession, names).join(counts, COL_IDX) \
@@ -116,6 +118,8 @@ def box_stats(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     counts values strictly outside.
     """
     names = numeric_columns(df, cols)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column string, whisker_low double, q1 double, median double, q3 double, whisker_high double, n_outliers long")
     spark = df.sparkSession
     fences = fence_table(df, names, k)
     s = _fence_struct(fences, names)

@@ -31,22 +31,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkeda.sources.tables import input_bytes
+
 VALUE = "value"
+SLICE_BYTES = 64 << 20
 
 
 def _n_slices(spark, num_slices, source: DataFrame | None = None) -> int:
     """How many ordered slices to cut the distinct values into.
 
-    One slice per input split (so the per-slice window holds about what one
-    scan task read, whatever the table size), and never fewer than the
-    session's shuffle partitions.
+    One slice for every ``SLICE_BYTES`` that the source reads, whatever the
+    table size, and never fewer than the session's shuffle partitions.
     """
     if num_slices:
         return int(num_slices)
-    from sparkeda.sources.tables import input_splits
     base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    splits = input_splits(source) if source is not None else None
-    return max(base, splits) if splits else base
+    return base if source is None else max(base, input_bytes(source) // SLICE_BYTES)
 
 
 def value_weights(long_df: DataFrame, keys) -> DataFrame:
@@ -69,7 +69,7 @@ def _rank_hits(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     """
     keys = list(keys)
     spark = dv.sparkSession
-    sliced = dv.repartitionByRange(_n_slices(spark, num_slices), *keys, VALUE) \
+    sliced = dv.repartitionByRange(_n_slices(spark, num_slices, dv), *keys, VALUE) \
         .withColumn("_slice", F.spark_partition_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
         # Both branches below must see one slicing; without exchange reuse, write it once.

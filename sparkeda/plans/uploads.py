@@ -67,6 +67,10 @@ class UploadBatch:
     def numeric_cells(self) -> DataFrame:
         return keyed.numeric_cells(self.cleaned)
 
+    def finite_cells(self) -> DataFrame:
+        """Numeric cells without infinities, which have no place in bins and densities."""
+        return self.numeric_cells().where(F.abs("value") < float("inf"))
+
     def string_cells(self) -> DataFrame:
         return keyed.string_cells(self.cleaned)
 
@@ -110,7 +114,7 @@ def read_upload(batch: UploadBatch, upload_id: int) -> DataFrame:
     for c in cols:
         v = F.element_at("vals", c.position)
         if c.inferred_type == "long":
-            v = v.cast("double").cast("bigint")
+            v = v.cast("bigint")
         elif c.inferred_type == "double":
             v = v.cast("double")
         elif c.inferred_type == "boolean":
@@ -139,12 +143,8 @@ def read_uploads_typed(spark, tables_dir):
 
 # --- cleaning -----------------------------------------------------------------------
 
-def _csv_field(v, t):
-    """Render one canonical cell as CSV text: integers without a fraction, quotes when needed."""
-    num = v.cast("double")
-    as_int = F.when((t == "long") & (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e15)),
-                    num.cast("bigint").cast("string"))
-    text = F.coalesce(as_int, v)
+def _csv_field(text):
+    """Render one canonical cell as CSV text, in quotes when needed."""
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
     return F.coalesce(F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text), F.lit(""))
 
@@ -160,11 +160,9 @@ def write_cleaned(batch: UploadBatch, out_dir: str) -> str:
     header = batch.columns.groupBy("upload_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_h")) \
         .select("upload_id", F.lit(-1).alias("rec_no"),
-                F.concat_ws(",", F.transform("_h", lambda s: _csv_field(s["column_name"], F.lit("string"))))
+                F.concat_ws(",", F.transform("_h", lambda s: _csv_field(s["column_name"])))
                 .alias("value"))
-    body = batch.cleaned.select("upload_id", "rec_no", F.concat_ws(",", F.transform(
-        F.sequence(F.lit(1), F.size("vals")),
-        lambda p: _csv_field(F.element_at("vals", p), F.element_at("types", p)))).alias("value"))
+    body = batch.cleaned.select("upload_id", "rec_no", F.concat_ws(",", F.transform("vals", _csv_field)).alias("value"))
     lines = header.unionByName(body)
     lines.repartitionByRange("upload_id", "rec_no").sortWithinPartitions("upload_id", "rec_no") \
         .select("upload_id", "value").write.mode("errorifexists").partitionBy("upload_id").text(out_dir)
@@ -282,9 +280,9 @@ def upload_auto_eda(spark, tables_dir):
         _stack("missing", missing.join(names, KEYS), ["column_name"], ["missing_count", "missing_pct"]),
         _stack("summary", keyed.describe(num, b.numeric_columns).join(names, KEYS), ["column_name"],
                ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
-        _stack("histogram", histogram_long(num, KEYS, _integral(b)).join(names, KEYS), ["column_name", "bin"],
+        _stack("histogram", histogram_long(b.finite_cells(), KEYS, _integral(b)).join(names, KEYS), ["column_name", "bin"],
                ["lower", "upper", "count"]),
-        _stack("box", keyed.box_stats(num).join(names, KEYS), ["column_name"],
+        _stack("box", keyed.box_stats(num, b.numeric_columns).join(names, KEYS), ["column_name"],
                ["whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers"]),
         _stack("outliers", keyed.outlier_summary(num, b.numeric_columns, b.cleaned).join(names, KEYS),
                ["column_name"], ["outlier_count", "outlier_pct", "lower", "upper"]),
@@ -336,8 +334,8 @@ def upload_report(spark, tables_dir):
         ["upload_id", "position_1"]).join(
         names.select("upload_id", F.col("position").alias("position_2"), F.col("column_name").alias("f2")),
         ["upload_id", "position_2"]).withColumn("correlation", F.format_number("correlation", 2))
-    hist = histogram_long(num, KEYS, _integral(b)).join(names, KEYS)
-    dens = kde_long(num, KEYS).join(names, KEYS)
+    hist = histogram_long(b.finite_cells(), KEYS, _integral(b)).join(names, KEYS)
+    dens = kde_long(b.finite_cells(), KEYS).join(names, KEYS)
 
     def sec(no, name, df, item_cols, metrics):
         return _stack(name, df, item_cols, metrics).select(
@@ -361,13 +359,13 @@ def upload_report(spark, tables_dir):
 def upload_histogram(spark, tables_dir):
     """Equal-width bin counts of every numeric column of every readable upload after cleaning."""
     b = load(spark, tables_dir)
-    return histogram_long(b.numeric_cells(), KEYS, _integral(b))
+    return histogram_long(b.finite_cells(), KEYS, _integral(b))
 
 
 def upload_box_stats(spark, tables_dir):
     """Box-plot statistics of every numeric column of every readable upload after cleaning."""
     b = load(spark, tables_dir)
-    return keyed.box_stats(b.numeric_cells())
+    return keyed.box_stats(b.numeric_cells(), b.numeric_columns)
 
 
 def upload_density_overlay(spark, tables_dir):
@@ -378,7 +376,7 @@ def upload_density_overlay(spark, tables_dir):
     """
     from sparkeda.operators.distributions import histogram_spec
     b = load(spark, tables_dir)
-    cells = b.numeric_cells()
+    cells = b.finite_cells()
     spec = histogram_spec(cells, KEYS, _integral(b)).select(*KEYS, "bin_width")
     return kde_long(cells, KEYS).join(spec, KEYS).select(
         *KEYS, "point", "x", "density", (F.col("density") * F.col("n") * F.col("bin_width")).alias("scaled"))

@@ -11,28 +11,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
+def input_bytes(df: DataFrame) -> int:
+    """Stored bytes that ``df`` reads, from the planner's statistics; 0 where they are unknown.
 
-    A table stored as a single Parquet row group is read by one task, and
-    every operator fused into that scan stage would run single-threaded.  On
-    large inputs the scan already has many splits and this is a no-op.
+    Nothing is executed, also when ``df`` holds shuffles.
     """
-    splits = input_splits(df)
-    if splits is None:
-        return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if splits < want else df
-
-
-def input_splits(df: DataFrame) -> int | None:
-    """Number of partitions Spark plans for ``df``; None where RDDs are not exposed (Spark Connect)."""
     try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [leaves.apply(i).stats().sizeInBytes().toLong() for i in range(leaves.size())]
+    except AttributeError:  # a remote session has no planner in this process
+        return 0
+    return sum(s for s in sizes if 0 < s < 1 << 60)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` lazily; filters and projections reach the scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))

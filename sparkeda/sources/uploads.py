@@ -12,9 +12,10 @@ line breaks, LF or CRLF, a leading byte-order mark ignored, blank lines
 skipped, header first.  A record with more fields than the header makes the
 whole upload unreadable; short records are padded with missing cells.
 
-Rows are kept as arrays of canonical text, one entry per column: numbers as
-the text of their double value (so ``1``, ``1.0`` and ``+1`` compare equal),
-booleans as ``True``/``False``, text as parsed, missing as null.  Row
+Rows are kept as arrays of canonical text, one entry per column: integers
+with all of their 64 bits and without sign or zeros in front, other numbers as
+the text of their double value (so ``1``, ``1.0`` and ``+1`` compare equal, and
+so do ``0`` and ``-0``), booleans as ``True``/``False``, text as parsed, missing as null.  Row
 equality for deduplication is array equality.
 """
 
@@ -28,7 +29,6 @@ from sparkeda.sources.csv_io import (FALSE_TOKENS, TRUE_TOKENS, decide_type, nul
 
 RECORD_SCHEMA = "upload_id long, rec_no int, fields array<string>"
 KEYS = ["upload_id", "position"]
-NUMERIC_TYPES = ("long", "double")
 
 
 CHUNK_RECORDS = 50_000
@@ -142,8 +142,9 @@ def canonical_rows(rows: DataFrame, types: DataFrame) -> DataFrame:
     """``(upload_id, rec_no, vals, types)`` with each cell in canonical text for its type."""
     def canon(c, i):
         t = F.element_at(F.col("types"), i + 1)
-        as_num = c.cast("double").cast("string")
+        as_num = (c.cast("double") + F.lit(0.0)).cast("string")  # adding zero drops the sign of -0
+        as_int = F.coalesce(F.trim(c).try_cast("bigint").cast("string"), as_num)
         as_bool = F.when(c.isin(*TRUE_TOKENS), F.lit("True")).when(c.isin(*FALSE_TOKENS), F.lit("False"))
-        return F.when(t.isin(*NUMERIC_TYPES), as_num).when(t == "boolean", as_bool).otherwise(c)
+        return F.when(t == "long", as_int).when(t == "double", as_num).when(t == "boolean", as_bool).otherwise(c)
     return rows.join(type_arrays(types), "upload_id") \
         .select("upload_id", "rec_no", F.transform("cells", canon).alias("vals"), "types")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import col, is_missing, present, round_half_even, pct
 from sparkeda.functions.roles import categorical_columns, is_floating_type, numeric_columns
+from sparkeda.operators.correlation import coefficient
 from sparkeda.sources.workdir import run_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -196,8 +197,7 @@ def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True)
     spark = stream.sparkSession
     use_rocksdb_state(spark)
     nums, cats = numeric_columns(stream), categorical_columns(stream)
-    exact = all(not is_floating_type(stream.schema[n].dataType) for n in nums)
-    vtype = "decimal(38,0)" if exact else "double"
+    vtype = "double"
     recs = [F.struct(F.lit("N").alias("kind"), F.lit(0).alias("a"), F.lit(0).alias("b"),
                      F.lit(None).cast("string").alias("val"), F.lit(None).cast(vtype).alias("x"),
                      F.lit(None).cast(vtype).alias("y"))]
@@ -216,9 +216,8 @@ def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True)
         .where((F.col("kind") == "N") | ((F.col("kind") == "P") & F.col("x").isNotNull())
                | ((F.col("kind") == "C") & F.col("val").isNotNull()))
     sums = exploded.groupBy("kind", "a", "b", "val").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"))
     snap_dir = f"{out_dir}/_snapshots"
     names_a = spark.createDataFrame(list(enumerate(nums)), "a int, column_1 string") if nums else None
     names_b = spark.createDataFrame(list(enumerate(nums)), "b int, column_2 string") if nums else None
@@ -226,9 +225,9 @@ def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = spark
-        prev = _read_if_exists(s, f"{snap_dir}/batch={batch_id - 1}") if batch_id > 0 else None
-        upd = batch.select("kind", "a", "b", "val", "n", *[F.col(c).cast("double").alias(c)
-                                                          for c in ["sx", "sy", "sxx", "syy", "sxy"]])
+        # without the snapshot the list would cover the latest changes only, so a lost one is an error
+        prev = s.read.parquet(f"{snap_dir}/batch={batch_id - 1}") if batch_id > 0 else None
+        upd = batch.select("kind", "a", "b", "val", "n", "sxy", "sxx", "syy")
         fixed = upd.where(F.col("kind") != "C")
         tops_new = upd.where(F.col("kind") == "C")
         if prev is not None:
@@ -239,15 +238,12 @@ def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True)
         tops = tops_new.groupBy("a").agg(best.alias("_b")).select(
             F.lit("C").alias("kind"), "a", F.lit(0).alias("b"), F.col("_b.v").alias("val"),
             (-F.col("_b.neg")).alias("n"), *[F.lit(None).cast("double").alias(c)
-                                             for c in ["sx", "sy", "sxx", "syy", "sxy"]])
+                                             for c in ["sxy", "sxx", "syy"]])
         snap = fixed.unionByName(tops)
         snap.write.mode("overwrite").parquet(f"{snap_dir}/batch={batch_id}")
         snap = s.read.parquet(f"{snap_dir}/batch={batch_id}")
         n_all = snap.where(F.col("kind") == "N").agg(F.max("n")).scalar()
-        num = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-        den = F.sqrt((F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
-                     * (F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")))
-        r = F.when((F.col("n") >= 2), F.try_divide(num, den))
+        r = coefficient(F.col("sxy"), F.col("sxx"), F.col("syy"))
         rows = []
         if nums:
             pairs = snap.where(F.col("kind") == "P").select(F.col("a").alias("i"), F.col("b").alias("j"),

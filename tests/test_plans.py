@@ -46,8 +46,13 @@ def test_exact_quantiles_use_no_single_buffer_percentile(txn):
     assert "rangepartitioning" in text
 
 
-def test_spread_only_splits_single_split_scans(spark, txn):
-    from sparkeda.sources.tables import spread
-    many = txn.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
-    assert spread(txn.coalesce(1)).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_building_a_cleaned_frame_runs_no_deduplication(spark, txn):
+    """Filling with medians plans the same jobs whether or not the rows are deduplicated first."""
+    from sparkeda.operators import cleaning
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(dedupe):
+        spark.sparkContext.setJobGroup(f"build-{dedupe}", "build a plan")
+        cleaning.clean(txn, dedupe=dedupe, fill="Median")
+        return len(tracker.getJobIdsForGroup(f"build-{dedupe}"))
+    assert jobs(True) == jobs(False)
