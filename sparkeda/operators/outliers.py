@@ -111,6 +111,19 @@ def outlier_rows(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
         (v < F.col(f"{_F}.lower0")) | (v > F.col(f"{_F}.upper0"))).select(*[col(n) for n in df.columns])
 
 
+def outlier_rows_by_column(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
+    """``(outlier_column, *row)``: each row once for every numeric column in which it lies outside the fences."""
+    names = numeric_columns(df, cols)
+    if not names:
+        return df.select(F.lit("").alias("outlier_column"), *[col(n) for n in df.columns]).where(F.lit(False))
+    withf = df.select("*", _fence_struct(fence_table(df, names, k), names).alias(_F))
+    outside = []
+    for i, n in enumerate(names):
+        v = present(df, n).cast("double")
+        outside.append(F.when((v < F.col(f"{_F}.lower{i}")) | (v > F.col(f"{_F}.upper{i}")), F.lit(n)))
+    return withf.select(F.explode(F.array_compact(F.array(*outside))).alias("outlier_column"), *[col(n) for n in df.columns])
+
+
 def box_stats(df: DataFrame, cols=None, k: float = 1.5) -> DataFrame:
     """``(column, whisker_low, q1, median, q3, whisker_high, n_outliers)`` per numeric column.
 

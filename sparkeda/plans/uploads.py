@@ -123,6 +123,13 @@ def read_upload(batch: UploadBatch, upload_id: int) -> DataFrame:
     return rows.select(*out)
 
 
+def read_first_upload(spark, tables_dir):
+    """The readable upload with the smallest id as a typed table under its own column names."""
+    uploads = read_table(spark, tables_dir, UPLOADS)
+    first = UploadBatch(uploads, materialize=False).readable.agg(F.min("upload_id")).first()[0]
+    return read_upload(UploadBatch(uploads.where(F.col("upload_id") == first), materialize=False), first)
+
+
 def read_uploads_typed(spark, tables_dir):
     """Every readable upload loaded with its inferred types, as typed cells.
 
@@ -302,6 +309,23 @@ def upload_auto_eda(spark, tables_dir):
     return out
 
 
+def missing_or_none(batch: UploadBatch) -> DataFrame:
+    """``(upload_id, position, column_name, missing_count, missing_pct)`` of columns with gaps after
+    cleaning; an upload without any has one row with position 0 and no name."""
+    gaps = keyed.missing_counts(batch.cleaned).where(F.col("missing_count") > 0).join(
+        batch.types.select(*KEYS, "column_name"), KEYS)
+    zero = F.lit(0)
+    return batch.readable.join(gaps, "upload_id", "left").select(
+        "upload_id", F.coalesce("position", zero).alias("position"), "column_name",
+        F.coalesce("missing_count", zero).cast("long").alias("missing_count"),
+        F.coalesce(F.col("missing_count") / F.col("n_rows") * 100, F.lit(0.0)).alias("missing_pct"))
+
+
+def upload_missing_summary(spark, tables_dir):
+    """What is still missing in every readable upload after its own cleaning."""
+    return missing_or_none(load(spark, tables_dir))
+
+
 def upload_report(spark, tables_dir):
     """The downloadable report of every readable upload, as
     ``(upload_id, section_no, section, item, metric, value)`` rows."""
@@ -320,9 +344,8 @@ def upload_report(spark, tables_dir):
             "upload_id", F.lit("table").alias("t"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
             "n_columns", F.coalesce("missing_cells", F.lit(0)).alias("missing_cells"),
             (F.coalesce("n_rows", F.lit(0)) - F.coalesce("_d", F.lit(0))).alias("duplicate_rows"))
-    miss = keyed.missing_counts(cleaned).where(F.col("missing_count") > 0) \
-        .withColumn("missing_pct", F.format_number(F.col("missing_count") * 100.0 / F.col("n_rows"), 1)) \
-        .join(names, KEYS)
+    miss = missing_or_none(b).withColumn("missing_pct", F.format_number("missing_pct", 1)) \
+        .withColumn("column_name", F.coalesce("column_name", F.lit("No missing values")))
     outl = keyed.outlier_summary(num, b.numeric_columns, cleaned).join(names, KEYS) \
         .withColumn("outlier_pct", F.format_number("outlier_pct", 1))
     from sparkeda.functions.expressions import ascii_only, split_heading, split_text

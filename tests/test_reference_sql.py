@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from sparkeda.plans import exports, reference_sql, reference_sql_names
+from sparkeda.plans import exports, reference_sql, reference_sql_names, reviews
 from sparkeda.streaming import jobs as streams
 
 from conftest import assert_same_rows
@@ -19,7 +19,7 @@ STREAMED = {
 
 
 def _job(name):
-    return STREAMED.get(name) or getattr(exports, name)
+    return STREAMED.get(name) or getattr(exports, name, None) or getattr(reviews, name)
 
 
 def _duck(folder):

@@ -204,6 +204,7 @@ def test_box_stats(spark, brute):
             continue
         for pos, c, v in _numeric_series(u):
             if len(v) == 0:
+                want.append((uid, pos, None, None, None, None, None, 0))
                 continue
             q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
             lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
@@ -326,3 +327,26 @@ def test_read_one_upload_as_typed_table(spark, brute):
         assert [t for _, t in df.dtypes] == [spark_types[u["types"][c]] for c in u["raw"].columns]
         assert df.count() == len(u["raw"])
         break
+
+
+def test_exact_integers_signed_zeros_and_infinities(spark, tmp_path):
+    """Files made up for the test: ids beyond the exact range of doubles, -0, and a number too large for a double."""
+    body = "id,zero,big\n9007199254740993,0,1\n9007199254740992,0,2\n9007199254740993,-0,1\n,0,1e999\n"
+    rows = [(1, 1, "a.csv", True, False, "None", body), (2, 1, "b.csv", False, False, "Mean", "x,t\n10,a\n,b\n20,c\n"),
+            (3, 1, "c.csv", False, False, "None", "t\nonly text\n")]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(rows, "upload_id long, owner_id long, file_name string, remove_duplicates boolean, "
+                                "drop_missing boolean, fill_method string, body string").write.parquet(f"{folder}/csv_uploads.parquet")
+    got = {r["upload_id"]: r for r in uploads.upload_clean_summary(spark, folder, str(tmp_path / "out")).collect()}
+    assert (got[1]["rows_in"], got[1]["rows_out"], got[1]["missing_out"]) == (4, 3, 1)
+    lines = spark.read.text(str(tmp_path / "out" / "files")).collect()
+    by_id = {u: sorted(r["value"] for r in lines if r["upload_id"] == u) for u in (1, 2, 3)}
+    assert [x.split(",")[:2] for x in by_id[1]] == [["", "0"], ["9007199254740992", "0"], ["9007199254740993", "0"], ["id", "zero"]]
+    assert by_id[2] == ["10,a", "15,b", "20,c", "x,t"]
+    bins = uploads.upload_histogram(spark, folder).where("upload_id = 1 and position = 3").collect()
+    assert sum(r["count"] for r in bins) == 2
+    one = uploads.read_first_upload(spark, folder)
+    assert one.dtypes == [("id", "bigint"), ("zero", "bigint"), ("big", "double")]
+    assert sorted(r["id"] or 0 for r in one.collect()) == [0, 9007199254740992, 9007199254740993, 9007199254740993]
+    gaps = uploads.upload_missing_summary(spark, folder).collect()
+    assert_same_rows(gaps, [(1, 1, "id", 1, 100 / 3), (2, 0, None, 0, 0.0), (3, 0, None, 0, 0.0)])
