@@ -50,9 +50,12 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough; ``texts`` has node and text."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("_left"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("_right"))
+    """The pairs (a, b) whose texts are similar enough; ``texts`` has node and text.
+
+    Each side shuffles only the texts that its own column of ``pairs`` names.
+    """
+    left = _likely(texts.toDF("a", "_left"), pairs, "a")
+    right = _likely(texts.toDF("b", "_right"), pairs, "b")
     kind = texts.schema["node"].dataType.simpleString()
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInPandas(
         _similar, f"a {kind}, b {kind}, similarity double")
@@ -112,8 +115,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = stored(buckets.join(sizes, "bucket"), "buckets")
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     shared = stored(shared.join(weights, "node"), "members")
-    texts = stored(_likely(source.withColumnRenamed("id", "node"), weights, "node")
-                   .join(weights.select("node"), "node", "left_semi"), "bodies")
+    texts = stored(_likely(source.withColumnRenamed("id", "node"), weights, "node"), "bodies")
 
     stars = stored(_starred(shared, "bucket").distinct(), "pairs")
     links = _verified(stars, texts, least)
