@@ -45,11 +45,15 @@ def table_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
+    """Start a query and wait until it has handled all present input; without
+    ``available_now`` it then keeps running and handles new files as they come."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     q = w.start()
     if available_now:
         q.awaitTermination()
+    else:
+        q.processAllAvailable()
     return q
 
 

@@ -63,6 +63,22 @@ def test_value_counts_in_batches(spark, sf001):
     assert_same_rows(got, want)
 
 
+def test_missing_summary_follows_new_files(spark, sf001):
+    folder = split_table(f"{sf001}/ad_campaign_days.parquet", "ads", 2)
+    part, out = staged(spark, folder, "ads", 1), tempfile.mkdtemp(prefix="out-")
+    before = {q.id for q in spark.streams.active}
+    first = jobs.missing_summary_stream(jobs.table_stream(spark, part, "ads-*.parquet"), out, available_now=False)
+    query, = [q for q in spark.streams.active if q.id not in before]
+    try:
+        assert_same_rows(first.collect(), profile.missing_summary(spark.read.parquet(part)).collect())
+        os.link(f"{folder}/ads-001.parquet", f"{part}/ads-001.parquet")
+        query.processAllAvailable()
+        assert_same_rows(spark.read.parquet(f"{out}/summary").collect(),
+                         profile.missing_summary(spark.read.parquet(folder)).collect())
+    finally:
+        query.stop()
+
+
 def test_missing_summary_in_batches(spark, sf001):
     folder = split_table(f"{sf001}/ad_campaign_days.parquet", "ads", 3)
     got = jobs.missing_summary_stream(jobs.table_stream(spark, folder, "ads-*.parquet", 1),
