@@ -5,8 +5,8 @@
     python -m sparkeda run uploads.upload_describe /data/exports --out /data/reports/upload_describe --format csv
 
 A job is ``<module>.<function>`` from ``sparkeda.plans.exports``,
-``sparkeda.plans.uploads`` or ``sparkeda.streaming.jobs`` (as ``streaming``);
-it reads its tables from the given folder.  The result is shown, or written
+``sparkeda.plans.reviews``, ``sparkeda.plans.uploads`` or
+``sparkeda.streaming.jobs`` (as ``streaming``); it reads its tables from the given folder.  The result is shown, or written
 with Spark's writer when ``--out`` is given.
 """
 
@@ -17,7 +17,7 @@ import importlib
 import inspect
 import sys
 
-MODULES = {"exports": "sparkeda.plans.exports", "uploads": "sparkeda.plans.uploads",
+MODULES = {"exports": "sparkeda.plans.exports", "reviews": "sparkeda.plans.reviews", "uploads": "sparkeda.plans.uploads",
            "streaming": "sparkeda.streaming.jobs"}
 
 
@@ -57,7 +57,9 @@ def main(argv=None) -> int:
         print(f"unknown job {args.job!r}; see `python -m sparkeda list`", file=sys.stderr)
         return 2
     from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName(f"sparkeda {args.job}").getOrCreate()
+    # One very large upload is split over tasks, also where its rows are grouped after a join.
+    spark = (SparkSession.builder.appName(f"sparkeda {args.job}")
+             .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true").getOrCreate())
     result = available[args.job](spark, args.tables_dir)
     if args.out:
         writer = result.write.mode("errorifexists")

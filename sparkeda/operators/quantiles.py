@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkeda.sources.tables import input_bytes
+from sparkeda.sources.workdir import stored
 
 VALUE = "value"
 SLICE_BYTES = 64 << 20
@@ -73,9 +74,7 @@ def _rank_hits(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
         .withColumn("_slice", F.spark_partition_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
         # Both branches below must see one slicing; without exchange reuse, write it once.
-        from sparkeda.sources.workdir import checkpoint_root
-        checkpoint_root(spark)
-        sliced = sliced.checkpoint(eager=True)
+        sliced = stored(sliced, "slices")
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum("w").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = totals.select(*keys, "_slice", "_tot",

@@ -1,9 +1,8 @@
 """The automatic analysis: every profile, distribution, outlier, category and
 correlation section of one table, as named lazy DataFrames.
 
-Sections share their expensive parts: the input is materialized once with
-``checkpoint()`` (cutting the lineage of any cleaning that produced it), and
-the quantile sub-plans are identical across sections so Spark reuses their
+Sections share their expensive parts: an input that has to be computed first,
+such as a cleaned table, is written once as Parquet, and the quantile sub-plans are identical across sections so Spark reuses their
 shuffles.  Sections without the columns they need are left out: no numeric
 sections without a numeric column, no correlation below two.
 """
@@ -16,19 +15,17 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators import categories, correlation, distributions, outliers, profile
-from sparkeda.sources.workdir import checkpoint_root
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from sparkeda.sources.workdir import stored
 
 
 def auto_eda(df: DataFrame, materialize_input: bool = True) -> dict[str, DataFrame]:
-    """Named sections of the automatic analysis, in display order."""
+    """Named sections of the automatic analysis, in display order.
+
+    A table read straight from columnar files needs no copy: pass
+    ``materialize_input=False`` and each section scans only its own columns.
+    """
     if materialize_input:
-        df = materialize(df)
+        df = stored(df, "analysis-input")
     nums, cats = numeric_columns(df), categorical_columns(df)
     out: dict[str, DataFrame] = {
         "overview": profile.overview(df),

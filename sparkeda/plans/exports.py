@@ -18,7 +18,7 @@ from sparkeda.operators import (categories, cleaning, correlation, distributions
 from sparkeda.operators.columns import select_categorical, select_numeric
 from sparkeda.sources.csv_io import read_csv, write_csv
 from sparkeda.sources.tables import read_table
-from sparkeda.sources.workdir import run_folder
+from sparkeda.sources.workdir import run_folder, stored
 
 TXN, STAFF, ADS, SURVEY = "shop_txn", "staff_roster", "ad_campaign_days", "survey_responses"
 BUSINESS_TABLES = [TXN, STAFF, ADS, SURVEY]
@@ -34,10 +34,8 @@ def _materialized(df: DataFrame, cols=None) -> DataFrame:
     Used where a cleaned table feeds three or more passes: the deduplication
     shuffle and fill statistics then run once, and the lineage is cut.
     """
-    from sparkeda.sources.workdir import checkpoint_root
-    checkpoint_root(df.sparkSession)
     part = df if cols is None else df.select(*[F.col(f"`{c}`") for c in cols])
-    return part.checkpoint(eager=True)
+    return stored(part, "cleaned")
 
 
 # --- profile and quality -------------------------------------------------------------
@@ -370,7 +368,7 @@ def campaign_insights(spark, tables_dir):
 def staff_auto_eda(spark, tables_dir):
     """Every automatic-analysis section of the HR export, stacked as rows."""
     from sparkeda.plans.auto_eda import auto_eda, stack_sections
-    return stack_sections(auto_eda(_t(spark, tables_dir, STAFF)))
+    return stack_sections(auto_eda(_t(spark, tables_dir, STAFF), materialize_input=False))
 
 
 def txn_auto_eda(spark, tables_dir):
@@ -383,12 +381,12 @@ def txn_auto_eda(spark, tables_dir):
 def txn_report(spark, tables_dir):
     """The six-section report of the transaction export as rows."""
     from sparkeda.plans.report import report
-    return report(_t(spark, tables_dir, TXN))
+    return report(_t(spark, tables_dir, TXN), materialize_input=False)
 
 
 def txn_report_file(spark, tables_dir, out_dir: str | None = None):
     """Write the transaction report as CSV and return where it went."""
     from sparkeda.plans.report import report
     out_dir = out_dir or run_folder(spark, "txn-report")
-    write_csv(report(_t(spark, tables_dir, TXN)), out_dir)
+    write_csv(report(_t(spark, tables_dir, TXN), materialize_input=False), out_dir)
     return os.path.abspath(out_dir)

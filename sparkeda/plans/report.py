@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import fmt, generated_at, round_half_even
 from sparkeda.functions.roles import numeric_columns
 from sparkeda.operators import correlation, distributions, insights, outliers, profile
-from sparkeda.plans.auto_eda import materialize
+from sparkeda.sources.workdir import stored
 
 REPORT_COLUMNS = ["section_no", "section", "item", "metric", "value"]
 
@@ -72,9 +72,9 @@ def report_sections(df: DataFrame) -> list[DataFrame]:
 
 
 def report(df: DataFrame, materialize_input: bool = True) -> DataFrame:
-    """All report sections stacked, from one materialized copy of the input."""
+    """All report sections stacked; the input is written once first unless it is stored already."""
     if materialize_input:
-        df = materialize(df)
+        df = stored(df, "report-input")
     parts = report_sections(df)
     out = parts[0]
     for p in parts[1:]:

@@ -18,7 +18,7 @@ from sparkeda.operators.distributions import histogram_long, kde_long
 from sparkeda.sources import uploads as up
 from sparkeda.sources.csv_io import TRUE_TOKENS
 from sparkeda.sources.tables import read_table
-from sparkeda.sources.workdir import checkpoint_root, run_folder
+from sparkeda.sources.workdir import run_folder, stored
 
 KEYS = keyed.KEYS
 UPLOADS = "csv_uploads"
@@ -27,34 +27,32 @@ UPLOADS = "csv_uploads"
 class UploadBatch:
     """Parsed, typed and cleaned uploads.
 
-    With ``materialize`` (the default) the parsed records, the column types,
-    the typed rows and the cleaned rows are each written once to the
-    checkpoint folder: later sections read them instead of re-running the
-    parse and the typing plan, and the lineage stays short.
+    The parsed records are written once to the checkpoint folder, so that each
+    body is parsed once however many results need it.  With ``materialize``
+    (the default) the column types, the typed rows and the cleaned rows are
+    written too, for jobs that read them in several sections.
     """
 
     def __init__(self, uploads: DataFrame, materialize: bool = True):
         self.spark = uploads.sparkSession
         self.uploads = uploads
 
-        def keep(df: DataFrame) -> DataFrame:
-            return df.checkpoint(eager=True) if materialize else df
+        def keep(df: DataFrame, purpose: str) -> DataFrame:
+            return stored(df, purpose) if materialize else df
 
-        if materialize:
-            checkpoint_root(self.spark)
-        records = keep(up.parse_records(uploads))
+        records = stored(up.parse_records(uploads), "upload-records")
         self.records = records
-        self.status = keep(up.upload_status(uploads, records))
+        self.status = keep(up.upload_status(uploads, records), "upload-status")
         self.readable = self.status.where("readable").select("upload_id")
         self.columns = up.header_columns(records, self.readable)
         raw = up.raw_rows(records, self.status)
-        self.types = keep(up.column_types(raw, self.columns, self.status))
-        self.rows = keep(up.canonical_rows(raw, self.types))
+        self.types = keep(up.column_types(raw, self.columns, self.status), "upload-types")
+        self.rows = keep(up.canonical_rows(raw, self.types), "upload-rows")
         self.options = uploads.select(
             "upload_id", F.coalesce("remove_duplicates", F.lit(False)).alias("remove_duplicates"),
             F.coalesce("drop_missing", F.lit(False)).alias("drop_missing"),
             F.coalesce("fill_method", F.lit("None")).alias("fill_method"))
-        self.cleaned = keep(keyed.clean_rows(self.rows, self.options))
+        self.cleaned = keep(keyed.clean_rows(self.rows, self.options), "upload-cleaned")
 
     @property
     def numeric_columns(self) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    The result no longer depends on how it was computed, and later passes read
+    only the columns they use.  Files hold numbered columns, so names that
+    Parquet refuses or that differ only in case survive.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    numbered.write.parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder).toDF(*df.columns)

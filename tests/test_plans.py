@@ -56,3 +56,43 @@ def test_building_a_cleaned_frame_runs_no_deduplication(spark, txn):
         cleaning.clean(txn, dedupe=dedupe, fill="Median")
         return len(tracker.getJobIdsForGroup(f"build-{dedupe}"))
     assert jobs(True) == jobs(False)
+
+
+def test_upload_results_do_not_parse_again(spark, sf001):
+    from sparkeda.plans.uploads import load
+    batch = load(spark, sf001, materialize=False)
+    for df in (batch.types, batch.status, batch.rows, batch.columns):
+        assert "MapInPandas" not in plan(df)
+
+
+def test_stored_copy_keeps_names_and_reads_only_used_columns(spark):
+    from pyspark.sql import functions as F
+    from sparkeda.sources.workdir import stored
+    df = spark.range(5).select("id", F.lit(1).alias("a b,c"), F.lit("x").alias("ID."))
+    copy = stored(df, "names")
+    assert copy.columns == df.columns and sorted(map(tuple, copy.collect())) == sorted(map(tuple, df.collect()))
+    assert "ReadSchema: struct<c0:bigint>" in plan(copy.select("id"))
+
+
+def test_one_large_upload_is_split_over_tasks(spark):
+    """Rows of one upload that a shuffle join puts in one partition are dealt out again before they are grouped."""
+    from pyspark.sql import functions as F
+    from sparkeda.operators import keyed
+    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    cells = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 50 == 0, F.col("id") % 40).otherwise(-1).alias("upload_id"), F.lit(1).alias("position"),
+        F.xxhash64("id").cast("double").alias("value"))
+    columns = cells.select("upload_id", "position").distinct()
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = keyed.box_stats(cells, columns)
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
