@@ -2,9 +2,10 @@
 correlation section of one table, as named lazy DataFrames.
 
 Sections share their expensive parts: an input that has to be computed first,
-such as a cleaned table, is written once as Parquet, and the quantile sub-plans are identical across sections so Spark reuses their
-shuffles.  Sections without the columns they need are left out: no numeric
-sections without a numeric column, no correlation below two.
+such as a cleaned table, is written once as Parquet, and so is the numeric
+summary behind three of the sections.  Sections without the columns they need
+are left out: no numeric sections without a numeric column, no correlation
+below two.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ def auto_eda(df: DataFrame, materialize_input: bool = True) -> dict[str, DataFra
         "missing": profile.missing_summary(df),
     }
     if nums:
-        # Summary, box and outlier sections share one quantile run and one pass over the rows.
-        stats = outliers.numeric_summary(df)
+        # Summary, box and outlier sections read one small table with a row for each column.
+        stats = stored(outliers.numeric_summary(df), "numeric-summary")
         r2 = [round_half_even(F.col(c), 2).alias(c) for c in ("mean", "std", "min")]
         out["summary"] = stats.select(
             "column", "count", *r2, round_half_even(F.col("q1"), 2).alias("q25"),
