@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.llm.bagminhash import band_keys, bags, signatures, similarities
+from sparkeda.llm.bagminhash import band_keys, signatures, similarities
 from sparkeda.llm.components import components
 from sparkeda.llm.storage import stored
 from sparkeda.llm.text_arrays import chunks

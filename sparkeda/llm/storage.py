@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparkeda.sources.workdir import run_folder
+from sparkeda.sources.workdir import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet where all executors can read it, and read it back.
-
-    The result no longer depends on how it was computed: a lost executor costs
-    a new read, not a new computation.
-    """
-    folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["free_name", "stored"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
