@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expressions import is_missing, pct, present, round_half_even
+from sparkeda.functions.expressions import pct, present, round_half_even
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators.cleaning import _check_groupable, _positional
 from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
