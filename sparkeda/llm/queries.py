@@ -78,10 +78,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by the URL rules, else by its host's labelled pages."""
-    labels = _read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), (
+    """Allow or block every page by the URL rules, else by the labelled documents that its host shows."""
+    labels = _read(spark, tables_dir, "labels").select("doc_id", (
         (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    return reputation.filter_urls(_read(spark, tables_dir, "pages"), labels, URL_RULES)
+    return reputation.filter_urls(_read(spark, tables_dir, "pages"), labels, URL_RULES, document="doc_id")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
     return pages.withColumns({"host": lower, "path": path})
 
 
+def numbered_document() -> Column:
+    """The document that a page shows: the last number of ``path``, null if there is none."""
+    return F.regexp_extract("path", r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+
+
 def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
     """The longest rule that fits ``host`` and ``path``, and its verdict; null if none fits.
 
@@ -95,17 +100,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], page_id: str = "page_id",
-                url: str = "url", min_good: float = MIN_GOOD) -> DataFrame:
+                url: str = "url", min_good: float = MIN_GOOD, document: str | None = None) -> DataFrame:
     """(id, host, path, rule, verdict, posterior, upper) of every page.
 
     ``labels`` has the id column and a boolean ``good``; it may lack pages.
+    If ``document`` names a column of ``labels``, labels belong to documents
+    instead, and a page's document is the last number in its url's path.
     The longest rule that fits decides; other pages are blocked if their
     host's upper bound is below ``min_good``.  A null url or one without
     ``://`` has the empty host, which is judged like any other.
     """
     parts = with_url_parts(pages.select(page_id, url), url).drop(url)
-    known = labels.where("good is not null").select(page_id, "good")
-    hosts = host_reputation(parts.select(page_id, "host").join(known, page_id, "left"))
+    key = document or page_id
+    known = labels.where("good is not null").select(key, "good")
+    shown = numbered_document() if document else F.col(page_id)
+    hosts = host_reputation(parts.select("host", shown.alias(key)).join(known, key, "left"))
     rule, verdict = matching_rule(rules)
     own = F.when(F.col("upper") < min_good, "block").otherwise("allow")
     return (parts.join(hosts.select("host", "posterior", "upper"), "host", "left")

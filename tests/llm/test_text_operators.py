@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from sparkeda.llm import contamination, extraction, repetition, reputation
+from sparkeda.llm import contamination, extraction, queries, repetition, reputation
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # made up for the tests
@@ -134,3 +134,14 @@ def test_reputation_without_labels(spark):
     assert row["posterior"] == pytest.approx(0.5) and row["verdict"] == "allow"
     empty = pages.where("false")
     assert reputation.filter_urls(empty, spark.createDataFrame([], "page_id long, good boolean"), RULES).count() == 0
+
+
+def test_hosts_are_judged_by_the_documents_that_their_urls_name(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2&ref=7", "#top9"]
+    pages = [(i, f"http://{'bad' if i < 60 else f'h{i % 9}'}.net/v2/{599 - i}{ends[i % 5]}", "") for i in range(600)]
+    labels = [(i, int(i < 540 or i % 10 == 0), 0) for i in range(600)]  # nine tenths of the bad host's documents are bad
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert len(rows) == 600
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == set(range(60))
