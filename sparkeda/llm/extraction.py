@@ -20,12 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose whole content is no text of the page.
-HIDDEN = ("script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas",
-          "select", "textarea", "button", "datalist")
+#: Elements whose content is no text of the page and is read as it stands up to their own end tag.
+HIDDEN = ("script", "style", "noscript", "noframes", "title", "iframe", "textarea")
+#: Elements whose content is no text of the page either, but which also end where an element around them ends.
+UNSEEN = frozenset("template svg object canvas select button datalist annotation annotation-xml".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Evidence of an enclosing element for content (positive) or boilerplate (negative).
@@ -43,7 +46,7 @@ BIAS, PER_WORD, MOST_WORDS, LINKED, ITEM = -0.5, 0.1, 20, -4.0, -0.5
 ADJACENT, SIBLING = 0.6, 0.6
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -65,10 +68,11 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
     open_: list[tuple[str, int, float]] = []  # name, number, evidence so far
     blocks: list[Block] = []
     current, links, count, at = None, 0, 0, 0
+    unseen = None  # place in open_ of the outermost unseen element
 
     def add(piece: str) -> None:
         nonlocal current
-        if not piece:
+        if not piece or unseen is not None:
             return
         if current is None:
             if not piece.strip():
@@ -87,6 +91,17 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
         name = (mark["name"] or "").lower()
         if not name:
             continue
+        if unseen is not None or name in UNSEEN:
+            if mark["end"]:
+                k = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), len(open_))
+                if k < (unseen or 0):  # the end of an element around it
+                    current, links = None, 0
+                del open_[k:]
+                unseen = None if unseen is None or k <= unseen else unseen
+            elif name not in VOID and name not in INLINE and not mark["rest"].endswith("/"):
+                unseen = len(open_) if unseen is None else unseen
+                open_.append((name, 0, 0.0))
+            continue
         if name == "a":
             links = 0 if mark["end"] else 1
         if name in INLINE:
@@ -107,7 +122,7 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
             open_.pop()
         count += 1
         evidence = (open_[-1][2] if open_ else 0.0) + TAG_WEIGHT.get(name, 0.0)
-        if mark["rest"] and name not in ("html", "body"):
+        if mark["rest"] and name not in ("html", "head", "body"):
             names = " ".join("".join(x) for x in _NAMES.findall(mark["rest"]))
             if names:
                 evidence += NAMED_BOILERPLATE * bool(BOILERPLATE.search(names)) + NAMED_CONTENT * bool(CONTENT.search(names))

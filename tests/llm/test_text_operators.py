@@ -91,6 +91,26 @@ def test_main_text(spark):
     assert rows[2] == rows[3] == rows[4] == "" and rows[5] == " ".join(["word"] * 9000)
 
 
+ARTICLE = "The first paragraph has more than a few words, and so has the second one, which ends the whole story."
+
+
+@pytest.mark.parametrize("page", [
+    f"<head><title>T</title><body><article><p>{ARTICLE}</article>",
+    f"<html><head><meta charset=utf-8><title>T</title><link rel=x href=y><article><p>{ARTICLE}</article>",
+    f"<body><svg class='icon'/><article><p>{ARTICLE}</article>",
+    f"<body><div><button>Send</div><article><p>{ARTICLE}</article>",
+    f"<body><button-bar></button-bar><article><p>{ARTICLE}</article>",
+    f"<body><article><p>{ARTICLE.replace(' words', ' <svg><g><path d=x /><text>icon</text></g></svg>words')}</article>",
+])
+def test_hidden_elements_end_where_they_should(page):
+    assert extraction.main_text(page) == ARTICLE
+
+
+def test_formulas_are_text():
+    page = f"<article><p>{ARTICLE} So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert extraction.main_text(page) == ARTICLE + " So a=2 holds."
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
