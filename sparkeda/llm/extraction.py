@@ -37,9 +37,15 @@ TAG_WEIGHT = {"article": 3.0, "main": 2.5, "nav": -9.0, "footer": -9.0, "header"
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|"
     r"comments?|replies|disqus|sidebar|side|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|related|recommended|"
-    r"share|sharing|social|subscribe|newsletter|signup|login|popup|modal|widget|toolbar|pagination|pager|copyright|legal)"
+    r"share|sharing|social|subscribe|newsletter|signup|login|popup|modal|toolbar|pagination|pager|copyright|legal)"
     r"(?=$|[\s_-])", re.I)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|text|body|prose)(?=$|[\s_-])", re.I)
+#: Class words that say what a layout has room for, not what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:with|without|has|no)[_-]\S+", re.I)
+#: Boilerplate whose parts are often articles of their own; other wrappers say nothing about an article inside them.
+OTHER_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|comments?|replies|disqus|related|recommended)"
+    r"(?=$|[\s_-])", re.I)
 NAMED_BOILERPLATE, NAMED_CONTENT = -9.0, 2.0
 BIAS, PER_WORD, MOST_WORDS, LINKED, ITEM = -0.5, 0.1, 20, -4.0, -0.5
 #: Capacities between blocks that follow each other and between blocks of one parent.
@@ -65,7 +71,7 @@ class Block:
 
 def blocks_of(page: str) -> list[tuple[str, int, float]]:
     """(text, number of the parent element, classifier's score) of each block with text, in page order."""
-    open_: list[tuple[str, int, float]] = []  # name, number, evidence so far
+    open_: list[tuple[str, int, float, float]] = []  # name, number, evidence so far, part of it that an article inside cancels
     blocks: list[Block] = []
     current, links, count, at = None, 0, 0, 0
     unseen = None  # place in open_ of the outermost unseen element
@@ -77,7 +83,7 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
         if current is None:
             if not piece.strip():
                 return
-            holder = next((e for e in reversed(open_) if e[0] not in ("p", "li", "td", "th", "tr", "dt", "dd")), ("", 0, 0.0))
+            holder = next((e for e in reversed(open_) if e[0] not in ("p", "li", "td", "th", "tr", "dt", "dd")), ("", 0, 0.0, 0.0))
             current = Block(holder[1], open_[-1][2] if open_ else 0.0, any(e[0] == "li" for e in open_[-2:]))
             blocks.append(current)
         current.parts.append(piece)
@@ -100,7 +106,7 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
                 unseen = None if unseen is None or k <= unseen else unseen
             elif name not in VOID and name not in INLINE and not mark["rest"].endswith("/"):
                 unseen = len(open_) if unseen is None else unseen
-                open_.append((name, 0, 0.0))
+                open_.append((name, 0, 0.0, 0.0))
             continue
         if name == "a":
             links = 0 if mark["end"] else 1
@@ -121,12 +127,22 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
         if name in ("p", "li") and open_ and open_[-1][0] in ("p", name):  # these end without an end tag
             open_.pop()
         count += 1
-        evidence = (open_[-1][2] if open_ else 0.0) + TAG_WEIGHT.get(name, 0.0)
+        evidence, wrappers = open_[-1][2:] if open_ else (0.0, 0.0)
+        if name == "main":
+            evidence, wrappers = max(evidence, 0.0), 0.0
+        elif name == "article":
+            evidence, wrappers = evidence - wrappers, 0.0
+        evidence += TAG_WEIGHT.get(name, 0.0)
+        if name == "form":  # some sites put the whole page into one
+            wrappers += TAG_WEIGHT[name]
         if mark["rest"] and name not in ("html", "head", "body"):
             names = " ".join("".join(x) for x in _NAMES.findall(mark["rest"]))
             if names:
-                evidence += NAMED_BOILERPLATE * bool(BOILERPLATE.search(names)) + NAMED_CONTENT * bool(CONTENT.search(names))
-        open_.append((name, count, evidence))
+                kinds = LAYOUT.sub("", names)
+                penalty = NAMED_BOILERPLATE * bool(BOILERPLATE.search(kinds))
+                evidence += penalty + NAMED_CONTENT * bool(CONTENT.search(names))
+                wrappers += 0.0 if OTHER_TEXTS.search(kinds) else penalty
+        open_.append((name, count, evidence, wrappers))
     add(page[at:])
 
     out = []

@@ -111,6 +111,15 @@ def test_formulas_are_text():
     assert extraction.main_text(page) == ARTICLE + " So a=2 holds."
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='layout with-sidebar'>{}", "<div class='page no-sidebar'><div class='elementor-widget'>{}",
+    "<div class='sidebar-right'><article>{}</article>", "<form id=page><div class='header-fixed'><article>{}</article>",
+    "<div class='related'><main>{}</main>"])
+def test_article_inside_a_layout_wrapper(wrapper):
+    page = "<body>" + wrapper.format(f"<p>{ARTICLE}</p><p>{ARTICLE}</p>") + "</div></form></div><div class=comments><article>" + ARTICLE
+    assert extraction.main_text(page) == f"{ARTICLE} {ARTICLE}"
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
