@@ -96,3 +96,29 @@ def similarities(left: list[str], right: list[str]) -> np.ndarray:
     both = np.flatnonzero((pair[1:] == pair[:-1]) & (keys[1:] == keys[:-1]))
     common = np.bincount(pair[both], np.minimum(counts[both], counts[both + 1]), n)
     return common / np.maximum(np.bincount(pair, counts, n) - common, 1)
+
+
+def cross_similarities(texts: list[str], left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """Exact weighted Jaccard similarity of each text of ``left`` with each of ``right`` (places in ``texts``).
+
+    Of a text with itself it is too low: what no other text has is left out.
+    An element that occurs ``w`` times counts as ``w`` different ones, so that
+    common weights are a matrix product, taken over ``columns`` elements at once.
+    """
+    text, keys, counts = bags(texts)
+    weight = np.bincount(text, counts, len(texts))
+    level = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    text, cells = np.repeat(text, counts), mix(np.repeat(keys, counts) + level.astype(np.uint64) * _NEXT)
+    order = np.argsort(cells)
+    text, cells = text[order], cells[order]
+    new = np.concatenate(([True], cells[1:] != cells[:-1])) if len(cells) else np.empty(0, bool)
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1 if len(cells) else new
+    text, column = text[shared], np.cumsum(new[shared]) - 1
+    common = np.zeros((len(left), len(right)))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        a, b = np.searchsorted(column, (at, at + columns))
+        has = np.zeros((len(texts), int(column[b - 1]) - at + 1), np.float32)
+        has[text[a:b], column[a:b] - at] = 1
+        common += has[left] @ has[right].T
+    return common / np.maximum(weight[left][:, None] + weight[right] - common, 1)

@@ -8,26 +8,31 @@ texts is not compared pair by pair:
 1. Each text is compared with the bucket's most central one, that is the one
    that meets others most often.  This settles groups of near copies of any
    size with one comparison for each text and centre.
-2. What is still in different classes is compared pair by pair in buckets of up
-   to ``SMALL`` texts.  Larger buckets keep one text for each class, and these
-   meet again where they share a second band as well.
+2. What is still in different classes is compared completely: pair by pair in
+   buckets of up to ``SMALL`` texts, and in larger ones by matrix products over
+   blocks of texts, without the pairs inside the bucket's largest class.
+
+So any two texts that share a band are in one class or were compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.llm.bagminhash import band_keys, signatures, similarities
+from sparkeda.llm.bagminhash import band_keys, cross_similarities, signatures, similarities
 from sparkeda.llm.components import components
 from sparkeda.llm.storage import stored
 from sparkeda.llm.text_arrays import chunks
 
 MIN_SIMILARITY = 0.8
 SMALL = 24
+#: Texts in a block of a larger bucket, on average.
+BLOCK = 256
 #: Bits of the map that finds candidates' texts (4 MB).
 MARKS = 1 << 25
 
@@ -74,6 +79,41 @@ def _paired(members: DataFrame, bucket: str) -> DataFrame:
     return members.join(other, bucket).where("node < b and class <> _class").select(F.col("node").alias("a"), "b")
 
 
+def _crossed(members: DataFrame) -> DataFrame:
+    """Members of large buckets, dealt to cells so that any two of different classes meet in one.
+
+    A cell holds two blocks, ``first`` and not.  The largest class has its own
+    blocks, which never meet each other.
+    """
+    sizes = (members.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.max_by("class", F.struct("n", "class")).alias("_main"), F.max("n").alias("_most"), F.sum("n").alias("_all"))
+             .select("bucket", "_main", F.ceil((F.col("_all") - F.col("_most")) / BLOCK).alias("_others"),
+                     F.ceil(F.col("_most") / BLOCK).alias("_mains")))
+    deal = F.xxhash64("node")
+    block = F.when(F.col("class") != F.col("_main"), F.pmod(deal, "_others")).otherwise(F.col("_others") + F.pmod(deal, "_mains"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") + F.col("_mains") - 1))
+    return (members.join(sizes, "bucket").select("bucket", "node", "class", "_others", block.alias("_own"), met.alias("_met"))
+            .withColumns({"low": F.least("_own", "_met"), "high": F.greatest("_own", "_met")}).where("low < _others")
+            .select("bucket", "low", "high", "node", "class", (F.col("_own") == F.col("low")).alias("first")))
+
+
+def _class_links(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def links(cell: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of classes with similar texts in a cell, as few as connect them."""
+        codes, classes = pd.factorize(cell["class"])
+        first = cell["first"].to_numpy(bool)
+        left = np.flatnonzero(first)
+        right = left if cell["low"].iloc[0] == cell["high"].iloc[0] else np.flatnonzero(~first)
+        i, j = np.nonzero(cross_similarities(list(cell["text"]), left, right) >= least)
+        label, found = np.arange(len(classes)), []
+        for a, b in np.unique(np.stack([codes[left[i]], codes[right[j]]], axis=1), axis=0):
+            if label[a] != label[b]:
+                label[label == label[b]] = label[a]
+                found.append((classes[a], classes[b]))
+        return pd.DataFrame(found, columns=["a", "b"])
+    return links
+
+
 def _sized(members: DataFrame, bucket: str) -> DataFrame:
     """Members of buckets with two classes or more, with the bucket's number of rows."""
     sizes = (members.groupBy(bucket).agg(F.count("*").alias("size"), F.min("class").alias("_low"), F.max("class").alias("_high"))
@@ -124,20 +164,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     unsettled = stored(_sized(members, "bucket"), "unsettled")
     small = _paired(unsettled.where(F.col("size") <= SMALL), "bucket")
-    one = (unsettled.where(F.col("size") > SMALL).groupBy("bucket", "class")
-           .agg(F.max_by("node", F.struct("weight", "node")).alias("node"), F.max("weight").alias("weight")))
-    second = (one.join(shared.select("node", F.col("bucket").alias("_other")), "node").where("bucket <> _other")
-              .select("node", "class", "weight", F.xxhash64(F.least("bucket", "_other"), F.greatest("bucket", "_other")).alias("both"))
-              .distinct())
-    second = stored(_sized(second, "both"), "unsettled")
-    rest = (small.union(_paired(second.where(F.col("size") <= SMALL), "both"))
-            .union(_starred(second.where(F.col("size") > SMALL), "both")))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = stored(small.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                   .join(tested, ["a", "b"], "left_anti"), "pairs")
-    more = _verified(rest, texts, least)
+    cells = stored(_crossed(unsettled.where(F.col("size") > SMALL)), "cells")
+    kind = texts.schema["node"].dataType.simpleString()
+    crossed = (cells.join(_likely(texts, cells, "node"), "node").groupBy("bucket", "low", "high")
+               .applyInPandas(_class_links(least), f"a {kind}, b {kind}"))
+    more = stored(_verified(rest, texts, least).select("a", "b").union(crossed), "links")
     if not more.isEmpty():
-        classes = components(links.union(more))
+        classes = components(links.select("a", "b").union(more))
 
     named = nodes.select("k1", "k2", "node").join(classes, "node", "left").select(
         "k1", "k2", F.coalesce("class", "node").alias("class_id"))

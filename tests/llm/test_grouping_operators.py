@@ -144,6 +144,29 @@ def test_near_duplicate_classes(spark):
     assert all(n == want.count(c) for c, n in got.values())
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 40])
+def test_near_duplicates_in_a_large_family_on_one_template(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(8)
+    template, texts = words(rng, 175), []
+    for _ in range(200):  # pairs are 0.82 alike, all others 0.75
+        both = words(rng, 9)
+        texts += [" ".join(template + both + words(rng, 20)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
+def test_cross_similarities():
+    rng = random.Random(9)
+    base = words(rng, 60)
+    texts = ["too short"] + [" ".join(base * (1 + i % 3) + words(rng, i)) for i in range(20)]
+    left, right = np.arange(8), np.arange(8, 21)
+    want = bagminhash.similarities([texts[i] for i in left for _ in right], [texts[j] for _ in left for j in right])
+    for columns in (7, 4096):
+        assert np.allclose(bagminhash.cross_similarities(texts, left, right, columns).ravel(), want, atol=1e-12)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
