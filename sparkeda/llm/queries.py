@@ -8,12 +8,14 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.llm import (contamination, extraction, language, near_duplicates, packing, quality, repetition, reputation,
-                          sharding, toxicity)
+from sparkeda.llm import (contamination, extraction, hard_negatives, language, manifest, near_duplicates, packing, quality,
+                          repetition, reputation, sharding, top_k, toxicity)
+from sparkeda.llm.vectors import integer_vectors
 from sparkeda.sources.tables import table_path
 
 SHARDS = 24
@@ -103,3 +105,27 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(_read(spark, tables_dir, "documents"), tokenizer_path())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document, and whether a copy whose third was lower-cased still leads to the root."""
+    docs = _read(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.when(_remainder(3) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    received = manifest.row_digest(*[F.col(c) for c in columns[:-1]], F.coalesce(lowered, "text"))
+    rows = manifest.manifest(docs, columns, "lang", "doc_id", received)
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with the label of every seventh moved on by one."""
+    rows = _read(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(integer_vectors(rows.withColumn("label", moved), "embedding", 256),
+                                         F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best other embeddings for every twentieth one."""
+    return top_k.nearest(integer_vectors(_read(spark, tables_dir, "embeddings"), "embedding", 64),
+                         F.col("vec_id") % 20 == 0, 20)
