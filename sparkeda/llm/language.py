@@ -4,8 +4,10 @@ A word's letters speak for a language through a lexicon, its first and last
 letters and its letter trigrams.  The chain adds learned weights for going from
 one language to the next, so that a word that several languages share takes
 the language of its neighbours, and a quoted passage keeps its own.  The
-forward-backward algorithm gives each word's probabilities, over all words of
-the text in runs of ``RUN`` words.
+forward-backward algorithm gives each word's probabilities.  Long texts are cut
+to runs of ``RUN`` words that are worked through side by side; what each run
+does to the messages that enter it is a small matrix, so the chain goes on
+across the cuts and the result is that of the whole text.
 """
 
 from __future__ import annotations
@@ -58,19 +60,59 @@ def _normal(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def forward_backward(emission: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _weights(emission: np.ndarray, there: np.ndarray) -> np.ndarray:
+    return np.where(there[:, :, None], np.exp(emission - emission.max(axis=2, keepdims=True)), 1).astype(np.float64)
+
+
+def messages(emission: np.ndarray, there: np.ndarray, moves: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What enters each run from the words before it, and from those behind it; ones at the ends of a text.
+
+    ``text`` has each run's text, in order.
+    """
+    k = emission.shape[2]
+    before, behind = np.ones((len(text), k)), np.ones((len(text), k))
+    same = text[1:] == text[:-1]
+    long_ = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    if not len(long_):
+        return before, behind
+    given, go = _weights(emission[:, long_], there[:, long_]), np.exp(moves)
+    through = np.broadcast_to(np.eye(k), (len(long_), k, k))  # from the label before a run to that of its last word
+    for t in range(len(given)):
+        step = (through @ go) * given[t][:, None, :]
+        through = np.where(there[t, long_][:, None, None], step / step.sum(axis=(1, 2), keepdims=True), through)
+    own = text[long_]
+    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    size = np.diff(np.append(first, len(own)))
+    start = given[0, first]
+    for t in range(1, len(given)):  # the first run of a text has no label before it
+        start = _normal(np.where(there[t, long_[first]][:, None], start @ go * given[t, first], start))
+    last = start
+    for run in range(1, size.max()):
+        here = first[size > run] + run
+        last = last[size[size > run - 1] > run] if run > 1 else last
+        before[long_[here]] = last @ go
+        last = _normal(np.einsum("ni,nij->nj", last, through[here]))
+    for run in range(size.max() - 1, 0, -1):
+        here = first[size > run] + run
+        behind[long_[here - 1]] = _normal(np.einsum("nij,nj->ni", through[here], behind[long_[here]]))
+    return before, behind
+
+
+def forward_backward(emission: np.ndarray, there: np.ndarray, moves: np.ndarray, before: np.ndarray | float = 1.0,
+                     behind: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities (place x run x label) and the expected number of moves between labels.
 
     ``emission`` has each word's scores, ``there`` marks words, ``moves`` has
-    the scores of going from one label (row) to another.
+    the scores of going from one label (row) to another; ``before`` and
+    ``behind`` are the ``messages`` that enter each run.
     """
     steps, n, k = emission.shape
-    given = np.where(there[:, :, None], np.exp(emission - emission.max(axis=2, keepdims=True)), 1).astype(np.float64)
+    given = _weights(emission, there)
     go, ahead = np.exp(moves), np.empty((steps, n, k))
-    ahead[0] = _normal(given[0])
+    ahead[0] = _normal(given[0] * before)
     for t in range(1, steps):
         ahead[t] = np.where(there[t][:, None], _normal(ahead[t - 1] @ go * given[t] + 1e-300), ahead[t - 1])
-    back, expected = np.ones((n, k)), np.zeros((k, k))
+    back, expected = np.ones((n, k)) if behind is None else behind, np.zeros((k, k))
     out = np.empty((steps, n, k))
     for t in range(steps - 1, -1, -1):
         out[t] = _normal(ahead[t] * back)
@@ -94,14 +136,16 @@ class LanguageModel:
         values, first = _values(texts, self.tables)
         out = np.zeros((len(values), len(self.languages)))
         if len(values):
-            rows, _ = _runs(first)
-            scores = np.einsum("wfk,f->wk", values, self.families)
-            found, _ = forward_backward(scores[rows], rows >= 0, self.moves)
+            rows, text = _runs(first)
+            scores = np.einsum("wfk,f->wk", values, self.families)[rows]
+            found, _ = forward_backward(scores, rows >= 0, self.moves, *messages(scores, rows >= 0, self.moves, text))
             out[rows[rows >= 0]] = found[rows >= 0]
         return out, first
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list[tuple[str, int]]]]:
         """For each text: language, its mean probability, and (language, words) of each stretch of words."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0, []) for _ in texts]
         found, first = self.word_probabilities(texts)
         best = found.argmax(axis=1)
         total = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(found, axis=0)))
@@ -121,6 +165,8 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Learn word evidence from all texts; the chain's weights from texts whose evidence came from the others."""
     languages = sorted(set(labels))
+    if not languages:
+        return LanguageModel([], [], np.ones(len(FAMILIES)), np.eye(0))
     gold = np.array([languages.index(x) for x in labels])
     half = [list(range(k, len(texts), 2)) for k in (0, 1)]
     tables = lambda own: [learn(f, [texts[i] for i in own], gold[own], len(languages), BITS) for f in FAMILIES]
@@ -165,8 +211,10 @@ def fit_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", la
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
     """Add a struct: ``lang``, its ``score`` from 0 to 1, and ``stretches`` of words in one language.
 
-    Texts that are null or have no letter get ``und`` with score 0.  All other
-    columns and the number of rows stay as they are.
+    Texts that are null or have no letter get ``und`` with score 0, and so do
+    all texts if the model was fitted without any language.  A column named
+    ``into`` is replaced; all others and the number of rows stay as they are.
+    Memory grows with the longest text, by about 60 bytes a character.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkeda.llm.ranks import with_rank
-from sparkeda.llm.storage import stored
+from sparkeda.llm.storage import free_name, stored
 
 CAPACITY = 4096
 CACHED_WORDS = 400_000
@@ -163,11 +163,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     ``keys`` name each piece.  Pieces of a sequence lie next to each other
-    from offset 0.  Other columns are kept; leave wide ones out and join them
-    later, because the rows are shuffled.  Only the counts of at most
+    from offset 0.  Other columns are kept, but for older ones named like the
+    two that are added; leave wide ones out and join them later, because the
+    rows are shuffled.  Only the counts of at most
     ``capacity`` lengths reach the driver.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    rank, place_ = free_name(pieces, "_rank"), free_name(pieces, "_place")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     uses = plan(counts, capacity)
 
@@ -179,5 +181,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("
             out.append((sequence + (r - first) // copies, offset + (r - first) % copies * n))
         return pd.DataFrame(out, columns=["sequence_id", "offset"], dtype="int64")
 
-    ranked = with_rank(pieces, ["length"], list(keys), "_rank").withColumn("_place", place("length", "_rank"))
-    return ranked.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    ranked = with_rank(pieces, ["length"], list(keys), rank).withColumn(place_, place("length", rank))
+    return ranked.select(*pieces.columns, f"{place_}.sequence_id", f"{place_}.offset")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkeda.llm.storage import free_name
+
 BUCKETS = 512
 
 
@@ -16,11 +18,11 @@ def with_rank(df: DataFrame, group: list[str], ids: list[str], into: str, bucket
     task gets a whole group, and only counts are added up across parts.
     ``ids`` must name each row and ``group`` columns must not be null.
     """
-    parts = df.withColumn("_bucket", F.pmod(F.xxhash64(*ids), F.lit(buckets)).cast("int"))
-    key = [*group, "_bucket"]
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (parts.groupBy(*key).agg(F.count("*").alias("_n"))
-              .select(*key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    numbered = parts.withColumn("_in_part", F.row_number().over(Window.partitionBy(*key).orderBy(*ids)) - 1)
-    return (numbered.join(starts, key)
-            .select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_in_part")).alias(into)))
+    bucket, rows, earlier, place = (free_name(df, name) for name in ("_bucket", "_rows", "_earlier", "_place"))
+    parts = df.withColumn(bucket, F.pmod(F.xxhash64(*ids), F.lit(buckets)).cast("int"))
+    key = [*group, bucket]
+    before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (parts.groupBy(*key).agg(F.count("*").alias(rows))
+              .select(*key, F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(earlier)))
+    numbered = parts.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*ids)) - 1)
+    return numbered.join(starts, key).select(*df.columns, (F.col(earlier) + F.col(place)).alias(into))

@@ -67,6 +67,7 @@ def _settle(items: DataFrame, parts: int, fan_in: int, level: int = 1) -> DataFr
     held_back = max(2, min(HELD_BACK, n // fan_in))
 
     def reduce(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("item", ignore_index=True)  # rows arrive in any order; the result must not depend on it
         sums = np.zeros((len(block), parts), np.int64)
         for row, own in zip(sums, block["sums"]):
             row[: len(own)] = own
@@ -99,12 +100,13 @@ def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text:
     ``size`` is the text's UTF-8 bytes plus ``ROW_BYTES``; a null text has no
     bytes and goes with the empty ones.  ``slot`` numbers the rows of a shard
     from 0 without gaps.  An empty table gives an empty result, and with fewer
-    groups than shards some shards stay empty.  Only ids, sizes and hashes are
+    groups than shards some shards stay empty.  Rows that repeat an id each get
+    a slot of their own.  The order of rows does not matter.  Only ids, sizes and hashes are
     shuffled, never texts.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = stored(docs.select(F.col(doc_id), (F.octet_length(body) + ROW_BYTES).cast("long").alias("size"),
                               F.crc32(body).alias("text_crc32"), F.xxhash64(body).alias("item")), "sizes")
     groups = stored(rows.groupBy("item").agg(F.array(F.sum("size")).alias("sums")), "groups")
-    settled = _settle(groups, shards, fan_in).select("item", F.col("part")[0].alias("shard"))
+    settled = stored(_settle(groups, shards, fan_in).select("item", F.col("part")[0].alias("shard")), "shards")
     return with_rank(rows.join(settled, "item").drop("item"), ["shard"], [doc_id], "slot")

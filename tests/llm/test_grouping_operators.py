@@ -38,6 +38,25 @@ def test_shards(spark):
         assert max(load.values()) - min(load.values()) <= apart
 
 
+def test_shards_do_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(4)
+    rows = [(i, "x" * rng.randint(1, 3000)) for i in range(1500)]
+    found = []
+    for parts in (1, 7):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found.append({r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.shard_documents(docs, 6, fan_in=300).collect()})
+    assert found[0] == found[1]
+
+
+def test_packing_keeps_columns_with_clashing_names(spark):
+    rows = [(i, 0, 1 + i % 9, i, -i, 7, 3 * i) for i in range(50)]
+    names = ["doc_id", "piece", "length", "_bucket", "_rank", "offset", "_place"]
+    packed = packing.pack(spark.createDataFrame(rows, names), 10)
+    assert packed.columns == ["doc_id", "piece", "length", "_bucket", "_rank", "_place", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:6] for r in packed.collect()) == [r[:5] + r[6:] for r in rows]
+
+
 def test_shards_of_few_rows(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string"), 24).count() == 0
     assert sharding.shard_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string"), 24).count() == 1

@@ -1,6 +1,8 @@
 """Held-out accuracy of the text models, and their results for odd rows."""
+import itertools
 import os
 
+import numpy as np
 import pytest
 
 from sparkeda.llm import language, quality, toxicity
@@ -50,3 +52,27 @@ def test_models_without_labels():
     assert toxicity.fit([], []).scores(["a b"]).tolist() == pytest.approx([0.0], abs=1e-6)
     assert quality.fit([], []).scores(["a b"]).tolist() == [0.5]
     assert language.fit(["un deux"], ["fr"]).label(["trois", None or ""])[0][0] == "fr"
+
+
+def test_word_probabilities_cover_the_whole_text(monkeypatch):
+    model = language.fit(["le chat dort ici", "the cat sleeps here", "die katze liegt da", "un chat noir", "a black cat"] * 3,
+                         ["fr", "en", "de", "fr", "en"] * 3)
+    texts = ["le cat", "", "the chat dort", "die cat sleeps da un chat noir", "x", "the katze ici da a", "noir"]
+    monkeypatch.setattr(language, "RUN", 3)  # the longer texts are cut
+    found, first = model.word_probabilities(texts)
+    values, _ = language._values(texts, model.tables)
+    scores = np.einsum("wfk,f->wk", values, model.families)
+    for a, b in zip(first[:-1], first[1:]):
+        want = np.zeros((b - a, 3))
+        for path in itertools.product(range(3), repeat=b - a):
+            weight = np.exp(sum(scores[a + t, k] for t, k in enumerate(path))
+                            + sum(model.moves[i, j] for i, j in zip(path, path[1:])))
+            want[range(b - a), path] += weight
+        assert b == a or found[a:b] == pytest.approx(want / want.sum(axis=1, keepdims=True))
+
+
+def test_language_without_known_ones(spark):
+    rows = spark.createDataFrame([(1, "un deux", None), (2, None, None)], "doc_id long, text string, lang string")
+    for docs in (rows, rows.where("false")):
+        found = language.with_language(docs, language.fit_language(docs)).collect()
+        assert [tuple(r["language"]) for r in found] == [("und", 0.0, [])] * docs.count()
