@@ -1,16 +1,8 @@
 """Pairwise Pearson correlation.
 
-Each pair is computed over the rows where both values are present, from
-Spark's co-moment aggregates ``regr_sxx``, ``regr_syy`` and ``regr_sxy``
-(which skip rows with a null in either argument).  The coefficient is
-``sxy / sqrt(sxx * syy)`` through ``try_divide``: null, not an error, when
-fewer than two rows remain or either side is constant.
-
-Each row is exploded into its column pairs with both values present and the
-co-moments are grouped by pair: a few small aggregation buffers that stay
-inside generated code (one wide aggregate with hundreds of buffers would
-fall back to interpreted evaluation).  The pairs come from array functions, so
-the plan stays small for wide tables.
+Each pair is computed over the rows where both values are present, from the
+co-moments of all columns (``moments``): ``sxy / sqrt(sxx * syy)``, or null,
+not an error, when fewer than two rows remain or either side is constant.
 """
 
 from __future__ import annotations
@@ -20,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import present
 from sparkeda.functions.roles import numeric_columns
+from sparkeda.operators.moments import correlation_of_moments, merged_moments, pair_moments
 
 PAIR_SCHEMA = "i int, j int, correlation double"
 
@@ -36,19 +29,8 @@ def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
     k = len(names)
     if k < 2:
         return spark.createDataFrame([], PAIR_SCHEMA)
-    vals = [present(df, n).cast("double") for n in names]
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    row = df.select(F.array(*vals).alias("_v"))
-    idx = F.sequence(F.lit(0), F.lit(k - 1))
-    pair_cells = F.flatten(F.transform(idx, lambda a: F.transform(
-        F.filter(idx, lambda b: b > a),
-        lambda b: F.struct(a.alias("i"), b.alias("j"),
-                           F.element_at("_v", a + 1).alias("x"), F.element_at("_v", b + 1).alias("y")))))
-    exploded = row.select(F.inline(pair_cells))
-    both = exploded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    grouped = both.groupBy("i", "j").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    found = grouped.select("i", "j", coefficient(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
+    found = merged_moments(pair_moments(df, names)).select("i", "j", correlation_of_moments().alias("correlation"))
     every = spark.createDataFrame(pairs, "i int, j int")
     return every.join(F.broadcast(found), ["i", "j"], "left")
 

@@ -1,11 +1,12 @@
 """Structured Streaming versions of the quality, frequency, dedupe and insight jobs.
 
 Sources are folders of Parquet load files read with ``readStream``; every
-query keeps its progress and state in a checkpoint folder, so a stopped job
-resumes where it left off without losing or repeating input.  Large state
-(distinct rows, distinct values) lives in Spark's state store, backed by
-RocksDB so it can spill to local disk and grow with the data; small results
-are rewritten to a table after each micro-batch.
+query keeps its progress in a checkpoint folder, so a stopped job resumes where
+it left off without losing or repeating input.  Running statistics and current
+rows are kept in mergeable parts and published as whole versions
+(``sources.versions``), so readers never see a missing, half-written or mixed
+result.  The deduplicating sink keeps its rows in Spark's state store, backed
+by RocksDB so that it can spill to local disk and grow with the data.
 
 The ``(spark, tables_dir)`` jobs stream one table file of ``tables_dir`` to
 completion (``availableNow``) and return the final table, which equals the
@@ -19,9 +20,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expressions import col, is_missing, present, round_half_even, pct
-from sparkeda.functions.roles import categorical_columns, is_floating_type, numeric_columns
-from sparkeda.operators.correlation import coefficient
+from sparkeda.functions.expressions import col, present
+from sparkeda.functions.roles import is_floating_type
+from sparkeda.operators import running
+from sparkeda.sources.versions import Versions
 from sparkeda.sources.workdir import run_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,51 +59,44 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+# --- running statistics --------------------------------------------------------------
 
+def keep_statistics(stream: DataFrame, out_dir: str, sections: tuple[str, ...], available_now: bool = True) -> Versions:
+    """Keep some sections of ``operators.running`` over everything that has streamed in.
+
+    Every batch adds its own part to each section and then publishes all of
+    them as one version, so they always describe the same rows.  A batch that
+    is repeated after a crash builds on the version before it again.
+    """
+    versions = Versions(stream.sparkSession, out_dir)
 
-def _overwrite(path: str):
-    """foreachBatch body that replaces the table at ``path`` with the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+        version = versions.latest(before=batch_id)
+        batch.persist()
+        for section in sections:
+            _, summarise, merge = running.SECTIONS[section]
+            versions.add(version, section, summarise(batch), merge)
+        batch.unpersist()
+        versions.publish(version, batch_id)
 
+    _run(stream.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
+    return versions
 
-# --- running quality counts --------------------------------------------------------
 
-def normalized_rows(stream: DataFrame) -> DataFrame:
-    """The row with NaN folded into null, so equal rows compare equal."""
-    return stream.select(*[present(stream, n).alias(n) for n in stream.columns])
+def statistics(versions: Versions, *sections: str) -> list[DataFrame]:
+    """The merged sections of the newest version."""
+    newest = versions.latest()
+    found = []
+    for section in sections:
+        schema, _, merge = running.SECTIONS[section]
+        found.append(merge(versions.read(section, schema, newest)))
+    return found
 
 
 def quality_counts(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
-    """Running ``(n_rows, n_columns, missing_cells, duplicate_rows)`` of a stream.
-
-    Two queries share the source: a global count of rows and missing cells,
-    and a stateful deduplication whose distinct-row count gives the repeats,
-    however far apart the copies arrive.
-    """
-    spark = stream.sparkSession
-    use_rocksdb_state(spark)
-    missing = sum((is_missing(stream, n).cast("long") for n in stream.columns), F.lit(0).cast("long"))
-    totals = stream.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(missing).alias("missing_cells"))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_dir}/totals")),
-         f"{out_dir}/_checkpoint_totals", available_now)
-    distinct = normalized_rows(stream).dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    _run(distinct.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_dir}/distinct")),
-         f"{out_dir}/_checkpoint_distinct", available_now)
-    t = spark.read.parquet(f"{out_dir}/totals")
-    distinct_rows = spark.read.parquet(f"{out_dir}/distinct").agg(F.max("distinct_rows")).scalar()
-    return t.select(
-        F.col("n_rows").cast("long"), F.lit(len(stream.columns)).cast("int").alias("n_columns"),
-        F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
-        (F.col("n_rows") - distinct_rows).cast("long").alias("duplicate_rows"))
+    """Running ``(n_rows, n_columns, missing_cells, duplicate_rows)`` of a stream."""
+    versions = keep_statistics(stream, out_dir, ("columns", "rows"), available_now)
+    return running.quality_summary(*statistics(versions, "columns", "rows"))
 
 
 def txn_stream_quality_summary(spark, tables_dir, out_dir: str | None = None):
@@ -110,18 +105,10 @@ def txn_stream_quality_summary(spark, tables_dir, out_dir: str | None = None):
     return quality_counts(stream, out_dir or run_folder(spark, "stream-quality"))
 
 
-# --- running value counts ----------------------------------------------------------
-
 def value_count_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
-    """Complete ``(column, value, count)`` of every string column, rewritten each batch."""
-    use_rocksdb_state(stream.sparkSession)
-    names = categorical_columns(stream)
-    cells = F.array(*[F.struct(F.lit(n).alias("column"), col(n).alias("value")) for n in names])
-    counts = stream.select(F.inline(cells)).where(F.col("value").isNotNull()) \
-        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_dir}/counts")),
-         f"{out_dir}/_checkpoint", available_now)
-    return stream.sparkSession.read.parquet(f"{out_dir}/counts")
+    """Running ``(column, value, count)`` of every string column."""
+    versions = keep_statistics(stream, out_dir, ("values",), available_now)
+    return statistics(versions, "values")[0].select("column", "value", F.col("n").alias("count"))
 
 
 def txn_stream_value_counts(spark, tables_dir, out_dir: str | None = None):
@@ -130,6 +117,97 @@ def txn_stream_value_counts(spark, tables_dir, out_dir: str | None = None):
     return value_count_stream(stream, out_dir or run_folder(spark, "stream-value-counts"))
 
 
+def missing_summary_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Running ``(column, missing_count, missing_pct)`` for columns with gaps."""
+    versions = keep_statistics(stream, out_dir, ("columns",), available_now)
+    return running.missing_summary(*statistics(versions, "columns"))
+
+
+def ads_stream_missing_summary(spark, tables_dir, out_dir: str | None = None):
+    """Running missing-value summary of the advertising export streamed as loads."""
+    stream = table_stream(spark, tables_dir, "ad_campaign_days.parquet")
+    return missing_summary_stream(stream, out_dir or run_folder(spark, "stream-missing"))
+
+
+def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
+    """The insight list of a stream."""
+    versions = keep_statistics(stream, out_dir, ("columns", "values", "pairs"), available_now)
+    return running.insight_list(*statistics(versions, "columns", "values", "pairs")).drop("message")
+
+
+def survey_stream_insights(spark, tables_dir, out_dir: str | None = None):
+    """Insight list of the survey kept current while submissions stream in."""
+    stream = table_stream(spark, tables_dir, "survey_responses.parquet")
+    return insight_stream(stream, out_dir or run_folder(spark, "stream-insights"))
+
+
+def dashboard(versions: Versions) -> DataFrame:
+    """Quality counts, category counts and insights of one version of the statistics.
+
+    ``(section, name, column_1, column_2, value, number)``: ``quality`` has the
+    headline counts by name, ``values`` the count of each value of ``column_1``,
+    and ``insights`` the kind as name and the score as number.
+    """
+    columns, values, pairs, rows = statistics(versions, "columns", "values", "pairs", "rows")
+    counts = running.quality_summary(columns, rows)
+    none = F.lit(None).cast("string")
+    quality = counts.select(F.inline(F.array(*[
+        F.struct(F.lit("quality").alias("section"), F.lit(name).alias("name"), none.alias("column_1"), none.alias("column_2"),
+                 none.alias("value"), F.col(count).cast("double").alias("number"))
+        for name, count in (("rows", "n_rows"), ("columns", "n_columns"), ("missing", "missing_cells"),
+                            ("duplicates", "duplicate_rows"))])))
+    frequent = values.select(F.lit("values"), F.lit("count"), "column", none, "value", F.col("n").cast("double"))
+    found = running.insight_list(columns, values, pairs).select(F.lit("insights"), "kind", "column_1", "column_2", "value", "score")
+    return quality.union(frequent).union(found)
+
+
+def dashboard_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep the ``dashboard`` of a stream; read it at any time with ``dashboard(Versions(spark, out_dir))``."""
+    return dashboard(keep_statistics(stream, out_dir, tuple(running.SECTIONS), available_now))
+
+
+def txn_stream_dashboard(spark, tables_dir, out_dir: str | None = None):
+    """Quality counts, category counts and insights of the streamed transactions, published together."""
+    stream = table_stream(spark, tables_dir, "shop_txn.parquet")
+    return dashboard_stream(stream, out_dir or run_folder(spark, "stream-dashboard"))
+
+
+# --- one current row for each key ------------------------------------------------------
+
+def newest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the highest ``order`` of each ``key``, whole; of several, always the same one."""
+    whole = F.struct(*[col(n) for n in rows.columns])
+    age = F.struct(col(order), F.xxhash64(whole))
+    return rows.groupBy(col(key).alias("_key")).agg(F.max_by(whole, age).alias("_row")).select("_row.*")
+
+
+def current_rows_stream(stream: DataFrame, key: str, order: str, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep one row for each ``key``, the one with the highest ``order``, whenever it arrives.
+
+    The kept table lies in parts in ``out_dir``.  A batch only adds the newest
+    of its own rows, and parts of similar size are merged, so a late row costs
+    no more than another and the table is never rewritten as a whole for a few
+    rows.  The highest of several parts wins, so order, batches and repeated
+    rows make no difference.
+    """
+    versions = Versions(stream.sparkSession, out_dir)
+    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in stream.schema.fields)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = versions.latest(before=batch_id)
+        versions.add(version, "rows", newest_rows(batch, key, order), lambda rows: newest_rows(rows, key, order))
+        versions.publish(version, batch_id)
+
+    _run(stream.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
+    return newest_rows(versions.read("rows", schema), key, order)
+
+
+def txn_stream_current(spark, tables_dir, out_dir: str | None = None):
+    """One current row for each transaction while loads, double sends and corrections stream in."""
+    stream = table_stream(spark, tables_dir, "shop_txn.parquet")
+    return current_rows_stream(stream, "txn_id", "loaded_at", out_dir or run_folder(spark, "stream-current"))
+
+
 # --- deduplicating sink ------------------------------------------------------------
 
 def dedupe_to_folder(stream: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True):
@@ -156,127 +234,6 @@ def txn_stream_dedupe_sink(spark, tables_dir, out_dir: str | None = None):
     return spark.read.parquet(f"{out_dir}/sink")
 
 
-# --- running missing-value summary ---------------------------------------------------
-
-def missing_summary_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
-    """Running ``(column, missing_count, missing_pct)`` for columns with gaps."""
-    names = stream.columns
-    agg = stream.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(is_missing(stream, n)).alias(f"m{i}") for i, n in enumerate(names)])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("_rows", F.inline(F.array(*[
-            F.struct(F.lit(n).alias("column"), F.col(f"m{i}").alias("missing_count"))
-            for i, n in enumerate(names)])))
-        rows.where(F.col("missing_count") > 0).select(
-            "column", F.col("missing_count").cast("long"),
-            round_half_even(pct(F.col("missing_count"), F.col("_rows")), 2).alias("missing_pct")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/summary")
-
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
-    return stream.sparkSession.read.parquet(f"{out_dir}/summary")
-
-
-def ads_stream_missing_summary(spark, tables_dir, out_dir: str | None = None):
-    """Running missing-value summary of the advertising export streamed as loads."""
-    stream = table_stream(spark, tables_dir, "ad_campaign_days.parquet")
-    return missing_summary_stream(stream, out_dir or run_folder(spark, "stream-missing"))
-
-
-# --- running insights --------------------------------------------------------------
-
-def insight_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:
-    """The insight list of a stream, rewritten after each micro-batch.
-
-    One stateful aggregation holds, per key, additive sums: per numeric pair
-    ``(n, sx, sy, sxx, syy, sxy)`` over rows with both present, per
-    categorical value its count, and the total row count.  In update mode
-    each batch brings the changed keys with their full sums; a small
-    snapshot (pairs, the leading value per column, the row count) is merged
-    and stored per batch, and the insights are recomputed from it.  The
-    leading value can be merged from changed keys alone because counts only
-    grow.
-    """
-    from sparkeda.operators import insights as ins
-    spark = stream.sparkSession
-    use_rocksdb_state(spark)
-    nums, cats = numeric_columns(stream), categorical_columns(stream)
-    vtype = "double"
-    recs = [F.struct(F.lit("N").alias("kind"), F.lit(0).alias("a"), F.lit(0).alias("b"),
-                     F.lit(None).cast("string").alias("val"), F.lit(None).cast(vtype).alias("x"),
-                     F.lit(None).cast(vtype).alias("y"))]
-    for i, a in enumerate(nums):
-        for j in range(i + 1, len(nums)):
-            x, y = present(stream, a).cast(vtype), present(stream, nums[j]).cast(vtype)
-            both = x.isNotNull() & y.isNotNull()
-            recs.append(F.struct(F.lit("P").alias("kind"), F.lit(i).alias("a"), F.lit(j).alias("b"),
-                                 F.lit(None).cast("string").alias("val"),
-                                 F.when(both, x).alias("x"), F.when(both, y).alias("y")))
-    for i, c in enumerate(cats):
-        recs.append(F.struct(F.lit("C").alias("kind"), F.lit(i).alias("a"), F.lit(0).alias("b"),
-                             col(c).alias("val"), F.lit(None).cast(vtype).alias("x"),
-                             F.lit(None).cast(vtype).alias("y")))
-    exploded = stream.select(F.inline(F.array(*recs))) \
-        .where((F.col("kind") == "N") | ((F.col("kind") == "P") & F.col("x").isNotNull())
-               | ((F.col("kind") == "C") & F.col("val").isNotNull()))
-    sums = exploded.groupBy("kind", "a", "b", "val").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"))
-    snap_dir = f"{out_dir}/_snapshots"
-    names_a = spark.createDataFrame(list(enumerate(nums)), "a int, column_1 string") if nums else None
-    names_b = spark.createDataFrame(list(enumerate(nums)), "b int, column_2 string") if nums else None
-    cat_names = spark.createDataFrame(list(enumerate(cats)), "a int, column_1 string") if cats else None
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = spark
-        # without the snapshot the list would cover the latest changes only, so a lost one is an error
-        prev = s.read.parquet(f"{snap_dir}/batch={batch_id - 1}") if batch_id > 0 else None
-        upd = batch.select("kind", "a", "b", "val", "n", "sxy", "sxx", "syy")
-        fixed = upd.where(F.col("kind") != "C")
-        tops_new = upd.where(F.col("kind") == "C")
-        if prev is not None:
-            fixed = prev.where(F.col("kind") != "C").join(fixed.select("kind", "a", "b"), ["kind", "a", "b"],
-                                                          "left_anti").unionByName(fixed)
-            tops_new = prev.where(F.col("kind") == "C").unionByName(tops_new)
-        best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("val").alias("v")))
-        tops = tops_new.groupBy("a").agg(best.alias("_b")).select(
-            F.lit("C").alias("kind"), "a", F.lit(0).alias("b"), F.col("_b.v").alias("val"),
-            (-F.col("_b.neg")).alias("n"), *[F.lit(None).cast("double").alias(c)
-                                             for c in ["sxy", "sxx", "syy"]])
-        snap = fixed.unionByName(tops)
-        snap.write.mode("overwrite").parquet(f"{snap_dir}/batch={batch_id}")
-        snap = s.read.parquet(f"{snap_dir}/batch={batch_id}")
-        n_all = snap.where(F.col("kind") == "N").agg(F.max("n")).scalar()
-        r = coefficient(F.col("sxy"), F.col("sxx"), F.col("syy"))
-        rows = []
-        if nums:
-            pairs = snap.where(F.col("kind") == "P").select(F.col("a").alias("i"), F.col("b").alias("j"),
-                                                            r.alias("correlation"))
-            pairs = pairs.where(F.col("correlation").isNotNull()) \
-                .join(F.broadcast(names_a.withColumnRenamed("a", "i")), "i") \
-                .join(F.broadcast(names_b.withColumnRenamed("b", "j")), "j")
-            rows.append(ins.pair_insights_from(pairs))
-        if cats:
-            tops_named = snap.where(F.col("kind") == "C").join(F.broadcast(cat_names), "a").select(
-                F.col("a").alias("i"), "column_1", F.col("val").alias("top_value"),
-                F.col("n").alias("top_count"), n_all.alias("n_rows"))
-            rows.append(ins.category_insights_from(tops_named))
-        allrows = rows[0] if rows else s.createDataFrame([], ins.ORDERED_INSIGHT_SCHEMA)
-        for extra in rows[1:]:
-            allrows = allrows.unionByName(extra)
-        out = ins.number_insights(allrows, fallback=s.range(1).select())
-        out.drop("message").write.mode("overwrite").parquet(f"{out_dir}/insights")
-
-    _run(sums.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
-    return spark.read.parquet(f"{out_dir}/insights")
-
-
-def survey_stream_insights(spark, tables_dir, out_dir: str | None = None):
-    """Insight list of the survey kept current while submissions stream in."""
-    stream = table_stream(spark, tables_dir, "survey_responses.parquet")
-    return insight_stream(stream, out_dir or run_folder(spark, "stream-insights"))
-
-
 # --- per-upload profiles -------------------------------------------------------------
 
 def upload_profile_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> DataFrame:

@@ -5,7 +5,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from sparkeda.operators import categories, cleaning, insights, profile
+from sparkeda.operators import categories, cleaning, insights, profile, running
+from sparkeda.sources.versions import Versions
 from sparkeda.streaming import jobs
 
 from conftest import assert_same_rows
@@ -73,7 +74,7 @@ def test_missing_summary_follows_new_files(spark, sf001):
         assert_same_rows(first.collect(), profile.missing_summary(spark.read.parquet(part)).collect())
         os.link(f"{folder}/ads-001.parquet", f"{part}/ads-001.parquet")
         query.processAllAvailable()
-        assert_same_rows(spark.read.parquet(f"{out}/summary").collect(),
+        assert_same_rows(running.missing_summary(*jobs.statistics(Versions(spark, out), "columns")).collect(),
                          profile.missing_summary(spark.read.parquet(folder)).collect())
     finally:
         query.stop()
@@ -116,3 +117,58 @@ def test_upload_stream_quarantines_unreadable_files(spark, sf001):
     quarantined = {r.upload_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
     rejected = {r.upload_id for r in uploads.upload_parse_rejects(spark, sf001).collect()}
     assert quarantined == rejected and rejected
+
+
+def current_by_hand(rows):
+    newest = {}
+    for r in rows:
+        if r["txn_id"] not in newest or r["loaded_at"] > newest[r["txn_id"]]["loaded_at"]:
+            newest[r["txn_id"]] = r
+    return newest
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_current_rows_in_any_order_with_restart(spark, odd_dir, backwards):
+    folder = split_table(f"{odd_dir}/shop_txn.parquet", "txn", 5)
+    part, out = tempfile.mkdtemp(prefix="loads-"), tempfile.mkdtemp(prefix="out-")
+    files = sorted(os.listdir(folder), reverse=backwards)  # backwards, almost every row is older than the kept one
+    for some in (files[:2], files[2:], []):
+        for f in some:
+            os.link(f"{folder}/{f}", f"{part}/{f}")
+        kept = jobs.current_rows_stream(jobs.table_stream(spark, part, "txn-*.parquet", 1), "txn_id", "loaded_at", out)
+        source = spark.read.parquet(part)
+        want = current_by_hand(source.collect())
+        got = kept.collect()
+        assert kept.columns == source.columns and len(got) == len(want)
+        assert_same_rows(got, want.values())
+
+
+def test_dashboard_versions_are_whole(spark, odd_dir):
+    folder = split_table(f"{odd_dir}/shop_txn.parquet", "txn", 3)
+    part, out = tempfile.mkdtemp(prefix="loads-"), tempfile.mkdtemp(prefix="out-")
+    for f in sorted(os.listdir(folder)):
+        os.link(f"{folder}/{f}", f"{part}/{f}")
+        got = jobs.dashboard_stream(jobs.table_stream(spark, part, "txn-*.parquet", 1), out).collect()
+        source = spark.read.parquet(part)
+        counts = profile.quality_summary(source).first()
+        want = [("quality", name, None, None, None, float(n)) for name, n in zip(("rows", "columns", "missing", "duplicates"), counts)]
+        want += [("values", "count", c, None, v, float(n)) for c, v, n in categories.value_counts(source).collect()]
+        want += [("insights", r.kind, r.column_1, r.column_2, r.value, r.score) for r in insights.insights(source).collect()]
+        assert_same_rows(got, want)
+
+
+def test_an_unfinished_version_is_never_read(spark):
+    versions = Versions(spark, tempfile.mkdtemp(prefix="versions-"))
+    rows = lambda *n: spark.createDataFrame([(i,) for i in n], "n long")
+    read = lambda: sorted(r.n for r in versions.read("s", "n long").collect())
+    assert read() == [] and versions.latest().number == -1
+    for number, n in enumerate([1, 2, 3]):
+        version = versions.latest(before=number)
+        versions.add(version, "s", rows(n), lambda df: df)
+        assert read() == list(range(1, n))  # stored, but not published: as after a crash
+        versions.publish(version, number)
+        assert read() == list(range(1, n + 1))
+    again = versions.latest(before=2)  # the last batch is repeated after a restart
+    versions.add(again, "s", rows(3), lambda df: df)
+    versions.publish(again, 2)
+    assert read() == [1, 2, 3]
