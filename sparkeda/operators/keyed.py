@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expressions import pct, round_half_even
 from sparkeda.operators.categories import ranked, top_values
 from sparkeda.operators.correlation import coefficient
-from sparkeda.operators.quantiles import (exact_quantiles_wide, modes_from_weights,
-                                          quantiles_from_weights, value_weights)
+from sparkeda.operators.quantiles import exact_quantiles_wide, value_weights
 
 KEYS = ["upload_id", "position"]
 NUMERIC_TYPES = ("long", "double")
@@ -53,6 +52,17 @@ def _number_text(value: Column, kind: Column) -> Column:
     return F.when(whole, value.try_cast("bigint").cast("string")).otherwise(value.cast("string"))
 
 
+def _most_frequent(rows: DataFrame) -> DataFrame:
+    """``(upload_id, position, number, text)``: each numeric column's most frequent value, ties to the smallest.
+
+    Integers are counted and compared as integers, so those above 2^53 stay exact.
+    """
+    counts = _cells(rows, NUMERIC_TYPES).where(F.col("v").isNotNull()).groupBy(*KEYS, "v").agg(F.count("*").alias("n"))
+    number = F.col("v").cast("double")
+    best = F.min(F.struct(-F.col("n"), number, F.col("v").try_cast("bigint"), F.col("v").alias("text")))
+    return counts.groupBy(*KEYS).agg(best.alias("_b")).select(*KEYS, F.lit(None).cast("double").alias("number"), "_b.text")
+
+
 def clean_rows(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Apply each upload's own options: dedupe, then drop rows with gaps or fill them.
 
@@ -69,20 +79,20 @@ def clean_rows(rows: DataFrame, options: DataFrame) -> DataFrame:
     kept = deduped.where(~F.col("drop_missing") | ~has_gap(F.col("vals")))
     method = F.when(~F.col("drop_missing"), F.col("fill_method"))
     kept = kept.withColumn("_method", method)
-    to_fill = kept.where(F.col("_method").isin("Mean", "Median", "Mode"))
-    dv = value_weights(numeric_cells(to_fill), KEYS)
-    mean = dv.groupBy(*KEYS).agg((F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("mean"))
-    med = quantiles_from_weights(dv, KEYS, [0.5]).select(*KEYS, F.col("quantile").alias("median"))
-    mod = modes_from_weights(dv, KEYS).select(*KEYS, F.col("mode"))
-    methods = options.select("upload_id", "fill_method")
-    fill = F.when(F.col("fill_method") == "Mean", F.col("mean")) \
-        .when(F.col("fill_method") == "Median", F.col("median")).otherwise(F.col("mode"))
-    fills = mean.join(med, KEYS, "full").join(mod, KEYS, "full").join(methods, "upload_id") \
-        .groupBy("upload_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("position", fill))).alias("_fills"))
-    filled = kept.join(fills, "upload_id", "left").withColumn(
-        "vals", F.transform("vals", lambda v, i: F.coalesce(v, _number_text(
-            F.try_element_at(F.col("_fills"), i + 1), F.element_at("types", i + 1)))))
+    using = lambda method: kept.where(F.col("_method") == method)
+    means = value_weights(numeric_cells(using("Mean")), KEYS).groupBy(*KEYS).agg(
+        (F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("number"))
+    medians = exact_quantiles_wide(numeric_cells(using("Median")), KEYS, [0.5], ["number"])
+    text = F.lit(None).cast("string").alias("text")
+    fills = means.select(*KEYS, "number", text).union(medians.select(*KEYS, "number", text)).union(_most_frequent(using("Mode")))
+    fills = fills.groupBy("upload_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("position", F.struct("number", "text")))).alias("_fills"))
+
+    def fill(i: Column) -> Column:
+        own = F.try_element_at(F.col("_fills"), i + 1)
+        return F.coalesce(own["text"], _number_text(own["number"], F.element_at("types", i + 1)))
+
+    filled = kept.join(fills, "upload_id", "left").withColumn("vals", F.transform("vals", lambda v, i: F.coalesce(v, fill(i))))
     return filled.select("upload_id", "rec_no", "vals", "types")
 
 

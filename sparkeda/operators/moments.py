@@ -64,6 +64,15 @@ def block_of(x: np.ndarray) -> Block:
                  c.T @ c - total * mean.T + spoiled, low, high)
 
 
+def _rows_of(block: Block, group: list) -> pa.RecordBatch:
+    i, j = np.triu_indices(len(block.n), 1)
+    columns = [i.astype(np.int32), j.astype(np.int32), block.n[i, j].astype(np.int64), block.mean[i, j], block.mean[j, i],
+               block.squares[i, j], block.squares[j, i], block.products[i, j], block.low[i, j], block.high[i, j],
+               block.low[j, i], block.high[j, i]]
+    groups = [pa.array([g] * len(i), pa.string()) for g in group]
+    return pa.RecordBatch.from_arrays([*groups, *map(pa.array, columns)], names=["group"] * len(groups) + ["i", "j", *FIELDS])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = None
     for batch in batches:
@@ -71,20 +80,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = block_of(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
             found = block if found is None else found.merge(block)
     if found is not None:
-        i, j = np.triu_indices(len(found.n), 1)
-        columns = [i.astype(np.int32), j.astype(np.int32), found.n[i, j].astype(np.int64), found.mean[i, j], found.mean[j, i],
-                   found.squares[i, j], found.squares[j, i], found.products[i, j], found.low[i, j], found.high[i, j],
-                   found.low[j, i], found.high[j, i]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["i", "j", *FIELDS])
+        yield _rows_of(found, [])
+
 
+def _grouped_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: dict[str, Block] = {}
+    for batch in batches:
+        codes = batch.column(0).dictionary_encode()
+        values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+        for code, group in enumerate(codes.dictionary.to_pylist()):
+            block = block_of(values[codes.indices.to_numpy(zero_copy_only=False) == code])
+            found[group] = found[group].merge(block) if group in found else block
+    for group, block in found.items():
+        yield _rows_of(block, [group])
 
-def pair_moments(df: DataFrame, names: list[str]) -> DataFrame:
-    """Blocks (``SCHEMA``) of every pair i < j of the numeric columns ``names``: one row for each pair and task."""
-    return df.select(*[present(df, n).cast("double").alias(f"c{i}") for i, n in enumerate(names)]).mapInArrow(_blocks, SCHEMA)
 
+def pair_moments(df: DataFrame, names: list[str], by: Column | None = None) -> DataFrame:
+    """Blocks (``SCHEMA``) of every pair i < j of the numeric columns ``names``: one row for each pair and task.
 
-def merged_moments(blocks: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFrame:
-    """One block for each pair from any number of them."""
+    With ``by``, a text of which a task sees few values, there is a block for
+    each of its values, named in a column ``group`` in front.
+    """
+    values = [present(df, n).cast("double").alias(f"c{i}") for i, n in enumerate(names)]
+    if by is None:
+        return df.select(*values).mapInArrow(_blocks, SCHEMA)
+    return df.select(by.alias("group"), *values).mapInArrow(_grouped_blocks, f"group string, {SCHEMA}")
+
+
+def merge_blocks(blocks: Column) -> Column:
+    """One block from an array of them, as structs of ``FIELDS``."""
     def merge(a: Column, b: Column) -> Column:
         n = a["n"] + b["n"]
         share = b["n"] / F.greatest(n, F.lit(1))  # blocks of infinite values alone have no rows
@@ -95,10 +119,13 @@ def merged_moments(blocks: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> Dat
             (a["sxy"] + b["sxy"] + dx * dy * weight).alias("sxy"), F.least(a["low_x"], b["low_x"]).alias("low_x"),
             F.greatest(a["high_x"], b["high_x"]).alias("high_x"), F.least(a["low_y"], b["low_y"]).alias("low_y"),
             F.greatest(a["high_y"], b["high_y"]).alias("high_y"))
+    return F.when(F.size(blocks) > 0, F.reduce(F.slice(blocks, 2, F.greatest(F.size(blocks), F.lit(1))), blocks[0], merge))
+
 
-    block = F.struct(*[F.col(name) for name in FIELDS])
-    own = blocks.where("n > 0 or isnan(sxy)").groupBy(*keys).agg(F.collect_list(block).alias("_b"))
-    return own.select(*keys, F.reduce(F.slice("_b", 2, F.size("_b")), F.col("_b")[0], merge).alias("_m")).select(*keys, "_m.*")
+def merged_moments(blocks: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFrame:
+    """One block for each pair from any number of them."""
+    own = blocks.where("n > 0 or isnan(sxy)").groupBy(*keys).agg(F.collect_list(F.struct(*FIELDS)).alias("_b"))
+    return own.select(*keys, merge_blocks(F.col("_b")).alias("_m")).select(*keys, "_m.*")
 
 
 def correlation_of_moments() -> Column:

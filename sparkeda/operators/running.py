@@ -105,11 +105,16 @@ def missing_summary(columns: DataFrame) -> DataFrame:
         round_half_even(pct(F.col("missing"), F.col("n_rows")), 2).alias("missing_pct"))
 
 
+def best_value() -> Column:
+    """The most frequent of some (value, n), ties to the smallest, as a struct (less, value) with n negated."""
+    return F.min(F.struct((-F.col("n")).alias("less"), "value"))
+
+
 def insight_list(columns: DataFrame, values: DataFrame, pairs: DataFrame) -> DataFrame:
     """The insight list from merged sections."""
     found = pairs.select("i", "j", "column_1", "column_2", correlation_of_moments().alias("correlation"))
-    top = values.groupBy("i", F.col("column").alias("column_1")).agg(F.min(F.struct(-F.col("n"), "value")).alias("_top"))
-    tops = top.select("i", "column_1", F.col("_top.value").alias("top_value"), (-F.col("_top.col1")).alias("top_count"),
+    top = values.groupBy("i", F.col("column").alias("column_1")).agg(best_value().alias("_top"))
+    tops = top.select("i", "column_1", F.col("_top.value").alias("top_value"), (-F.col("_top.less")).alias("top_count"),
                       columns.agg(F.max("n_rows")).scalar().alias("n_rows"))
     rows = insights.pair_insights_from(found).unionByName(insights.category_insights_from(tops))
     return insights.number_insights(rows, fallback=columns.sparkSession.range(1).select())

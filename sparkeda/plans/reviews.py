@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expressions import col, direction, is_missing, pct, present
 from sparkeda.functions.roles import categorical_columns
-from sparkeda.operators import cleaning, outliers, profile
+from sparkeda.operators import cleaning, dependencies, estimates, outliers, profile
 from sparkeda.operators.correlation import pair_correlations
 from sparkeda.plans.exports import BUSINESS_TABLES, SURVEY, TXN
 from sparkeda.sources.tables import read_table, table_path
@@ -107,3 +107,19 @@ def store_scorecard_trends(spark, tables_dir):
     return rows.join(pair_correlations(stores, MEASURES), ["i", "j"], "left").select(
         "measure_1", "measure_2", "n_stores", "correlation", kind.alias("kind"),
         F.when(kind.isNotNull(), direction(r)).alias("direction"))
+
+
+def txn_column_rules(spark, tables_dir):
+    """How far each text column of the transactions determines each other one."""
+    return dependencies.column_rules(cleaning.drop_duplicates(read_table(spark, tables_dir, TXN)))
+
+
+def txn_expected_revenue(spark, tables_dir, out_dir: str | None = None):
+    """Write the transactions with missing revenues filled in; return every row's revenue and estimate."""
+    rows = estimates.with_expected_revenue(cleaning.drop_duplicates(read_table(spark, tables_dir, TXN)))
+    out_dir = out_dir or run_folder(spark, "expected-revenue")
+    rows.write.parquet(f"{out_dir}/estimates")
+    rows = spark.read.schema(rows.schema).parquet(f"{out_dir}/estimates")
+    revenue = present(rows, "revenue")
+    rows.withColumn("revenue", F.coalesce(revenue, "expected")).drop("expected").write.parquet(f"{out_dir}/table")
+    return rows.select("txn_id", "loaded_at", revenue.alias("revenue"), "expected")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkeda.operators import keyed
@@ -123,9 +123,8 @@ def read_upload(batch: UploadBatch, upload_id: int) -> DataFrame:
 
 def read_first_upload(spark, tables_dir):
     """The readable upload with the smallest id as a typed table under its own column names."""
-    uploads = read_table(spark, tables_dir, UPLOADS)
-    first = UploadBatch(uploads, materialize=False).readable.agg(F.min("upload_id")).first()[0]
-    return read_upload(UploadBatch(uploads.where(F.col("upload_id") == first), materialize=False), first)
+    batch = load(spark, tables_dir, materialize=False)
+    return read_upload(batch, batch.readable.agg(F.min("upload_id")).first()[0])
 
 
 def read_uploads_typed(spark, tables_dir):
@@ -146,6 +145,34 @@ def read_uploads_typed(spark, tables_dir):
             F.when(F.col("inferred_type") == "boolean", F.col("v") == "True").alias("flag"))
 
 
+def version_changes(types: DataFrame, uploads: DataFrame) -> DataFrame:
+    """What changed in each upload's columns since its owner's previous upload of the same file name.
+
+    ``types`` is that of an ``UploadBatch`` and so has readable uploads only;
+    others are never anyone's previous version.
+    """
+    files = uploads.join(types.select("upload_id").distinct(), "upload_id")
+    line = Window.partitionBy("owner_id", "file_name").orderBy("uploaded_at", "upload_id")
+    steps = files.select("upload_id", F.lag("upload_id").over(line).alias("previous_id")).where("previous_id is not null")
+    missing = F.try_divide(F.col("missing_count").cast("double"), "row_count") * 100
+    first = F.min_by(F.struct("inferred_type", missing.alias("missing_pct")), "position")
+    columns = types.groupBy("upload_id", "column_name").agg(first.alias("own"))
+    new = steps.join(columns.withColumnRenamed("own", "new"), "upload_id")
+    old = steps.join(columns.select(F.col("upload_id").alias("previous_id"), "column_name", F.col("own").alias("old")), "previous_id")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old.inferred_type") != F.col("new.inferred_type"), "retyped").otherwise("same"))
+    return new.join(old, ["upload_id", "previous_id", "column_name"], "full").select(
+        "upload_id", "column_name", "previous_id", change.alias("change"), F.col("old.inferred_type").alias("old_type"),
+        F.col("new.inferred_type").alias("new_type"), F.col("old.missing_pct").alias("old_missing_pct"),
+        F.col("new.missing_pct").alias("new_missing_pct"))
+
+
+def upload_version_changes(spark, tables_dir):
+    """Columns that appeared, vanished, changed type or lost data in each newer version of a file."""
+    batch = load(spark, tables_dir, materialize=False)
+    return version_changes(stored(batch.types, "upload-types"), batch.uploads)
+
+
 # --- cleaning -----------------------------------------------------------------------
 
 def _csv_field(text):
@@ -167,7 +194,9 @@ def write_cleaned(batch: UploadBatch, out_dir: str) -> str:
         .select("upload_id", F.lit(-1).alias("rec_no"),
                 F.concat_ws(",", F.transform("_h", lambda s: _csv_field(s["column_name"])))
                 .alias("value"))
-    body = batch.cleaned.select("upload_id", "rec_no", F.concat_ws(",", F.transform("vals", _csv_field)).alias("value"))
+    line = F.concat_ws(",", F.transform("vals", _csv_field))
+    only_gap = (F.size("vals") == 1) & (line == "")  # as a blank line it would be skipped
+    body = batch.cleaned.select("upload_id", "rec_no", F.when(only_gap, '""').otherwise(line).alias("value"))
     lines = header.unionByName(body)
     lines.repartitionByRange("upload_id", "rec_no").sortWithinPartitions("upload_id", "rec_no") \
         .select("upload_id", "value").write.mode("errorifexists").partitionBy("upload_id").text(out_dir)

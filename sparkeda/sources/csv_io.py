@@ -33,8 +33,8 @@ MISSING_TOKENS = [
 TRUE_TOKENS = ["True", "TRUE", "true"]
 FALSE_TOKENS = ["False", "FALSE", "false"]
 
-LONG_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"  # $ would also match before a final line break
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def null_tokens(cell: Column) -> Column:
@@ -151,7 +151,10 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True, types: dic
         text = reader.schema(spare).option("enforceSchema", True).csv(path)
     cell = null_tokens if missing_tokens else (lambda c: c)
     if schema is not None:
-        return text.select(*[cell(col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+        def typed(field: T.StructField) -> Column:
+            value = cell(col(field.name))
+            return value if isinstance(field.dataType, T.StringType) else F.nullif(value, F.lit("")).cast(field.dataType)
+        return text.select(*[typed(f).alias(f.name) for f in schema.fields])
     chosen = types if types is not None else infer_types(text)
     return text.select(*[typed_cell(cell(col(n)), chosen[n]).alias(n) for n in names])
 
@@ -177,11 +180,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a folder of CSV part files with a header and no index.
 
     Each task writes its own part in parallel; fields holding commas, quotes
-    or line breaks are quoted with doubled quotes, nulls are empty cells.
+    or line breaks are quoted with doubled quotes, nulls are empty cells.  The
+    only cell of a one-column table is written as ``""`` when it is null,
+    because readers skip blank lines.
     Concatenating the parts in name order (dropping repeated header lines)
     gives the single downloadable file.
     """
-    csv_ready(df).write.mode(mode).options(header=True, escape='"', quote='"', nullValue="",
+    ready = csv_ready(df)
+    if len(ready.columns) == 1:
+        ready = ready.select(F.coalesce(col(ready.columns[0]).cast("string"), F.lit("")).alias(ready.columns[0]))
+    ready.write.mode(mode).options(header=True, escape='"', quote='"', nullValue="",
                                            ignoreLeadingWhiteSpace=False,
                                            ignoreTrailingWhiteSpace=False).csv(path)
     return path

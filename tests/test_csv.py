@@ -49,3 +49,17 @@ def test_overlong_record_is_rejected(spark):
 def test_flag_with_gaps_stays_text(spark):
     df = read_csv(spark, write_text("k,flag\n1,True\n2,\n3,False\n"))
     assert dict(df.dtypes)["flag"] == "string"
+
+
+def test_one_column_with_gaps_survives_a_round_trip(spark):
+    for rows, kind in (([(1,), (None,), (3,)], "long"), ([("a",), (None,), ("b",)], "string")):
+        df = spark.createDataFrame(rows, f"v {kind}")
+        out = os.path.join(tempfile.mkdtemp(prefix="csv-out-"), "export")
+        write_csv(df, out)
+        back = read_csv(spark, out)
+        assert back.dtypes == df.dtypes and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert read_csv(spark, out, missing_tokens=False, schema=df.schema).count() == 3
+
+
+def test_digits_before_a_line_break_are_text(spark):
+    assert dict(read_csv(spark, write_text('a,b\n"12\n",1\n13,2\n')).dtypes) == {"a": "string", "b": "bigint"}

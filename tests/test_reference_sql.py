@@ -15,6 +15,7 @@ TABLES = ["shop_txn", "staff_roster", "ad_campaign_days", "survey_responses"]
 STREAMED = {
     "ads_missing_summary": streams.ads_stream_missing_summary,
     "txn_dedupe_sink": streams.txn_stream_dedupe_sink,
+    "txn_current_rows": streams.txn_stream_current,
 }
 
 

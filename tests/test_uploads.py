@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparkeda.plans import uploads
+from pyspark.sql import functions as F
+
+from sparkeda.plans import typed_uploads, uploads
 
 from conftest import assert_same_rows
 
@@ -350,3 +352,74 @@ def test_exact_integers_signed_zeros_and_infinities(spark, tmp_path):
     assert sorted(r["id"] or 0 for r in one.collect()) == [0, 9007199254740992, 9007199254740993, 9007199254740993]
     gaps = uploads.upload_missing_summary(spark, folder).collect()
     assert_same_rows(gaps, [(1, 1, "id", 1, 100 / 3), (2, 0, None, 0, 0.0), (3, 0, None, 0, 0.0)])
+
+
+def small_uploads(spark, folder, bodies, **options):
+    """A table of uploads with the given bodies, all of them made up for the test."""
+    row = {"owner_id": 1, "file_name": "a.csv", "remove_duplicates": False, "drop_missing": False, "fill_method": "None"} | options
+    rows = [(i + 1, *row.values(), body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, "upload_id long, owner_id long, file_name string, remove_duplicates boolean, "
+                                "drop_missing boolean, fill_method string, body string").write.parquet(f"{folder}/csv_uploads.parquet")
+    return str(folder)
+
+
+def test_modes_of_large_integers_and_one_column_files(spark, tmp_path):
+    folder = small_uploads(spark, tmp_path, ["k,n\na,9007199254740993\nb,9007199254740993\nc,\nc,9007199254740992\nc,9007199254740993\n",
+                                             "n\nx\n\"\"\ny\n"], fill_method="Mode")
+    got = {r["upload_id"]: r for r in uploads.upload_clean_summary(spark, folder, f"{folder}/out").collect()}
+    assert (got[1]["duplicates_out"], got[1]["missing_out"], got[2]["missing_out"]) == (1, 0, 1)
+    lines = spark.read.text(f"{folder}/out/files").where("upload_id = 2").collect()
+    assert [r["value"] for r in lines] == ["n", "x", '""', "y"]
+
+
+def test_digits_before_a_line_break_are_text(spark, tmp_path):
+    folder = small_uploads(spark, tmp_path, ['a,b\n"12\n",1\n13,2\n'])
+    assert [r["inferred_type"] for r in uploads.upload_schema_inference(spark, folder).orderBy("position").collect()] == ["string", "long"]
+
+
+def test_typed_tables(spark, brute, tmp_path):
+    folder, b = brute
+    store = str(tmp_path / "store")
+    catalogue = typed_uploads.upload_typed_tables(spark, folder, store).collect()
+    readable = {uid: u for uid, u in b.items() if u is not None}
+    names = {"long": "bigint"}
+    want = []
+    for uid, u in readable.items():
+        for pos, c in enumerate(u["raw"].columns, start=1):
+            kind, cells = u["types"][c], [v for v in u["raw"][c] if v is not None]
+            value = int if kind == "long" else float if kind == "double" else (lambda v: v.lower()) if kind == "boolean" else str
+            want.append((uid, pos, c, names.get(kind, kind), len(u["raw"]), len(cells), len({value(v) for v in cells})))
+    assert_same_rows(catalogue, want)
+    for uid, u in list(readable.items())[::7]:
+        table = typed_uploads.open_upload(spark, store, uid)
+        assert table.columns == list(u["raw"].columns)
+        assert [t for _, t in table.dtypes] == [names.get(u["types"][c], u["types"][c]) for c in table.columns]
+        texts = [[v for v in u["raw"][c]] for c in table.columns]
+        rows = table.collect()
+        assert len(rows) == len(u["raw"])
+        for k, (c, own) in enumerate(zip(table.columns, texts)):
+            if u["types"][c] in ("long", "string"):
+                assert [r[k] for r in rows] == [None if v is None else int(v) if u["types"][c] == "long" else v for v in own]
+    with pytest.raises(KeyError):
+        typed_uploads.open_upload(spark, store, -1)
+
+
+def test_typed_tables_of_awkward_files(spark, tmp_path):
+    folder = small_uploads(spark, tmp_path, ["a,A,a\n9007199254740993,x,true\n-0,,false\n", "only,header\n", "a\n1,2\n"])
+    store = str(tmp_path / "store")
+    assert {r["upload_id"] for r in typed_uploads.upload_typed_tables(spark, folder, store).collect()} == {1, 2}
+    first, empty = (typed_uploads.open_upload(spark, store, i) for i in (1, 2))
+    assert first.columns == ["a", "A", "a.1"] and [tuple(r) for r in first.collect()] == [(9007199254740993, "x", True), (0, None, False)]
+    assert empty.dtypes == [("only", "string"), ("header", "string")] and empty.count() == 0
+
+
+def test_version_changes(spark, tmp_path):
+    folder = small_uploads(spark, tmp_path, ["a,b,c\n1,x,\n2,,\n", "bad\n1,2\n", "b,a,d\nx,1.5,1\n", "a\n", "a,d\n,1\n1,2\n"])
+    table = spark.read.parquet(f"{folder}/csv_uploads.parquet").withColumn("uploaded_at", F.col("upload_id"))
+    moved = table.withColumn("file_name", F.when(F.col("upload_id") == 5, "b.csv").otherwise(F.col("file_name")))
+    types = uploads.UploadBatch(moved, materialize=False).types
+    assert_same_rows(uploads.version_changes(types, moved).collect(), [
+        (3, "a", 1, "retyped", "long", "double", 0.0, 0.0), (3, "b", 1, "same", "string", "string", 50.0, 0.0),
+        (3, "c", 1, "removed", "double", None, 100.0, None), (3, "d", 1, "added", None, "long", None, 0.0),
+        (4, "a", 3, "retyped", "double", "string", 0.0, None), (4, "b", 3, "removed", "string", None, 0.0, None),
+        (4, "d", 3, "removed", "long", None, 0.0, None)])
