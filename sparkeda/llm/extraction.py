@@ -34,34 +34,52 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Evidence of an enclosing element for content (positive) or boilerplate (negative).
 TAG_WEIGHT = {"article": 3.0, "main": 2.5, "nav": -9.0, "footer": -9.0, "header": -4.0, "aside": -9.0, "form": -9.0,
               "menu": -9.0, "dialog": -9.0}
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|"
-    r"comments?|replies|disqus|sidebar|side|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|related|recommended|"
-    r"share|sharing|social|subscribe|newsletter|signup|login|popup|modal|toolbar|pagination|pager|copyright|legal)"
-    r"(?=$|[\s_-])", re.I)
+#: Parts of class words that name boilerplate whatever else the word says.
+BOILERPLATE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored cookie cookies consent gdpr disqus sidebar "
+                        "navbar breadcrumb breadcrumbs footer masthead newsletter popup modal toolbar pagination pager".split())
+#: Parts that name it only if the rest of the word is about layout, as in social-links but not in social-policy.
+PERHAPS_BOILERPLATE = frozenset("banner promo promotion notice comment comments replies side menu nav navigation header related "
+                                "recommended share sharing social subscribe signup login copyright legal".split())
+NEUTRAL = frozenset("area bar block body bottom box buttons col column container content fixed group icons inner item items left "
+                    "links list main mobile outer panel post posts right row section site sticky text top widget wrap wrapper".split())
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|text|body|prose)(?=$|[\s_-])", re.I)
 #: Class words that say what a layout has room for, not what the element is.
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:with|without|has|no)[_-]\S+", re.I)
 #: Boilerplate whose parts are often articles of their own; other wrappers say nothing about an article inside them.
-OTHER_TEXTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|comments?|replies|disqus|related|recommended)"
-    r"(?=$|[\s_-])", re.I)
+OTHER_TEXTS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments replies "
+                        "disqus related recommended".split())
 NAMED_BOILERPLATE, NAMED_CONTENT = -9.0, 2.0
 BIAS, PER_WORD, MOST_WORDS, LINKED, ITEM = -0.5, 0.1, 20, -4.0, -0.5
+#: Links inside an article element are often its sources.
+LINKED_IN_ARTICLE = -1.5
 #: Capacities between blocks that follow each other and between blocks of one parent.
 ADJACENT, SIBLING = 0.6, 0.6
 
+#: Rest of a tag: a quote opens a value only after an equals sign, as in browsers.
+_REST = r"(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|[^>=])*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])" + _REST + r">.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>" + _REST + r")>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+def boilerplate_parts(names: str) -> set[str]:
+    """Parts of class words, ids and roles that name boilerplate."""
+    found = set()
+    for word in names.lower().split():
+        parts = set(filter(None, re.split(r"[_\d-]+", word)))
+        found |= parts & BOILERPLATE
+        if parts <= BOILERPLATE | PERHAPS_BOILERPLATE | NEUTRAL:
+            found |= parts & PERHAPS_BOILERPLATE
+    return found
+
+
 @dataclass
 class Block:
     parent: int
     evidence: float
     item: bool
+    in_article: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -84,7 +102,8 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
             if not piece.strip():
                 return
             holder = next((e for e in reversed(open_) if e[0] not in ("p", "li", "td", "th", "tr", "dt", "dd")), ("", 0, 0.0, 0.0))
-            current = Block(holder[1], open_[-1][2] if open_ else 0.0, any(e[0] == "li" for e in open_[-2:]))
+            current = Block(holder[1], open_[-1][2] if open_ else 0.0, any(e[0] == "li" for e in open_[-2:]),
+                            any(e[0] == "article" for e in open_))
             blocks.append(current)
         current.parts.append(piece)
         current.linked += len(piece) if links else 0
@@ -138,10 +157,10 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
         if mark["rest"] and name not in ("html", "head", "body"):
             names = " ".join("".join(x) for x in _NAMES.findall(mark["rest"]))
             if names:
-                kinds = LAYOUT.sub("", names)
-                penalty = NAMED_BOILERPLATE * bool(BOILERPLATE.search(kinds))
+                kinds = boilerplate_parts(LAYOUT.sub("", names))
+                penalty = NAMED_BOILERPLATE * bool(kinds)
                 evidence += penalty + NAMED_CONTENT * bool(CONTENT.search(names))
-                wrappers += 0.0 if OTHER_TEXTS.search(kinds) else penalty
+                wrappers += 0.0 if kinds & OTHER_TEXTS else penalty
         open_.append((name, count, evidence, wrappers))
     add(page[at:])
 
@@ -150,7 +169,7 @@ def blocks_of(page: str) -> list[tuple[str, int, float]]:
         text = block.text()
         if text:
             score = (BIAS + block.evidence + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + ITEM * block.item
-                     + LINKED * min(1.0, block.linked / len(text)))
+                     + (LINKED_IN_ARTICLE if block.in_article else LINKED) * min(1.0, block.linked / len(text)))
             out.append((text, block.parent, score))
     return out
 
@@ -179,31 +198,35 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
             near[a] = {}
     if None not in label:
         return label
-    source, sink = n, n + 1
-    left: list[dict[int, float]] = [*near, {}, {}]
-    for a in range(n):
-        if label[a] is None:
-            left[source][a], left[a][source] = max(score[a], 0.0), 0.0
-            left[a][sink], left[sink][a] = max(-score[a], 0.0), 0.0
-    while True:
-        before = {source: source}
-        queue = deque([source])
-        while queue and sink not in before:
-            a = queue.popleft()
-            for b, capacity in left[a].items():
-                if capacity > 1e-9 and b not in before:
-                    before[b] = a
-                    queue.append(b)
-        if sink not in before:
-            return [a in before if label[a] is None else label[a] for a in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        flow = min(left[a][b] for a, b in path)
-        for a, b in path:
-            left[a][b] -= flow
-            left[b][a] += flow
+    # Each node with a positive score sends it along paths with room left to nodes with negative ones.  What can be
+    # reached from a node that cannot get rid of all of it is on the source's side, and no later path leads out of there.
+    for start in range(n):
+        while label[start] is None and score[start] > 1e-9:
+            before, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, capacity in near[a].items():
+                    if capacity > 1e-9 and b not in before and label[b] is None:
+                        before[b] = a
+                        if score[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                for a in before:
+                    label[a] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((before[b], b))
+                b = before[b]
+            flow = min(score[start], -score[end], *(near[a][b] for a, b in path))
+            score[start] -= flow
+            score[end] += flow
+            for a, b in path:
+                near[a][b] -= flow
+                near[b][a] += flow
+    return [bool(x) for x in label]
 
 
 def main_text(page: str | None) -> str:
@@ -217,7 +240,10 @@ def main_text(page: str | None) -> str:
         if parent in last:
             edges[last[parent], i] = edges.get((last[parent], i), 0.0) + SIBLING
         last[parent] = i
-    keep = minimum_cut([score for *_, score in blocks], edges)
+    scores = [score for *_, score in blocks]
+    keep = minimum_cut(scores, edges)
+    if not any(keep):  # a page of a few words, which speak for nothing
+        keep = minimum_cut([score - BIAS for score in scores], edges)
     return " ".join(text for (text, *_), kept in zip(blocks, keep) if kept)
 
 

@@ -120,6 +120,31 @@ def test_article_inside_a_layout_wrapper(wrapper):
     assert extraction.main_text(page) == f"{ARTICLE} {ARTICLE}"
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><div id='social-policy'><p>{ARTICLE}</p></div>", f"<body><div class='legal-news'><p>{ARTICLE}</p></div>",
+    f"<body><article><p title=it's>{ARTICLE}</p></article>", f"<body><article><p title='a > b' class=\"x\">{ARTICLE}</p></article>",
+    f"<body><p>{ARTICLE}</p>"])
+def test_plausible_markup_keeps_the_article(page):
+    assert extraction.main_text(page) == ARTICLE
+
+
+def test_short_pages_and_lists_of_sources():
+    assert extraction.main_text("<body><p>Short news.</p></body>") == "Short news."
+    assert extraction.main_text("<body><nav><p>Short menu.</p></nav></body>") == ""
+    sources = "<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>"
+    assert extraction.main_text(f"<article><p>{ARTICLE}</p>{sources}</article>") == ARTICLE + " First source Second source"
+    for name in ("social-links", "cookie-law-info", "comments", "ad-1", "header_top"):
+        assert extraction.main_text(f"<body><article><p>{ARTICLE}</p></article><div class='{name}'><p>{ARTICLE}</p></div>") == ARTICLE
+
+
+def test_many_short_lines_take_seconds():
+    import time
+    started = time.monotonic()
+    lines = [" ".join(["word"] * (1 + i * 7 % 11)) for i in range(100_000)]
+    text = extraction.main_text("<body>" + "".join(f"<p>{line}</p>" for line in lines))
+    assert time.monotonic() - started < 30 and len(text) > 100_000
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
