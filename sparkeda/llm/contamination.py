@@ -7,15 +7,15 @@ documents are read in half-overlapping windows of twice its size.  A run as
 long as an item then lies whole inside a window of which it is a good part.  A
 window that shares the minimum of one of ``HASHES`` hash functions with an item
 makes a candidate, and the share of the item's shingles found in the document
-decides.  The items travel to the documents, in blocks of bounded size, so
-documents are never shuffled.
+decides.  Items of fewer words than a shingle are looked for as a whole.  The
+items travel to the documents in blocks of bounded size, one after another, so
+documents are never shuffled and no process holds more than one block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkeda.llm.storage import free_name, stored
 from sparkeda.llm.text_arrays import chunks, mix, read_texts, shingles
 
 WORDS = 5
@@ -44,6 +45,14 @@ class ItemIndex:
         arrays = read_texts(texts, lower=True)
         keys, at = shingles(arrays, WORDS)
         owner = arrays.owner()[at]
+        #: For each number of words below ``WORDS``: hashes of the items that have so many, in order, and the items.
+        self.short = {}
+        for n in range(1, WORDS):
+            runs, first = shingles(arrays, n)
+            whole = np.flatnonzero(arrays.n_words[arrays.owner()[first]] == n)
+            order = whole[np.argsort(runs[whole])]
+            if len(order):
+                self.short[n] = runs[order], arrays.owner()[first[order]]
         self.sets = [np.unique(keys[a:b]) for a, b in
                      zip(*(np.searchsorted(owner, np.arange(len(texts)), side=s) for s in ("left", "right")))]
         by_class: dict[int, list[int]] = {}
@@ -62,6 +71,13 @@ class ItemIndex:
         """For each text: the items that it contains to a share of ``least``, with the share."""
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
         arrays = read_texts(texts, lower=True)
+        for n, (hashes, items) in self.short.items():
+            runs, at = shingles(arrays, n)
+            low, high = (np.searchsorted(hashes, runs, side=side) for side in ("left", "right"))
+            hit = np.flatnonzero(low < high)
+            owner = arrays.owner()[at[hit]]
+            for text, a, b in np.unique(np.stack((owner, low[hit], high[hit])), axis=1).T:
+                found[text] += [(int(i), 1.0) for i in items[a:b]]
         keys, at = shingles(arrays, WORDS)
         if not len(keys):
             return found
@@ -108,19 +124,30 @@ def with_items(docs: DataFrame, items: DataFrame, text: str = "text", into: str
     """Add an array of (item, containment) with the items that each document contains.
 
     Words are compared in lower case.  Containment is the share of an item's
-    distinct runs of five words that occur in the document.  Items of fewer
-    words have no such run and are never reported; null texts contain nothing.
-    All other columns and the number of rows stay as they are.
+    distinct runs of five words that occur in the document; items of fewer
+    words are contained if all of their words follow each other there.  Items
+    without a word are never reported, and null texts contain nothing.  A column
+    named ``into`` is replaced; all others and the number of rows stay as they
+    are.  With more than ``ITEMS_AT_ONCE`` items the documents are written once
+    and read again for each block of items.
     """
     key = items.schema[item_id].dataType.simpleString()
-    blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
-    found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block).select(item_id, item_text).collect()
-        own = [r for r in own if r[1]]
-        ids = [r[0] for r in own]
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r[1] for r in own]))
-
-        search = F.pandas_udf(_search(index, ids, least), f"array<struct<item:{key},containment:double>>")
-        found.append(search(text))
-    return docs.withColumn(into, reduce(lambda a, b: F.concat(a, b), found))
+    kind = f"array<struct<item:{key},containment:double>>"
+    n = math.ceil(items.count() / ITEMS_AT_ONCE)
+
+    def search(block: int) -> Callable:
+        own = items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(max(n, 1))) == block).select(item_id, item_text)
+        rows = [r for r in own.collect() if r[1]]
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r[1] for r in rows]))
+        return F.pandas_udf(_search(index, [r[0] for r in rows], least), kind)
+
+    if n <= 1:
+        return docs.withColumn(into, search(0)(text))
+    row, hits = free_name(docs, "_row"), free_name(docs, "_hits")
+    numbered = stored(docs.drop(into).withColumn(row, F.monotonically_increasing_id()), "documents")
+    found = None
+    for block in range(n):
+        own = stored(numbered.select(row, search(block)(text).alias(hits)).where(F.size(hits) > 0), "items")
+        found = own if found is None else found.union(own)
+    found = found.groupBy(row).agg(F.flatten(F.collect_list(hits)).alias(into))
+    return numbered.join(found, row, "left").withColumn(into, F.coalesce(into, F.array().cast(kind))).drop(row)

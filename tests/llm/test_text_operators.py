@@ -45,13 +45,20 @@ def runs(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_contained_items(spark):
+def phrase(text):
+    return f" {' '.join(WORD.findall((text or '').lower()))} "
+
+
+@pytest.mark.parametrize("at_once", [20_000, 3])
+def test_contained_items(spark, monkeypatch, at_once):
+    monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", at_once)
     filler = " ".join(f"f{i}" for i in range(4000))
-    items = [(1, LONG), (2, "Five words are just enough"), (3, "too short"), (4, None), (5, " ".join(f"q{i}" for i in range(30))),
+    items = [(1, LONG), (2, "Five words are just enough"), (3, "too short"), (4, None), (7, " "), (8, "Three of them"), (5, " ".join(f"q{i}" for i in range(30))),
              (6, " ".join(f"q{i}" for i in range(30)))]
+    sixth = items[-1][1]
     half = " ".join(f"q{i}" for i in range(15))
-    docs = [(1, filler + " " + LONG.upper() + "\n" + filler), (2, "so five\nwords are just  enough here"), (3, "too short"), (4, None),
-            (5, half + " " + filler), (6, filler + " x " + items[4][1]), (7, items[4][1].replace("q3 ", "other ")), (8, ""),
+    docs = [(1, filler + " " + LONG.upper() + "\n" + filler), (2, "so five\nwords are just  enough here"), (3, "was too  short, no: TOO SHORT"), (4, None), (10, "three of  them\nand three of them"), (11, "xthree of them"),
+            (5, half + " " + filler), (6, filler + " x " + sixth), (7, sixth.replace("q3 ", "other ")), (8, ""),
             (9, filler)]
     found = contamination.with_items(spark.createDataFrame(docs, "doc_id long, text string"),
                                      spark.createDataFrame(items, "item_id long, text string")).collect()
@@ -59,10 +66,10 @@ def test_contained_items(spark):
     want = {}
     for d, text in docs:
         for i, item in items:
-            share = len(runs(item) & runs(text)) / len(runs(item)) if runs(item) else 0
+            share = len(runs(item) & runs(text)) / len(runs(item)) if runs(item) else float(phrase(item) in phrase(text) and phrase(item) != "  ")
             if share >= 0.8:
                 want[d, i] = share
-    assert got == pytest.approx(want) and (1, 1) in want and (7, 5) in want and (5, 5) not in want
+    assert got == pytest.approx(want) and (1, 1) in want and (7, 5) in want and (5, 5) not in want and (3, 3) in want and (10, 8) in want
 
 
 def test_no_items(spark):
