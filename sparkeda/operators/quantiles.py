@@ -10,7 +10,8 @@ in one task.  ``exact_quantiles`` instead ranks values with a distributed sort:
 
 1. collapse repeated values into ``(keys, value, weight)`` with a map-side
    combined aggregate, so a value that fills a third of the table becomes one
-   row;
+   row; for the columns of one table, a sketch first brackets the wanted ranks
+   and everything outside collapses too (``near_wanted_ranks``);
 2. range-partition the distinct values; each slice holds a bounded share of
    them, and slices are ordered;
 3. total the weights per slice (a small table) and locate the slice that
@@ -36,6 +37,8 @@ from sparkeda.sources.workdir import stored
 
 VALUE = "value"
 SLICE_BYTES = 64 << 20
+#: Accuracy of the sketch that brackets the wanted ranks, and the least number of values for which it is used.
+ACCURACY, SKETCHED = 1000, 10_000
 
 
 def _n_slices(spark, num_slices, source: DataFrame | None = None) -> int:
@@ -55,10 +58,37 @@ def value_weights(long_df: DataFrame, keys) -> DataFrame:
     return long_df.groupBy(*keys, VALUE).agg(F.count(F.lit(1)).alias("w"))
 
 
+def near_wanted_ranks(long_df: DataFrame, keys, probs) -> DataFrame:
+    """``long_df`` with values far from all wanted ranks moved to the edge of the nearest bracket below.
+
+    A sketch of bounded size gives each wanted rank a bracket that surely holds
+    it, and moving what lies outside to an edge changes no rank inside.  So
+    nearly all rows collapse into a few values before anything is shuffled.
+    Groups of fewer than ``SKETCHED`` values stay as they are.
+    """
+    keys, margin = list(keys), 2.0 / ACCURACY
+    probs = sorted(set(map(float, probs)))
+    edges = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = long_df.groupBy(*keys).agg(F.percentile_approx(VALUE, edges, ACCURACY).alias("_edge"), F.count(VALUE).alias("_n"))
+    value, moved = F.col(VALUE), None
+    for i, p in enumerate(probs):
+        low = F.col("_edge")[2 * i] if p > margin else F.lit(float("-inf"))
+        high = F.col("_edge")[2 * i + 1] if p < 1 - margin else F.lit(float("inf"))
+        inside = F.least(value, high)
+        moved = F.greatest(inside, low) if moved is None else F.when(value >= low, inside).otherwise(moved)
+    kept = F.when(F.col("_n") < SKETCHED, value).otherwise(moved)
+    return long_df.join(F.broadcast(sketch), keys).select(*keys, kept.cast(long_df.schema[VALUE].dataType).alias(VALUE))
+
+
+def _weights_near_ranks(long_df: DataFrame, keys, probs) -> DataFrame:
+    """Distinct values with their counts, few of them where the groups are the columns of one table."""
+    return value_weights(near_wanted_ranks(long_df, keys, probs) if list(keys) == ["col_idx"] else long_df, list(keys))
+
+
 def exact_quantiles(long_df: DataFrame, keys, probs, num_slices=None) -> DataFrame:
     """``(keys..., p, quantile, n)`` for every key with at least one value."""
     slices = _n_slices(long_df.sparkSession, num_slices, long_df)
-    return quantiles_from_weights(value_weights(long_df, list(keys)), keys, probs, slices)
+    return quantiles_from_weights(_weights_near_ranks(long_df, keys, probs), keys, probs, slices)
 
 
 def _rank_hits(dv: DataFrame, keys, probs, num_slices=None) -> DataFrame:
@@ -123,7 +153,7 @@ def quantiles_from_weights(dv: DataFrame, keys, probs, num_slices=None) -> DataF
 def exact_quantiles_wide(long_df: DataFrame, keys, probs, names, num_slices=None) -> DataFrame:
     """``(keys..., <name per p>)``: exact quantiles as columns, one row per key with values."""
     slices = _n_slices(long_df.sparkSession, num_slices, long_df)
-    return quantiles_wide_from_weights(value_weights(long_df, list(keys)), keys, probs, names, slices)
+    return quantiles_wide_from_weights(_weights_near_ranks(long_df, keys, probs), keys, probs, names, slices)
 
 
 def quantiles_wide_from_weights(dv: DataFrame, keys, probs, names, num_slices=None) -> DataFrame:
