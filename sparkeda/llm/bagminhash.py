@@ -98,6 +98,32 @@ def similarities(left: list[str], right: list[str]) -> np.ndarray:
     return common / np.maximum(np.bincount(pair, counts, n) - common, 1)
 
 
+def cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of each element of each multiset; one that occurs ``w`` times is ``w`` different ones."""
+    text, keys, counts = bags(texts)
+    level = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(text, counts), mix(np.repeat(keys, counts) + level.astype(np.uint64) * _NEXT)
+
+
+def rarest(texts: list[str], load: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash, leads, size) of each text's rarest elements, as many as a similar text must share one of.
+
+    ``load`` counts elements by hash, modulo its length, and so orders them
+    from rare to common in the same way for all texts.  If two texts have a
+    similarity of ``least``, the first that they share lies among the returned
+    ones of both, and ``leads`` in the one with fewer elements.
+    """
+    text, hashes = cells(texts)
+    order = np.lexsort((hashes, load[(hashes % np.uint64(len(load))).astype(np.int64)], text))
+    text, hashes = text[order], hashes[order]
+    size = np.bincount(text, minlength=len(texts))[text]
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    # so many elements must be shared with any text, and with one that is not smaller
+    any_, larger = (np.ceil(share * size - 1e-9) for share in (least, 2 * least / (1 + least)))
+    kept = place <= size - any_
+    return text[kept], hashes[kept], (place <= size - larger)[kept], size[kept]
+
+
 def cross_similarities(texts: list[str], left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
     """Exact weighted Jaccard similarity of each text of ``left`` with each of ``right`` (places in ``texts``).
 
@@ -105,15 +131,13 @@ def cross_similarities(texts: list[str], left: np.ndarray, right: np.ndarray, co
     An element that occurs ``w`` times counts as ``w`` different ones, so that
     common weights are a matrix product, taken over ``columns`` elements at once.
     """
-    text, keys, counts = bags(texts)
-    weight = np.bincount(text, counts, len(texts))
-    level = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    text, cells = np.repeat(text, counts), mix(np.repeat(keys, counts) + level.astype(np.uint64) * _NEXT)
-    order = np.argsort(cells)
-    text, cells = text[order], cells[order]
-    new = np.concatenate(([True], cells[1:] != cells[:-1])) if len(cells) else np.empty(0, bool)
+    text, hashes = cells(texts)
+    weight = np.bincount(text, minlength=len(texts))
+    order = np.argsort(hashes)
+    text, hashes = text[order], hashes[order]
+    new = np.concatenate(([True], hashes[1:] != hashes[:-1])) if len(hashes) else np.empty(0, bool)
     column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1 if len(cells) else new
+    shared = np.bincount(column)[column] > 1 if len(hashes) else new
     text, column = text[shared], np.cumsum(new[shared]) - 1
     common = np.zeros((len(left), len(right)))
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, columns):

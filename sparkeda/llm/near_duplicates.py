@@ -8,11 +8,16 @@ texts is not compared pair by pair:
 1. Each text is compared with the bucket's most central one, that is the one
    that meets others most often.  This settles groups of near copies of any
    size with one comparison for each text and centre.
-2. What is still in different classes is compared completely: pair by pair in
-   buckets of up to ``SMALL`` texts, and in larger ones by matrix products over
-   blocks of texts, without the pairs inside the bucket's largest class.
-
-So any two texts that share a band are in one class or were compared.
+2. What is still in different classes of a bucket of up to ``SMALL`` texts is
+   compared pair by pair.
+3. The unsettled texts of larger buckets meet again by their rarest shingles.
+   Similar texts share one of these (a prefix filter), and it stands especially
+   far in front in the smaller text.  Texts that have only a template in common
+   meet nowhere, so a family of them costs no more than its number of texts.
+   Where many texts do share a rare shingle, they are compared by matrix
+   products over blocks, without the pairs inside the largest class.
+
+So any two similar texts that share a band are in one class or were compared.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.llm.bagminhash import band_keys, cross_similarities, signatures, similarities
+from sparkeda.llm.bagminhash import band_keys, cells, cross_similarities, rarest, signatures, similarities
 from sparkeda.llm.components import components
 from sparkeda.llm.storage import stored
 from sparkeda.llm.text_arrays import chunks
@@ -35,6 +40,8 @@ SMALL = 24
 BLOCK = 256
 #: Bits of the map that finds candidates' texts (4 MB).
 MARKS = 1 << 25
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 18
 
 
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -79,6 +86,50 @@ def _paired(members: DataFrame, bucket: str) -> DataFrame:
     return members.join(other, bucket).where("node < b and class <> _class").select(F.col("node").alias("a"), "b")
 
 
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(bucket, node, class, elements, leads, size): texts by the rare shingles that they share with another class.
+
+    ``members`` has distinct (node, class).  Only shingles that lead in one of
+    their texts are kept, see ``bagminhash.rarest``.
+    """
+    bodies = stored(members.join(_likely(texts, members, "node"), "node"), "unsettled-bodies")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                total += np.bincount((cells(part)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        places = np.flatnonzero(total)
+        yield pd.DataFrame({"place": places, "n": total[places]})
+
+    found = bodies.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    load = np.zeros(COUNTERS, np.int64)
+    load[found["place"]] = found["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(load)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = 0
+            for part in chunks(batch["text"]):
+                own = batch.iloc[at : at + len(part)]
+                at += len(part)
+                text, keys, leads, size = rarest(part, shared.value, least)
+                yield pd.DataFrame({"bucket": keys.view(np.int64), "node": own["node"].to_numpy()[text],
+                                    "class": own["class"].to_numpy()[text], "elements": size, "leads": leads})
+
+    kind = texts.schema["node"].dataType.simpleString()
+    keys = stored(bodies.mapInPandas(choose, f"bucket long, node {kind}, class {kind}, elements long, leads boolean"), "rare-shingles")
+    leading = keys.where("leads").select("bucket").distinct()
+    return stored(_sized(keys.join(leading, "bucket"), "bucket"), "met-again")
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs in different classes of small buckets whose smaller text the shingle leads in."""
+    other = members.select("bucket", F.col("node").alias("b"), F.col("class").alias("_class"), F.col("elements").alias("_elements"))
+    return (members.where("leads").join(other, "bucket").where("class <> _class and elements <= _elements")
+            .select(F.col("node").alias("a"), "b"))
+
+
 def _crossed(members: DataFrame) -> DataFrame:
     """Members of large buckets, dealt to cells so that any two of different classes meet in one.
 
@@ -165,11 +216,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     unsettled = stored(_sized(members, "bucket"), "unsettled")
     small = _paired(unsettled.where(F.col("size") <= SMALL), "bucket")
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    large = stored(unsettled.where(F.col("size") > SMALL).select("node", "class").distinct(), "unsettled")
+    again = _by_rare_shingles(large, texts, least)
+    small = small.union(_led(again.where(F.col("size") <= SMALL)))
     rest = stored(small.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                   .join(tested, ["a", "b"], "left_anti"), "pairs")
-    cells = stored(_crossed(unsettled.where(F.col("size") > SMALL)), "cells")
+    blocks = stored(_crossed(again.where(F.col("size") > SMALL)), "cells")
     kind = texts.schema["node"].dataType.simpleString()
-    crossed = (cells.join(_likely(texts, cells, "node"), "node").groupBy("bucket", "low", "high")
+    crossed = (blocks.join(_likely(texts, blocks, "node"), "node").groupBy("bucket", "low", "high")
                .applyInPandas(_class_links(least), f"a {kind}, b {kind}"))
     more = stored(_verified(rest, texts, least).select("a", "b").union(crossed), "links")
     if not more.isEmpty():

@@ -176,6 +176,37 @@ def test_near_duplicates_in_a_large_family_on_one_template(spark, monkeypatch, b
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_similar_texts_share_a_rare_shingle():
+    rng = random.Random(12)
+    base = words(rng, 80)
+    texts = []
+    for _ in range(60):
+        own = list(base) * rng.choice((1, 1, 2))
+        for k in rng.sample(range(len(own)), rng.randint(0, 3)):
+            own[k] = "edited"
+        texts.append(" ".join(own + words(rng, rng.randint(0, 14))))
+    load = np.bincount((bagminhash.cells(texts)[1] % np.uint64(64)).astype(int), minlength=64)
+    text, keys, leads, size = bagminhash.rarest(texts, load, 0.8)
+    own = lambda i, rows: set(keys[(text == i) & rows].tolist())
+    elements = dict(zip(text.tolist(), size.tolist()))
+    similar = 0
+    for a, b in itertools.combinations(range(60), 2):
+        if bagminhash.similarities([texts[a]], [texts[b]])[0] >= 0.8:
+            a, b = sorted((a, b), key=elements.get)
+            assert own(a, leads) & own(b, text >= 0)
+            similar += 1
+    assert similar > 50
+
+
+def test_texts_on_one_template_do_not_meet_again(spark):
+    rng = random.Random(10)
+    template = words(rng, 175)
+    texts = [(i, i, " ".join(template + words(rng, 29))) for i in range(900)]  # 0.75 alike
+    rows = spark.createDataFrame(texts, "node long, class long, text string")
+    again = near_duplicates._by_rare_shingles(rows.select("node", "class"), rows.select("node", "text"), 0.8)
+    assert again.count() < 900
+
+
 def test_cross_similarities():
     rng = random.Random(9)
     base = words(rng, 60)
