@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkeda.llm.bagminhash import band_keys, cells, cross_similarities, rarest, signatures, similarities
@@ -119,8 +119,7 @@ def _by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> Dat
 
     kind = texts.schema["node"].dataType.simpleString()
     keys = stored(bodies.mapInPandas(choose, f"bucket long, node {kind}, class {kind}, elements long, leads boolean"), "rare-shingles")
-    leading = keys.where("leads").select("bucket").distinct()
-    return stored(_sized(keys.join(leading, "bucket"), "bucket"), "met-again")
+    return stored(_sized(keys, "bucket", F.max("leads")), "met-again")
 
 
 def _led(members: DataFrame) -> DataFrame:
@@ -165,10 +164,14 @@ def _class_links(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return links
 
 
-def _sized(members: DataFrame, bucket: str) -> DataFrame:
-    """Members of buckets with two classes or more, with the bucket's number of rows."""
-    sizes = (members.groupBy(bucket).agg(F.count("*").alias("size"), F.min("class").alias("_low"), F.max("class").alias("_high"))
-             .where("_low <> _high").select(bucket, "size"))
+def _sized(members: DataFrame, bucket: str, wanted: Column | None = None) -> DataFrame:
+    """Members of buckets with two classes or more, with the bucket's number of rows.
+
+    ``wanted`` is an aggregate over a bucket that must be true as well.
+    """
+    sizes = (members.groupBy(bucket).agg(F.count("*").alias("size"), F.min("class").alias("_low"), F.max("class").alias("_high"),
+                                         (F.lit(True) if wanted is None else wanted).alias("_wanted"))
+             .where("_low <> _high and _wanted").select(bucket, "size"))
     return members.drop("size").join(sizes, bucket)
 
 
