@@ -42,6 +42,7 @@ BLOCK = 256
 MARKS = 1 << 25
 #: Counters that tell common shingles from rare ones.
 COUNTERS = 1 << 18
+_MOST = np.iinfo(np.int64).max
 
 
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -86,39 +87,54 @@ def _paired(members: DataFrame, bucket: str) -> DataFrame:
     return members.join(other, bucket).where("node < b and class <> _class").select(F.col("node").alias("a"), "b")
 
 
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[str]]]:
+    """Rows with their texts, a bounded number of characters at a time."""
+    for batch in batches:
+        at = 0
+        for part in chunks(batch["text"]):
+            yield batch.iloc[at : at + len(part)], part
+            at += len(part)
+
+
 def _by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(bucket, node, class, elements, leads, size): texts by the rare shingles that they share with another class.
 
     ``members`` has distinct (node, class).  Only shingles that lead in one of
     their texts are kept, see ``bagminhash.rarest``.
     """
-    bodies = stored(members.join(_likely(texts, members, "node"), "node"), "unsettled-bodies")
+    bodies = stored(members.join(_likely(texts, members, "node"), "node").withColumn("code", F.xxhash64("class")), "unsettled-bodies")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                total += np.bincount((cells(part)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        places = np.flatnonzero(total)
-        yield pd.DataFrame({"place": places, "n": total[places]})
-
-    found = bodies.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    load = np.zeros(COUNTERS, np.int64)
-    load[found["place"]] = found["n"]
-    shared = texts.sparkSession.sparkContext.broadcast(load)
+        total, low, high = np.zeros(COUNTERS, np.int64), np.full(COUNTERS, _MOST), np.full(COUNTERS, -_MOST)
+        for batch, part in _parts(batches):
+            text, hashes = cells(part)
+            place, code = _place(hashes), batch["code"].to_numpy()[text]
+            total += np.bincount(place, minlength=COUNTERS)
+            np.minimum.at(low, place, code)
+            np.maximum.at(high, place, code)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"place": used, "n": total[used], "low": low[used], "high": high[used]})
+
+    found = (bodies.select("text", "code").mapInPandas(count, "place long, n long, low long, high long")
+             .groupBy("place").agg(F.sum("n").alias("n"), (F.min("low") != F.max("high")).alias("mixed")).toPandas())
+    load, mixed = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, bool)
+    load[found["place"]], mixed[found["place"]] = found["n"], found["mixed"]
+    shared = texts.sparkSession.sparkContext.broadcast((load, mixed))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = 0
-            for part in chunks(batch["text"]):
-                own = batch.iloc[at : at + len(part)]
-                at += len(part)
-                text, keys, leads, size = rarest(part, shared.value, least)
-                yield pd.DataFrame({"bucket": keys.view(np.int64), "node": own["node"].to_numpy()[text],
-                                    "class": own["class"].to_numpy()[text], "elements": size, "leads": leads})
+        load, mixed = shared.value
+        for own, part in _parts(batches):
+            text, keys, leads, size = rarest(part, load, least)
+            met = mixed[_place(keys)]  # shingles of a single class lead nowhere
+            yield pd.DataFrame({"bucket": keys[met].view(np.int64), "node": own["node"].to_numpy()[text[met]],
+                                "class": own["class"].to_numpy()[text[met]], "elements": size[met], "leads": leads[met]})
 
     kind = texts.schema["node"].dataType.simpleString()
-    keys = stored(bodies.mapInPandas(choose, f"bucket long, node {kind}, class {kind}, elements long, leads boolean"), "rare-shingles")
+    keys = stored(bodies.drop("code").mapInPandas(choose, f"bucket long, node {kind}, class {kind}, elements long, leads boolean"), "rare-shingles")
     return stored(_sized(keys, "bucket", F.max("leads")), "met-again")
 
 
