@@ -99,8 +99,3 @@ def split_text(s: Column) -> Column:
 def generated_at() -> Column:
     """Report timestamp; the only clock reading in the library."""
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
-
-
-def name_lookup(names: list[str], idx: Column) -> Column:
-    """Map a 0-based column index back to its name without a join."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), idx + F.lit(1))

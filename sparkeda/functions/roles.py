@@ -41,7 +41,3 @@ def categorical_columns(df: DataFrame, cols=None) -> list[str]:
     wanted = None if cols is None else set(cols)
     return [f.name for f in df.schema.fields
             if is_categorical_type(f.dataType) and (wanted is None or f.name in wanted)]
-
-
-def field_type(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType
