@@ -99,3 +99,14 @@ def split_text(s: Column) -> Column:
 def generated_at() -> Column:
     """Report timestamp; the only clock reading in the library."""
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+
+
+def row_key(df, names: list[str] | None = None) -> list[Column]:
+    """Two 64-bit hashes ``k1`` and ``k2`` that are equal for equal rows, with NaN and null alike.
+
+    Together they are 128 bits: among 10^13 unlike rows, two share a key with a
+    probability of about 10^-13.  Hashes skip nulls, so their places are hashed too.
+    """
+    values = [present(df, n) for n in (df.columns if names is None else names)]
+    gaps = F.concat(F.lit(""), *[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    return [F.xxhash64(gaps, *values).alias("k1"), F.xxhash64(F.lit(1), *reversed(values), gaps).alias("k2")]

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkeda.functions.expressions import pct, present, round_half_even
+from sparkeda.functions.expressions import is_missing, pct, present, round_half_even, row_key
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators.cleaning import _check_groupable, _positional
 from sparkeda.operators.long_form import COL_IDX, names_frame, numeric_long
@@ -30,20 +31,23 @@ def overview(df: DataFrame) -> DataFrame:
 def quality_summary(df: DataFrame) -> DataFrame:
     """``(n_rows, n_columns, missing_cells, duplicate_rows)``.
 
-    Rows are grouped by their whole content (NaN folded into null, so missing
-    equals missing).  The grouping is map-side combined, so heavily repeated
-    rows cost one entry per task.  ``duplicate_rows`` is rows minus groups.
+    Rows are grouped by a 128-bit key of their whole content (NaN folded into
+    null, so missing equals missing; see ``row_key``), so only keys and counts are
+    shuffled, however wide the rows are.  Arrays and structs are compared whole,
+    because hashes skip the nulls inside them.  The grouping is map-side combined,
+    so heavily repeated rows cost one entry per task.  ``duplicate_rows`` is rows
+    minus groups.
     """
     _check_groupable(df)
     pos = _positional(df)
-    keys = [present(pos, f"c{i}").alias(f"c{i}") for i in range(len(df.columns))]
-    grouped = pos.select(*keys).groupBy(*[f"c{i}" for i in range(len(df.columns))]) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    row_missing = sum((F.col(f"c{i}").isNull().cast("long") for i in range(len(df.columns))),
-                      F.lit(0).cast("long"))
+    nested = [f.name for f in pos.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType))]
+    row_missing = sum((is_missing(pos, n).cast("long") for n in pos.columns), F.lit(0).cast("long"))
+    grouped = pos.select(*row_key(pos, [n for n in pos.columns if n not in nested]), *nested,
+                         row_missing.alias("_missing")) \
+        .groupBy("k1", "k2", *nested).agg(F.count(F.lit(1)).alias("_n"), F.sum("_missing").alias("_missing"))
     return grouped.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.col("_n") * row_missing), F.lit(0)).cast("long").alias("missing_cells"),
+        F.coalesce(F.sum("_missing"), F.lit(0)).cast("long").alias("missing_cells"),
         F.count(F.lit(1)).alias("_groups"),
     ).select("n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"),
              "missing_cells", (F.col("n_rows") - F.col("_groups")).alias("duplicate_rows"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expressions import is_missing, pct, present, round_half_even
+from sparkeda.functions.expressions import is_missing, pct, present, round_half_even, row_key
 from sparkeda.functions.roles import categorical_columns, numeric_columns
 from sparkeda.operators import insights
 from sparkeda.operators.moments import SCHEMA as MOMENTS
@@ -22,17 +22,6 @@ PAIRS = f"column_1 string, column_2 string, {MOMENTS}"
 ROWS = "k1 long, k2 long, n long"
 
 
-def row_key(df: DataFrame) -> list[Column]:
-    """Two 64-bit hashes ``k1`` and ``k2`` that are equal for equal rows, with NaN and null alike.
-
-    Together they are 128 bits, so unlike rows share a key about once in 10^19
-    pairs of 10^19 rows.  Hashes skip nulls, so their places are hashed too.
-    """
-    values = [present(df, n) for n in df.columns]
-    gaps = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
-    return [F.xxhash64(gaps, *values).alias("k1"), F.xxhash64(F.lit(1), *reversed(values), gaps).alias("k2")]
-
-
 def column_gaps(df: DataFrame) -> DataFrame:
     """Rows and missing cells of each column."""
     counts = df.agg(F.count("*").alias("n"), *[F.count_if(is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(df.columns)])
