@@ -19,7 +19,7 @@ from sparkeda.llm.vectors import integer_vectors
 from sparkeda.sources.tables import table_path
 
 SHARDS = 24
-URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

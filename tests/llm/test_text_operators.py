@@ -168,7 +168,7 @@ def test_minimum_cut_is_minimal():
         assert cost(extraction.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def test_url_rules_and_reputation(spark):
@@ -182,7 +182,7 @@ def test_url_rules_and_reputation(spark):
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows}
     assert len(rows) == len(pages)
     assert got[0] == ("a.example.org", "/es/5", "example.org/es/", "block")
-    assert got[1] == ("example.org", "/en/12", "example.org/en/1", "allow")
+    assert got[1] == ("example.org", "/en/12", "example.org/en/1", "block")
     assert got[2][:3] == ("example.org", "", None)
     assert got[3][:3] == got[4][:3] == ("", "", None)
     assert got[5] == ("x.com", "/de/1", "com/de/", "block") and got[6][:3] == ("x.com", "", None)
@@ -206,3 +206,14 @@ def test_hosts_are_judged_by_the_documents_that_their_urls_name(spark, tmp_path)
     rows = queries.url_verdicts(spark, str(tmp_path)).collect()
     assert len(rows) == 600
     assert {r["page_id"] for r in rows if r["verdict"] == "block"} == set(range(60))
+
+
+def test_url_rules_of_the_corpus(spark, tmp_path):
+    want = {"http://a.org/": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"),
+            "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+            "http://a.com/fr/1": ("com/fr/", "allow"), "http://a.com/de/1": ("com/de/", "block")}
+    pages = [(i, url, "") for i, url in enumerate(want)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(want.values()))
