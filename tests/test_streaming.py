@@ -56,6 +56,13 @@ def test_dedupe_sink_survives_restart(spark, sf001):
     assert profile.quality_summary(got).collect()[0].duplicate_rows == 0
 
 
+def test_dedupe_sink_reads_a_table_in_part_files(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id % 40 AS txn_id", "CAST(id % 40 AS double) AS revenue")
+    rows.repartition(3).write.parquet(f"{tmp_path}/shop_txn.parquet")
+    got = [r.txn_id for r in jobs.txn_stream_dedupe_sink(spark, str(tmp_path)).collect()]
+    assert sorted(got) == list(range(40))
+
+
 def test_value_counts_in_batches(spark, sf001):
     folder = split_table(f"{sf001}/shop_txn.parquet", "shop_txn", 3)
     got = jobs.value_count_stream(jobs.table_stream(spark, folder, "shop_txn-*.parquet", 1),
