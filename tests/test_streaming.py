@@ -116,6 +116,16 @@ def test_upload_profiles_in_batches(spark, sf001):
     assert_same_rows(got, want)
 
 
+def test_upload_profiles_of_a_table_in_part_files(spark, tmp_path):
+    rows = [(i, 1, f"{i}.csv", False, False, "None", "a,b\n1,x\n,y\n") for i in range(6)]  # made up for this test
+    spark.createDataFrame(rows, "upload_id long, owner_id long, file_name string, remove_duplicates boolean, "
+                          "drop_missing boolean, fill_method string, body string") \
+        .repartition(3).write.parquet(f"{tmp_path}/csv_uploads.parquet")
+    got = [(r.upload_id, r.column_name, r.missing_count, r.row_count)
+           for r in jobs.upload_stream_profile(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [(i, name, missing, 2) for i in range(6) for name, missing in (("a", 1), ("b", 0))]
+
+
 def test_upload_stream_quarantines_unreadable_files(spark, sf001):
     from sparkeda.plans import uploads
     folder = split_table(f"{sf001}/csv_uploads.parquet", "uploads", 2)
