@@ -26,12 +26,13 @@ from sparkeda.llm.ranks import with_rank
 from sparkeda.llm.storage import free_name, stored
 
 CAPACITY = 4096
-CACHED_WORDS = 400_000
+#: Words after which those not seen since the last such point are forgotten.
+CACHED_WORDS = 60_000
 _OUT_BYTES = 8_000_000
 
 
 class WordTokens(dict):
-    """Token ids of a word, as little-endian 32-bit bytes, worked out once for each word.
+    """Token ids of a word, as little-endian 32-bit bytes, kept while the word keeps coming.
 
     For a tokenizer that drops white space and never joins characters across it.
     """
@@ -39,6 +40,7 @@ class WordTokens(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._marks = {mark: self._encode(mark) for mark in ".,"}
@@ -46,7 +48,15 @@ class WordTokens(dict):
     def _encode(self, text: str) -> bytes:
         return b"".join(i.to_bytes(4, "little") for i in self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def forget(self) -> None:
+        """Drop the words that were not used since the last call."""
+        self._older = dict(self)
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
+        if word in self._older:
+            self[word] = ids = self._older.pop(word)
+            return ids
         end = self._marks.get(word[-1], b"")
         core = word[:-1] if end else word
         plain = core.lower()
@@ -104,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
                     yield flush()
                     rows, pieces, starts, ids, size = [], [], [], [], 0
                 if len(words) > CACHED_WORDS:
-                    words.clear()
+                    words.forget()
             if rows:
                 yield flush()
 
