@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from sparkeda.llm.samples import thinned
 from sparkeda.llm.storage import stored
 from sparkeda.llm.vector_tree import VectorTree
-from sparkeda.llm.vectors import CELL, dealt, first_of_each, matrix, pair, stretches
-
-#: Most rows that the split points are chosen from, and rows of a leaf; larger leaves are dealt to several tasks.
-SAMPLE, LEAF = 20_000, 256
+from sparkeda.llm.vectors import dealt, every, first_of_each, lightest, matrix, pair, stretches
+
+#: Most rows that the split points are chosen from, and rows of a leaf; those of large tables hold more.
+SAMPLE, LEAF, LEAVES = 20_000, 256, 256
+#: Most rows of a leaf, and about as many queries, that meet in one task; the others are dealt to further tasks.
+HELD = 32_768
+#: Copies of queries that are handed on at once.
+VISITS = 8_192
 NO_LIMIT = 1 << 52
 ASKED = "id long, label string, vector array<long>, lows array<long>, highs array<long>"
 
@@ -34,7 +38,7 @@ class _Search:
         n = rows.count()
         sample = thinned(rows.select("id", "vector"), "id", SAMPLE).orderBy("id").select("vector").toPandas()["vector"]
         width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-        leaf = max(16, LEAF * len(sample) // max(n, 1))
+        leaf = max(16, max(LEAF, n // LEAVES) * len(sample) // max(n, 1))
         tree = VectorTree(matrix(sample, width), leaf) if len(sample) else VectorTree(np.zeros((1, width)), 1)
         shared = rows.sparkSession.sparkContext.broadcast(tree)
 
@@ -53,7 +57,7 @@ class _Search:
         self.width, self.tree = width, rows.sparkSession.sparkContext.broadcast(tree)
         placed = stored(rows.mapInPandas(place, "id long, label string, vector array<long>, leaf long"), "leaves")
         wide = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        lot = min(max(LEAF, n // wide), CELL)
+        lot = min(max(LEAF, n // wide), HELD)
         self.lots = stored(placed.groupBy("leaf").agg(F.ceil(F.count("*") / lot).alias("lots")), "lots")
         self.rows = stored(placed.join(F.broadcast(self.lots), "leaf").withColumn("lot", F.pmod(F.xxhash64("id"), "lots")),
                            "lots").drop("lots")
@@ -68,41 +72,52 @@ class _Search:
                 if home:
                     yield batch.assign(leaf=tree.value.leaf_of(x))
                     continue
-                query = np.repeat(np.arange(len(batch)), batch["lows"].map(len))
-                if len(query):
-                    low, high = (np.concatenate(batch[c].to_list()).astype(float) for c in ("lows", "highs"))
-                    at, leaf = tree.value.search(x[query], np.where(low <= -NO_LIMIT, -np.inf, low), high)
-                    pairs = np.unique(np.stack((query[at], leaf)), axis=1)
-                    yield batch.iloc[pairs[0]].assign(leaf=pairs[1])
+                places = batch["lows"].map(len)
+                for part in stretches(len(batch), tree.value.leaves * max(places, default=1)):
+                    own = batch.iloc[part]
+                    query = np.repeat(np.arange(len(own)), places.iloc[part])
+                    if len(query):
+                        low, high = (np.concatenate(own[c].to_list()).astype(float) for c in ("lows", "highs"))
+                        at, leaf = tree.value.search(x[part][query], np.where(low <= -NO_LIMIT, -np.inf, low), high)
+                        query, leaf = np.divmod(np.unique(query[at] * tree.value.leaves + leaf), tree.value.leaves)
+                        for i in range(0, len(leaf), VISITS):
+                            yield own.iloc[query[i:i + VISITS]].assign(leaf=leaf[i:i + VISITS])
 
         return queries.mapInPandas(visits, f"{ASKED}, leaf long")
 
     def best(self, queries: DataFrame, same_label: bool, k: int, home: bool = False) -> DataFrame:
-        """(id, place, row, score, rank): the ``k`` best rows inside each window of each query, or those of its own leaf."""
+        """(id, place, row, score, rank): the ``k`` best rows inside each window of each query, or those of its part of its own leaf."""
         def look(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
             found = [pd.DataFrame({"id": [], "place": [], "row": [], "score": []})]
             if asked.empty or held.empty:
                 return found[0]
-            q, x = pair(asked["vector"], held["vector"])
+            q, x = lightest(*pair(asked["vector"], held["vector"]))
             ids, rows = asked["id"].to_numpy(), held["id"].to_numpy()
-            labels, other = asked["label"].to_numpy(), held["label"].to_numpy()
+            labels = pd.factorize(pd.concat([asked["label"], held["label"]]))[0].astype(np.int32)
+            labels, other = labels[:len(q)], labels[len(q):]
+            places = asked["lows"].map(len).max()
+            lows, highs = (np.array([[*own, *[none] * (places - len(own))] for own in asked[c]], float)
+                           for c, none in (("lows", np.inf), ("highs", -np.inf)))
+            lowest = lows.min(axis=1, keepdims=True).astype(q.dtype)
             for part in stretches(len(q), len(x)):
                 score = q[part] @ x.T
-                fits = ((labels[part, None] == other) == same_label) & (ids[part, None] != rows)
-                lows, highs = asked["lows"].iloc[part], asked["highs"].iloc[part]
-                for place in range(max(map(len, lows))):
-                    low, high = (np.array([w[place] if place < len(w) else none for w in own])
-                                 for own, none in ((lows, 1), (highs, 0)))
-                    a, b = np.nonzero(fits & (score >= low[:, None]) & (score <= high[:, None]))
-                    top = first_of_each(a, score[a, b], rows[b], k)
-                    a, b = a[top], b[top]
-                    found.append(pd.DataFrame({"id": ids[part][a], "place": place, "row": rows[b],
-                                               "score": score[a, b].astype(np.int64)}))
+                a, b = np.nonzero((score >= lowest[part]) & ((labels[part, None] == other) == same_label))
+                score, a = score[a, b].astype(np.int64), a + part.start
+                for place in range(places):
+                    fits = np.flatnonzero((score >= lows[a, place]) & (score <= highs[a, place]) & (ids[a] != rows[b]))
+                    top = fits[first_of_each(a[fits], score[fits], rows[b[fits]], k)]
+                    found.append(pd.DataFrame({"id": ids[a[top]], "place": place, "row": rows[b[top]], "score": score[top]}))
             return pd.concat(found)
 
-        visits = (self._leaves(queries, home).join(F.broadcast(self.lots), "leaf")
-                  .withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1))).drop("lots"))
-        found = visits.groupBy("leaf", "lot").cogroup(self.rows.groupBy("leaf", "lot")).applyInPandas(
+        visits, rows = self._leaves(queries, home).join(F.broadcast(self.lots), "leaf"), self.rows
+        if home:  # the rows dealt to the same task as the query are enough for a limit
+            visits, keys = visits.withColumn("lot", F.pmod(F.xxhash64("id"), "lots")), ["leaf", "lot"]
+        else:
+            blocks, keys = max(1, -(-queries.count() // HELD)), ["leaf", "lot", "block"]
+            visits = (visits.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)))
+                      .withColumn("block", dealt("id", blocks)))
+            rows = rows.withColumn("block", every(blocks))
+        found = visits.drop("lots").groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(
             look, "id long, place int, row long, score long")
         rank = F.row_number().over(Window.partitionBy("id", "place").orderBy(F.desc("score"), "row"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -48,6 +48,12 @@ def pair(queries: pd.Series, rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return (q if q.shape[1] == x.shape[1] else matrix(queries, x.shape[1])), x
 
 
+def lightest(q: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices of whole numbers in single precision, if their inner products stay exact in it."""
+    longest = [np.einsum("ij,ij->i", m, m).max(initial=0) for m in (q, x)]
+    return (q.astype(np.float32), x.astype(np.float32)) if longest[0] * longest[1] < 2.0 ** 48 else (q, x)
+
+
 def stretches(n: int, across: int) -> Iterator[slice]:
     """Parts of ``n`` queries whose scores with ``across`` rows fit the limit."""
     step = max(1, SCORES // max(across, 1))

@@ -87,6 +87,17 @@ def test_hard_negatives(spark, n):
     assert {tuple(r) for r in got.collect()} == negatives_by_hand(rows, np.floor(v * 256).astype(int), 3, 4)
 
 
+def test_hard_negatives_keep_few_queries_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "HELD", 40)
+    v = clustered(700, 10, seed=6)
+    rows = [(i, i % 3) for i in range(700)]
+    table = spark.createDataFrame([(i, [float(c) for c in v[i]], label) for i, label in rows],
+                                  "vec_id long, embedding array<double>, label int")
+    whole = vectors.integer_vectors(table, "embedding", 256)
+    got = hard_negatives.hard_negatives(whole, F.col("vec_id") % 7 == 0, 3, 4)
+    assert {tuple(r) for r in got.collect()} == negatives_by_hand(rows, np.floor(v * 256).astype(int), 3, 4)
+
+
 def test_hard_negatives_of_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<long>, label int")
     assert hard_negatives.hard_negatives(empty, F.lit(True)).count() == 0
