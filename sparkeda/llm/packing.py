@@ -12,10 +12,14 @@ dealt to it by their rank among pieces of equal length.
 
 from __future__ import annotations
 
+import os
+import string
+import struct
 import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -26,13 +30,12 @@ from sparkeda.llm.ranks import with_rank
 from sparkeda.llm.storage import free_name, stored
 
 CAPACITY = 4096
-#: Words after which those not seen since the last such point are forgotten.
-CACHED_WORDS = 60_000
-_OUT_BYTES = 8_000_000
+CACHED_WORDS = 200_000
+_OUT_BYTES = 2_000_000
 
 
 class WordTokens(dict):
-    """Token ids of a word, as little-endian 32-bit bytes, kept while the word keeps coming.
+    """Token ids of a word, as little-endian 32-bit bytes, worked out once for each word.
 
     For a tokenizer that drops white space and never joins characters across it.
     """
@@ -40,35 +43,23 @@ class WordTokens(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
-        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._marks = {mark: self._encode(mark) for mark in ".,"}
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def forget(self) -> None:
-        """Drop the words that were not used since the last call."""
-        self._older = dict(self)
-        self.clear()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        if word in self._older:
-            self[word] = ids = self._older.pop(word)
-            return ids
-        end = self._marks.get(word[-1], b"")
-        core = word[:-1] if end else word
+        core = word.rstrip(string.punctuation)
         plain = core.lower()
-        if end and plain and plain.isalpha():
-            ids = self[core] + end
-        elif plain != word and plain.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
-            ids = self[plain]
-        elif plain == word and plain.isalpha() and unicodedata.is_normalized("NFC", word):
-            symbols = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(symbols))
-        else:
+        if not plain.isalpha() or "Σ" in core or not unicodedata.is_normalized("NFC", core):
             ids = self._encode(word)
+        elif plain != word:  # letters and the marks after them never share a token
+            ids = self[plain] if core == word else self[plain] + self[word[len(core):]]
+        else:
+            symbols = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
+            ids = _packed([token.id for token in self._model.tokenize(symbols)])
         self[word] = ids
         return ids
 
@@ -78,6 +69,16 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str, changed: int) -> WordTokens:
+    """Kept for the next partition in the same process, as long as the file is the same."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of each document, cut only where they exceed ``capacity``.
@@ -91,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer)
+        words = _word_tokens(tokenizer, os.stat(tokenizer).st_mtime_ns)
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             rows, pieces, starts, ids, size = [], [], [], [], 0
@@ -114,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
                     yield flush()
                     rows, pieces, starts, ids, size = [], [], [], [], 0
                 if len(words) > CACHED_WORDS:
-                    words.forget()
+                    words.clear()
             if rows:
                 yield flush()
 

@@ -105,6 +105,18 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= 1.03 * total / 4096 + 1
 
 
+def test_words_before_marks_are_tokenized_without_the_marks(monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    whole, encode = [], packing.WordTokens._encode
+    monkeypatch.setattr(packing.WordTokens, "_encode", lambda self, text: whole.append(text) or encode(self, text))
+    tokens = packing.WordTokens(TOKENIZER)
+    whole.clear()
+    text = " ".join(f"{a}{b}{marks}" for a in ("Ab", "été", "QU") for b in ("le", "rons", "x") for marks in ("!!", "$'", "_"))
+    assert np.frombuffer(tokens.text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(whole) == ["!!", "$'", "_"]  # the slow way, only once for each run of marks
+
+
 def test_packing_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.token_pieces(docs, TOKENIZER).drop("ids")).count() == 0
